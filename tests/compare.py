@@ -48,12 +48,21 @@ def _norm(v):
     if isinstance(v, datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, date):
-        return v
+        return datetime(v.year, v.month, v.day)
     return v
 
 
-def _rows(records, columns):
-    return [tuple(_norm(r[c]) for c in columns) for r in records]
+def _rows(records, columns, float_cols):
+    out = []
+    for r in records:
+        row = []
+        for c in columns:
+            v = _norm(r[c])
+            if c not in float_cols and isinstance(v, float) and v.is_integer():
+                v = int(v)
+            row.append(v)
+        out.append(tuple(row))
+    return out
 
 
 def _sort_key(row, float_idx):
@@ -73,11 +82,12 @@ def compare_frames(spark_df, expected: pd.DataFrame, rel=1e-9, abs_tol=1e-6, che
     got = spark_df.toPandas()
     assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
     cols = list(got.columns)
-    g = _rows(got.to_dict("records"), cols)
-    e = _rows(expected.to_dict("records"), cols)
+    float_cols = {f.name for f in spark_df.schema.fields
+                  if f.dataType.typeName() in ("double", "float")}
+    g = _rows(got.to_dict("records"), cols, float_cols)
+    e = _rows(expected.to_dict("records"), cols, float_cols)
     assert len(g) == len(e), f"row count {len(g)} != {len(e)}"
-    float_idx = {i for i, c in enumerate(cols) if pd.api.types.is_float_dtype(got[c])
-                 or pd.api.types.is_float_dtype(expected[c])}
+    float_idx = {i for i, c in enumerate(cols) if c in float_cols}
     if not check_order:
         g = sorted(g, key=lambda r: _sort_key(r, float_idx))
         e = sorted(e, key=lambda r: _sort_key(r, float_idx))
