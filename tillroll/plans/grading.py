@@ -72,7 +72,7 @@ def publish_graded_items(spark: SparkSession, tables_dir: str,
     graded = distinct.withColumn("nutri_score", grading.rule_grade(
         F.col("item_name"), F.col("category"), F.col("sub_category")))
     out = _grade_and_join(items, graded).select(*DIM_ITEMS_COLUMNS, "nutri_score")
-    store = TableStore(spark, store_root or default_store_root(spark))
+    store = TableStore(spark, store_root or default_store_root(spark, "warehouse", tables_dir))
     store.publish({"dim_items": out})
     return store.read("dim_items")
 

@@ -27,7 +27,7 @@ def ingest_pos_exports(spark: SparkSession, tables_dir: str,
     t = Tables(spark, tables_dir)
     landed = exports.ingest_pos_exports(t.pos_lines, t.export_files)
     rejected = exports.rejected_export_files(t.export_files)
-    store = TableStore(spark, store_root or default_store_root(spark, "landing"))
+    store = TableStore(spark, store_root or default_store_root(spark, "landing", tables_dir))
     store.publish({"pos_lines": landed, "rejected_files": rejected})
     return store.read("pos_lines")
 
@@ -49,13 +49,13 @@ def quarantine_invalid_lines(spark: SparkSession, tables_dir: str,
     """Set aside raw lines the cleaning cannot use, with the first broken rule,
     publish them as the quarantine table and return it as stored."""
     bad = audits.quarantine_invalid_lines(Tables(spark, tables_dir).pos_lines)
-    store = TableStore(spark, store_root or default_store_root(spark, "landing"))
+    store = TableStore(spark, store_root or default_store_root(spark, "landing", tables_dir))
     store.publish({"quarantine": bad})
     return store.read("quarantine")
 
 
 def _staging_publish(spark, name: str, df: DataFrame, store_root: str | None) -> DataFrame:
-    store = TableStore(spark, store_root or default_store_root(spark, "staging"))
+    store = TableStore(spark, store_root or default_store_root(spark, "staging", tables_dir))
     store.publish({name: df})
     return store.read(name)
 
@@ -105,7 +105,7 @@ def load_star_schema(spark: SparkSession, tables_dir: str,
         "fact_transactions": wh.fact_transactions.frame,
         "fact_line_items": wh.fact_line_items.frame,
     }
-    store = TableStore(spark, store_root or default_store_root(spark))
+    store = TableStore(spark, store_root or default_store_root(spark, "warehouse", tables_dir))
     store.publish(tables)
     counts = [(name, store.read(name).count()) for name in tables]
     return spark.createDataFrame(counts, _COUNTS)
@@ -132,7 +132,7 @@ def export_bi_reports(spark: SparkSession, tables_dir: str,
         "same_site_pairs": same.toDF(*SAME_SITE_PAIRS_HEADERS),
         "item_revenue_in_multi": multi.toDF(*ITEM_REVENUE_IN_MULTI_HEADERS),
     }
-    store = TableStore(spark, store_root or default_store_root(spark, "bi_reports"))
+    store = TableStore(spark, store_root or default_store_root(spark, "bi_reports", tables_dir))
     paths = store.publish(reports, fmt="csv", options={"header": "true", "escape": '"'})
     counts = [(name, spark.read.option("header", "true").csv(paths[name]).count())
               for name in reports]

@@ -23,10 +23,13 @@ class PosWarehouse:
     """Lazily built stages over the input tables in ``tables_dir``."""
 
     def __init__(self, spark: SparkSession, tables_dir: str,
-                 max_array_names: int = bk.DEFAULT_MAX_ARRAY_NAMES):
+                 max_array_names: int = bk.DEFAULT_MAX_ARRAY_NAMES,
+                 clean_lines: DataFrame | None = None):
         self.spark = spark
         self.tables = Tables(spark, tables_dir)
         self.max_array_names = max_array_names
+        if clean_lines is not None:
+            self.clean_lines = clean_lines
 
     # -- cleaning -------------------------------------------------------------
     @cached_property

@@ -10,6 +10,7 @@ left in place (retention is the owner's choice), so nothing is deleted.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
@@ -27,9 +28,11 @@ _COMMIT_SCHEMA = T.StructType([
 ])
 
 
-def default_store_root(spark: SparkSession, name: str = "warehouse") -> str:
-    """A store under the session's shared folder, for jobs not given a location."""
-    return f"{shared_dir(spark)}/tillroll/{name}"
+def default_store_root(spark: SparkSession, name: str, input_dir: str) -> str:
+    """A store under the session's shared folder for jobs not given a location,
+    one per input folder, so results and progress of different inputs never mix."""
+    digest = hashlib.sha1(input_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/tillroll/{name}/{digest}"
 
 
 class TableStore:
