@@ -54,7 +54,8 @@ def quarantine_invalid_lines(spark: SparkSession, tables_dir: str,
     return store.read("quarantine")
 
 
-def _staging_publish(spark, name: str, df: DataFrame, store_root: str | None) -> DataFrame:
+def _staging_publish(spark, tables_dir: str, name: str, df: DataFrame,
+                     store_root: str | None) -> DataFrame:
     store = TableStore(spark, store_root or default_store_root(spark, "staging", tables_dir))
     store.publish({name: df})
     return store.read(name)
@@ -64,28 +65,28 @@ def staging_line_items(spark: SparkSession, tables_dir: str,
                        store_root: str | None = None) -> DataFrame:
     """Every raw line, numbered by source order, published as staging line_items."""
     lines = staging.staging_line_items(Tables(spark, tables_dir).pos_lines).frame
-    return _staging_publish(spark, "line_items", lines, store_root)
+    return _staging_publish(spark, tables_dir, "line_items", lines, store_root)
 
 
 def staging_transactions(spark: SparkSession, tables_dir: str,
                          store_root: str | None = None) -> DataFrame:
     """Per receipt number text: totals and first values, published as staging transactions."""
     lines = staging.staging_line_items(Tables(spark, tables_dir).pos_lines).frame
-    return _staging_publish(spark, "transactions", staging.staging_transactions(lines), store_root)
+    return _staging_publish(spark, tables_dir, "transactions", staging.staging_transactions(lines), store_root)
 
 
 def staging_items(spark: SparkSession, tables_dir: str,
                   store_root: str | None = None) -> DataFrame:
     """Distinct item variants and observed revenues, published as staging items."""
     lines = staging.staging_line_items(Tables(spark, tables_dir).pos_lines).frame
-    return _staging_publish(spark, "items", staging.staging_items(lines), store_root)
+    return _staging_publish(spark, tables_dir, "items", staging.staging_items(lines), store_root)
 
 
 def staging_categories(spark: SparkSession, tables_dir: str,
                        store_root: str | None = None) -> DataFrame:
     """Distinct category, sub-category and site, published as staging categories."""
     lines = staging.staging_line_items(Tables(spark, tables_dir).pos_lines).frame
-    return _staging_publish(spark, "categories", staging.staging_categories(lines), store_root)
+    return _staging_publish(spark, tables_dir, "categories", staging.staging_categories(lines), store_root)
 
 
 _COUNTS = T.StructType([T.StructField("table_name", T.StringType()),

@@ -130,3 +130,15 @@ UNION ALL SELECT 'dim_items', count(*) FROM ({DIM_ITEMS_SQL})
 UNION ALL SELECT 'fact_transactions', count(*) FROM ({FACT_TRANSACTIONS_SQL})
 UNION ALL SELECT 'fact_line_items', count(*) FROM ({FACT_LINE_ITEMS_SQL})
 """
+
+# Rows written per BI report: the row counts of the two report statements.
+def _export_counts() -> str:
+    from tillroll.plans.market_basket_sql import ITEM_REVENUE_IN_MULTI_SQL, SAME_SITE_PAIRS_SQL
+    return f"""
+SELECT 'same_site_pairs' AS report, count(*) AS rows FROM ({SAME_SITE_PAIRS_SQL})
+UNION ALL
+SELECT 'item_revenue_in_multi', count(*) FROM ({ITEM_REVENUE_IN_MULTI_SQL})
+"""
+
+
+EXPORT_BI_REPORTS_SQL = _export_counts()
