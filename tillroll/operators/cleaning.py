@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.aggs import modal, null_if_nan
 from tillroll.functions.text import fold_accents_udf, is_ascii, split_first, strip_ws
 from tillroll.functions.time import sale_timestamp
-from tillroll.operators.joins import counted, join_sized
+from tillroll.operators.joins import collect_small, join_sized
 from tillroll.schemas import CLEAN_LINE_COLUMNS, LINE_KEY
 
 # Raw columns that must all be present for a line to be kept.
@@ -25,17 +25,17 @@ REQUIRED_RAW = ["check_id", "item_name", "date", "sale_time_exact", "is_beverage
 def with_category_key(lines: DataFrame, fold_table_max_rows: int = 100_000) -> DataFrame:
     """Add ``category_key``: category NFKD-folded to ASCII, NULL as 'nan'.
 
-    Only the distinct non-ASCII categories go through Python; they are folded
-    once, materialised, counted, and joined back (broadcast when within the
-    limit). If there are unexpectedly many, every row is folded in Arrow batches.
+    Only the distinct non-ASCII categories go through Python: they are folded
+    once, gathered (at most ``fold_table_max_rows`` of them) and broadcast back.
+    If there are unexpectedly many, every row is folded in Arrow batches instead.
     """
     text = F.coalesce(F.col("category"), F.lit("nan"))
     lines = lines.withColumn("_category_text", text)
     accented = (lines.where(~is_ascii(F.col("_category_text")))
                 .select("_category_text").distinct()
                 .withColumn("_folded", fold_accents_udf(F.col("_category_text"))))
-    accented, n = counted(accented)
-    if n <= fold_table_max_rows:
+    accented, n = collect_small(accented, fold_table_max_rows)
+    if accented is not None:
         joined = join_sized(lines, accented, "_category_text", "left", n)
         key = F.coalesce(F.col("_folded"), F.col("_category_text"))
         return joined.withColumn("category_key", key).drop("_category_text", "_folded")

@@ -2,9 +2,10 @@
 
 A plain ``row_number().over(Window.orderBy(...))`` moves every row into one
 task. Instead rows are range-partitioned on the sort key and sorted within each
-partition; the result is checkpointed to the shared folder so that the sampled
-range boundaries and the per-partition positions are fixed once; per-partition
-row counts (one number per partition) then give each partition its offset.
+partition, and each row's partition and position are recorded. The result is
+written to the shared folder, which fixes the sampled range boundaries and the
+positions once; per-partition row counts (one number per partition, read from
+the position column alone) then give each partition its offset.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.session import shared_dir
+from tillroll.sources.scratch import materialize
 
 _POSITION_BITS = 33  # monotonically_increasing_id puts the partition index above bit 33
 
@@ -43,12 +44,10 @@ def number_rows(df: DataFrame, order: list[str | Column], id_col: str,
     are stable across recomputation and executor loss.
     """
     spark = df.sparkSession
-    shared_dir(spark)
     n = _partition_count(df, partitions)
-    staged = (df.repartitionByRange(n, *order)
-                .sortWithinPartitions(*order)
-                .withColumn("_pos", F.monotonically_increasing_id())
-                .checkpoint(eager=True))
+    staged = materialize(df.repartitionByRange(n, *order)
+                         .sortWithinPartitions(*order)
+                         .withColumn("_pos", F.monotonically_increasing_id()), f"numbered-{id_col}")
     staged = staged.withColumn("_part", F.shiftright("_pos", _POSITION_BITS))
     counts = staged.groupBy("_part").count().collect()  # one small row per partition
     offsets, running = [], 0

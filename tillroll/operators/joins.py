@@ -24,13 +24,14 @@ def join_sized(big: DataFrame, small: DataFrame, on, how: str, small_rows: int |
     return big.join(small, on, how)
 
 
-def counted(df: DataFrame) -> tuple[DataFrame, int]:
-    """Materialise a small derived frame to the checkpoint folder and count it.
+def collect_small(df: DataFrame, max_rows: int) -> tuple[DataFrame | None, int]:
+    """Gather a frame expected to be small (a curated sheet, a few distinct
+    labels) into a local table, reading at most ``max_rows + 1`` rows.
 
-    Use only for frames expected to be small (a curated sheet, distinct labels);
-    the count then decides how later joins treat it.
+    Returns (local frame, rows), or (None, rows seen) when it has more than
+    ``max_rows`` rows, so the caller can take a distributed path instead.
     """
-    from tillroll.session import shared_dir
-    shared_dir(df.sparkSession)
-    fixed = df.checkpoint(eager=True)
-    return fixed, fixed.count()
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return None, len(rows)
+    return df.sparkSession.createDataFrame(rows, df.schema), len(rows)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.aggs import first_non_null, modal
 from tillroll.operators.ids import Numbered, number_rows
-from tillroll.operators.joins import counted, join_sized
+from tillroll.operators.joins import broadcast_limit, collect_small, join_sized
 from tillroll.schemas import (DIM_ITEMS_COLUMNS, FACT_LINE_ITEMS_COLUMNS,
                               FACT_TRANSACTIONS_COLUMNS, ITEM_KEY, LINE_KEY)
 
@@ -61,7 +61,9 @@ def category_lookup(dim_cats: DataFrame) -> DataFrame:
 def dim_items(clean: DataFrame, dim_cats: DataFrame) -> Numbered:
     """Item dimension: numbered variants with their category link, margin and unit cost."""
     numbered = number_rows(item_variants(clean), ITEM_KEY, "item_id")
-    lookup, lookup_rows = counted(category_lookup(dim_cats))
+    lookup, lookup_rows = collect_small(category_lookup(dim_cats), broadcast_limit(dim_cats))
+    if lookup is None:
+        lookup = category_lookup(dim_cats)
     items = numbered.frame.withColumnsRenamed(
         {"category_main": "category", "cost_center": "item_cost_center"})
     cond = [items["category"] == lookup["cat_level1"],

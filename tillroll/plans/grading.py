@@ -13,6 +13,7 @@ from tillroll.operators import classifier, grading
 from tillroll.plans.warehouse import PosWarehouse
 from tillroll.schemas import DIM_ITEMS_COLUMNS
 from tillroll.session import shared_dir
+from tillroll.sources.scratch import materialize
 from tillroll.sources.store import TableStore, default_store_root
 from tillroll.sources.tables import Tables
 
@@ -56,9 +57,8 @@ def grade_price_gap_by_category(spark: SparkSession, tables_dir: str) -> DataFra
 
 def _grade_and_join(items: DataFrame, graded_distinct: DataFrame) -> DataFrame:
     """Materialise grades of distinct items, then join them back to every item row."""
-    shared_dir(items.sparkSession)
     keys = grading.ITEM_TEXT
-    fixed = graded_distinct.withColumnsRenamed({k: f"_g_{k}" for k in keys}).checkpoint(eager=True)
+    fixed = materialize(graded_distinct.withColumnsRenamed({k: f"_g_{k}" for k in keys}), "grades")
     cond = [items[k].eqNullSafe(fixed[f"_g_{k}"]) for k in keys]
     return items.join(fixed, cond, "left").drop(*[f"_g_{k}" for k in keys])
 

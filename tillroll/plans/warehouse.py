@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import baskets as bk
 from tillroll.operators import cleaning, lift, star
 from tillroll.operators.ids import Numbered
-from tillroll.session import shared_dir
+from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import Tables
 
 
@@ -44,8 +44,7 @@ class PosWarehouse:
     @cached_property
     def clean_lines_fixed(self) -> DataFrame:
         """Deduplicated lines materialised once for the several star-schema stages."""
-        shared_dir(self.spark)
-        return self.clean_lines.checkpoint(eager=True)
+        return materialize(self.clean_lines, "clean-lines")
 
     # -- star schema ------------------------------------------------------------
     @cached_property
