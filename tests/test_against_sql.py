@@ -64,6 +64,7 @@ CASES = [
     (landing.normalize_export_headers, landing_sql.NORMALIZE_EXPORT_HEADERS_SQL),
     (landing.ingest_pos_exports, landing_sql.INGEST_POS_EXPORTS_SQL),
     (landing.reconcile_export_files, landing_sql.RECONCILE_EXPORT_FILES_SQL),
+    (landing.rejected_export_files, landing_sql.REJECTED_EXPORT_FILES_SQL),
     (landing.late_arriving_lines, landing_sql.LATE_ARRIVING_LINES_SQL),
     (landing.quarantine_invalid_lines, landing_sql.QUARANTINE_INVALID_LINES_SQL),
     (landing.staging_line_items, landing_sql.STAGING_LINE_ITEMS_SQL),

@@ -88,3 +88,31 @@ def test_stream_restart_counts_each_line_once(spark, data_root, scratch):
     lines.where(F.col("src_row") > cut).coalesce(1).write.parquet(f"{landing}/pos_lines.parquet/part=2")
     second = pos_streams.stream_clean_lines(spark, landing, store_root=root)
     compare_frames(second, _clean_sql_over(source))
+
+
+def test_ingest_rejects_bad_sheets_and_headers(spark, scratch):
+    from datetime import date, datetime
+    from tillroll.sources import exports
+    good = ["Check ID", "Item Name", " Date ", "Sale Time - Exact", "Is Beverage on Check?",
+            "COST-CENTER", "Category", "Day Part", "Gross Revenue", "Notes & Comments"]
+    missing = [h for h in good if h != "Day Part"]
+    # Made-up manifest: one usable file, one with another sheet, one lacking a column.
+    files = spark.createDataFrame([
+        (1, "ok.xlsx", "A", "POS", date(2025, 1, 1), date(2025, 1, 31), datetime(2025, 2, 1), 2, good),
+        (2, "sheet.xlsx", "A", "Sheet1", date(2025, 1, 1), date(2025, 1, 31), datetime(2025, 2, 1), 1, good),
+        (3, "cols.xlsx", "B", "POS", date(2025, 1, 1), date(2025, 1, 31), datetime(2025, 2, 1), None, missing),
+    ], schemas.EXPORT_FILES)
+    lines = spark.createDataFrame([
+        (1, "ok.xlsx", 1, "2025-01-02", "10:00:00", "Tea", "Beverage > Tea", "A", "Breakfast", "Yes", float("nan")),
+        (2, "ok.xlsx", 1, "2025-01-02", "10:00:00", "Tea", "Beverage > Tea", "A", "Breakfast", "Yes", 2.0),
+        (3, "sheet.xlsx", 2, "2025-01-02", "10:00:00", "Tea", "Beverage > Tea", "A", "Lunch", "No", 2.0),
+        (4, "cols.xlsx", 3, "2025-01-02", "10:00:00", "Tea", "Beverage > Tea", "B", "Lunch", "No", 2.0),
+        (5, "unknown.xlsx", 4, "2025-01-02", "10:00:00", "Tea", "Beverage > Tea", "B", "Lunch", "No", 2.0),
+    ], schemas.POS_LINES)
+    landed = exports.ingest_pos_exports(lines, files).orderBy("src_row").collect()
+    assert [(r.src_row, r.file_id) for r in landed] == [(1, 1), (2, 1)]
+    assert landed[0].gross_revenue is None
+    rejected = {r.file_id: r.reason for r in exports.rejected_export_files(files).collect()}
+    assert rejected == {2: "sheet_name: Sheet1", 3: "missing columns: day_part"}
+    names = exports.normalize_export_headers(files).where("file_id = 1").orderBy("position").collect()
+    assert [r.column_name for r in names][-1] == "notes__comments"

@@ -32,6 +32,11 @@ def ingest_pos_exports(spark: SparkSession, tables_dir: str,
     return store.read("pos_lines")
 
 
+def rejected_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export files the landing refuses, with the reason (sheet name or missing columns)."""
+    return exports.rejected_export_files(Tables(spark, tables_dir).export_files)
+
+
 def reconcile_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Declared against landed rows per export file."""
     t = Tables(spark, tables_dir)

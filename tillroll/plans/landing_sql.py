@@ -32,6 +32,23 @@ SELECT l.src_row, ok.file_id, l.src_file, l.check_id, l.date, l.sale_time_exact,
 FROM pos_lines l JOIN ok USING (src_file)
 """
 
+REJECTED_EXPORT_FILES_SQL = f"""
+WITH names AS (
+  SELECT file_id, list({_HEADER_NAME}) AS cols
+  FROM (SELECT file_id, unnest(headers) AS h FROM export_files) GROUP BY file_id),
+req AS (SELECT ['check_id', 'item_name', 'date', 'sale_time_exact', 'is_beverage_on_check',
+                'cost_center', 'category', 'day_part', 'gross_revenue'] AS r),
+checks AS (
+  SELECT f.file_id, f.src_file, f.sheet_name,
+    list_filter((SELECT r FROM req), lambda x: NOT list_contains(coalesce(n.cols, []), x)) AS missing
+  FROM export_files f LEFT JOIN names n USING (file_id))
+SELECT file_id, src_file,
+  CASE WHEN sheet_name IS NULL OR sheet_name <> 'POS' THEN 'sheet_name: ' || coalesce(sheet_name, 'NULL')
+       ELSE 'missing columns: ' || array_to_string(missing, ', ') END AS reason
+FROM checks
+WHERE sheet_name IS NULL OR sheet_name <> 'POS' OR len(missing) > 0
+"""
+
 RECONCILE_EXPORT_FILES_SQL = """
 WITH a AS (SELECT src_file, count(*) AS n FROM pos_lines GROUP BY src_file)
 SELECT f.file_id, f.src_file, f.declared_rows, coalesce(a.n, 0) AS actual_rows,
