@@ -32,42 +32,50 @@ _LOCAL_COUNTS = T.StructType([T.StructField("item_a", T.StringType()),
                               T.StructField("n", T.LongType())])
 
 
-def pruned_pair_counts(pairs: DataFrame, max_error: float) -> DataFrame:
-    """Per-pair counts that undercount by at most ``max_error`` in total.
+def pruned_pair_counts(pairs: DataFrame, error_share: float) -> DataFrame:
+    """Per-pair basket counts that undercount by at most ``error_share`` times
+    the number of baskets, for pairs whose baskets each sit in one partition.
 
     Each task counts the pairs of its own partition and forwards only those
-    seen more than ``max_error / partitions`` times there, so rare pairs never
-    reach the shuffle; summed over all partitions the dropped counts are at most
-    ``max_error`` for any pair.
+    seen more than ``error_share`` times the baskets of that partition, so rare
+    pairs never reach the shuffle. Summed over partitions, the dropped counts of
+    any pair are at most ``error_share`` times all baskets, however many
+    partitions there are.
     """
-    partitions = max(pairs.rdd.getNumPartitions(), 1)
-    local_floor = int(max_error // partitions)
-
     def count_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = None
+        totals, baskets = None, set()
         for batch in batches:
             if len(batch) == 0:
                 continue
+            baskets.update(batch["check_id"].unique().tolist())
             counted = batch.groupby(["item_a", "item_b"], sort=False).size()
             totals = counted if totals is None else totals.add(counted, fill_value=0)
         if totals is None:
             return
-        kept = totals[totals > local_floor]
+        kept = totals[totals > error_share * len(baskets)]
         if len(kept):
             out = kept.rename("n").reset_index()
             out["n"] = out["n"].astype("int64")
             yield out
 
-    local = pairs.select("item_a", "item_b").mapInPandas(count_partition, _LOCAL_COUNTS)
+    local = pairs.select("check_id", "item_a", "item_b").mapInPandas(count_partition, _LOCAL_COUNTS)
     return local.groupBy("item_a", "item_b").agg(F.sum("n").alias("est_frequency"))
 
 
-def approx_top_pairs(pairs: DataFrame, n_baskets: int, k: int = 10,
+def approx_top_pairs(in_row_pairs: DataFrame, joined_pairs: DataFrame, k: int = 10,
                      error_share: float = 0.001) -> DataFrame:
-    """The k pairs with the highest estimated basket counts; each estimate lies
-    within ``error_share * n_baskets`` below the exact count, so every pair that
-    beats the exact k-th count by twice that margin is returned."""
-    est = pruned_pair_counts(pairs, error_share * n_baskets)
+    """The k pairs with the highest estimated basket counts.
+
+    Pairs of ordinary baskets are pruned per partition (see
+    :func:`pruned_pair_counts`); pairs of the rare very large baskets are
+    counted exactly. Every estimate lies at most ``error_share`` times the
+    number of baskets below the exact count, so every pair that beats the exact
+    k-th count by twice that margin is returned.
+    """
+    pruned = pruned_pair_counts(in_row_pairs, error_share)
+    exact = joined_pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("est_frequency"))
+    est = pruned.unionByName(exact).groupBy("item_a", "item_b").agg(
+        F.sum("est_frequency").alias("est_frequency"))
     order = [F.col("est_frequency").desc(), F.col("item_a"), F.col("item_b")]
     top = est.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"),

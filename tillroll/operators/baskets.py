@@ -85,13 +85,21 @@ def _joined_pairs(items_per_basket: DataFrame, large: DataFrame) -> DataFrame:
                          (F.col("rev_a") + F.col("rev_b")).alias("pair_revenue"))
 
 
+def basket_pairs_by_path(items_per_basket: DataFrame, bask: DataFrame,
+                         max_array_names: int = DEFAULT_MAX_ARRAY_NAMES) -> tuple[DataFrame, DataFrame]:
+    """Pairs of baskets with up to ``max_array_names`` names (each basket's pairs
+    stay in the basket's partition) and pairs of larger baskets (self-joined)."""
+    small = bask.where((F.col("n_names") >= 2) & (F.col("n_names") <= max_array_names))
+    large = bask.where(F.col("n_names") > max_array_names)
+    return _array_pairs(small), _joined_pairs(items_per_basket, large)
+
+
 def basket_pairs(items_per_basket: DataFrame, bask: DataFrame,
                  max_array_names: int = DEFAULT_MAX_ARRAY_NAMES) -> DataFrame:
     """Every unordered pair of distinct names within each basket, item_a < item_b,
     with the combined revenue of the two items in that basket."""
-    small = bask.where((F.col("n_names") >= 2) & (F.col("n_names") <= max_array_names))
-    large = bask.where(F.col("n_names") > max_array_names)
-    return _array_pairs(small).unionByName(_joined_pairs(items_per_basket, large))
+    in_row, joined = basket_pairs_by_path(items_per_basket, bask, max_array_names)
+    return in_row.unionByName(joined)
 
 
 def pair_aggregates(pairs: DataFrame) -> DataFrame:

@@ -6,39 +6,47 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import cleaning, star
 from tillroll.plans.warehouse import PosWarehouse
+from tillroll.sources.scratch import location
+from tillroll.sources.store import TableStore, default_store_root
 
 
-def clean_pos_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Deduplicated, typed POS lines (one row per sale key)."""
-    return PosWarehouse(spark, tables_dir).clean_lines
+def clean_pos_lines(spark: SparkSession, tables_dir: str,
+                    store_root: str | None = None) -> DataFrame:
+    """Deduplicated, typed POS lines (one row per sale key), published as the
+    cleaned lines table together with the deduplication audit."""
+    wh = PosWarehouse.for_input(spark, tables_dir)
+    store = TableStore(spark, store_root or default_store_root(spark, "warehouse", tables_dir))
+    store.publish({"dedupe_audit": cleaning.dedupe_audit(wh.raw_lines, wh.clean_lines)},
+                  written={"clean_lines": location(wh.clean_lines)})
+    return store.read("clean_lines")
 
 
 def dedupe_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and revenue removed by deduplication, including rows with a missing key."""
-    wh = PosWarehouse(spark, tables_dir)
+    wh = PosWarehouse.for_input(spark, tables_dir)
     return cleaning.dedupe_audit(wh.raw_lines, wh.clean_lines)
 
 
 def build_dim_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The category sheet with margin rates."""
-    return PosWarehouse(spark, tables_dir).dim_categories
+    return PosWarehouse.for_input(spark, tables_dir).dim_categories
 
 
 def build_dim_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Item dimension with modal price, category link, margin and unit cost."""
-    return PosWarehouse(spark, tables_dir).dim_items.frame
+    return PosWarehouse.for_input(spark, tables_dir).dim_items.frame
 
 
 def build_fact_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transaction fact, one row per receipt number."""
-    return PosWarehouse(spark, tables_dir).fact_transactions.frame
+    return PosWarehouse.for_input(spark, tables_dir).fact_transactions.frame
 
 
 def build_fact_line_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line fact with transaction and item keys, cost, profit and quantity."""
-    return PosWarehouse(spark, tables_dir).fact_line_items.frame
+    return PosWarehouse.for_input(spark, tables_dir).fact_line_items.frame
 
 
 def quantity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of positive-revenue lines whose quantity is whole, after and before rounding."""
-    return star.quantity_audit(PosWarehouse(spark, tables_dir).fact_line_items.frame)
+    return star.quantity_audit(PosWarehouse.for_input(spark, tables_dir).fact_line_items.frame)

@@ -20,7 +20,7 @@ from tillroll.sources.tables import Tables
 
 def rule_grade_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyword grade of every item in the item dimension."""
-    return grading.rule_grade_items(PosWarehouse(spark, tables_dir).dim_items.frame)
+    return grading.rule_grade_items(PosWarehouse.for_input(spark, tables_dir).dim_items.frame)
 
 
 def validate_grade_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def grade_label_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _rule_graded_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    items = PosWarehouse(spark, tables_dir).dim_items.frame
+    items = PosWarehouse.for_input(spark, tables_dir).dim_items.frame
     return items.withColumn("nutri_score", grading.rule_grade(
         F.col("item_name"), F.col("category"), F.col("sub_category")))
 
@@ -67,7 +67,7 @@ def publish_graded_items(spark: SparkSession, tables_dir: str,
                          store_root: str | None = None) -> DataFrame:
     """Grade each distinct item once with the rule scorer, store the grades,
     join them back and replace the published dim_items with the graded rows."""
-    items = PosWarehouse(spark, tables_dir).dim_items.frame
+    items = PosWarehouse.for_input(spark, tables_dir).dim_items.frame
     distinct = items.select(*grading.ITEM_TEXT).distinct()
     graded = distinct.withColumn("nutri_score", grading.rule_grade(
         F.col("item_name"), F.col("category"), F.col("sub_category")))
@@ -86,7 +86,7 @@ def score_items_model(spark: SparkSession, tables_dir: str,
     client. Without one, the offline keyword scorer answers. Invalid replies and
     failed calls become the fallback grade and are flagged.
     """
-    items = PosWarehouse(spark, tables_dir).dim_items.frame
+    items = PosWarehouse.for_input(spark, tables_dir).dim_items.frame
     replies = grading.score_distinct_items(items, scorer or grading.keyword_scorer)
     joined = _grade_and_join(items, grading.graded_from_replies(replies))
     return joined.select("item_id", "item_name", "category", "sub_category", "nutri_score",
@@ -100,7 +100,7 @@ def _model_dir(spark: SparkSession) -> str:
 def grade_classifier(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Train on the non-held-out hand labels, store the model, record held-out
     agreement next to it, and predict a grade for every item."""
-    wh = PosWarehouse(spark, tables_dir)
+    wh = PosWarehouse.for_input(spark, tables_dir)
     labels = wh.tables.grade_labels
     items = wh.dim_items.frame
     model = classifier.fit_grade_model(labels)
@@ -113,7 +113,7 @@ def grade_classifier(spark: SparkSession, tables_dir: str, model_dir: str | None
 
 def grade_classifier_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out agreement of the grade classifier: pairs compared and share agreeing."""
-    wh = PosWarehouse(spark, tables_dir)
+    wh = PosWarehouse.for_input(spark, tables_dir)
     labels = wh.tables.grade_labels
     return classifier.held_out_agreement(classifier.fit_grade_model(labels), labels,
                                          wh.dim_items.frame)

@@ -4,7 +4,6 @@ staging load, the star-schema load and the BI report export."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.operators import audits, staging
@@ -69,28 +68,28 @@ def _staging_publish(spark, tables_dir: str, name: str, df: DataFrame,
 def staging_line_items(spark: SparkSession, tables_dir: str,
                        store_root: str | None = None) -> DataFrame:
     """Every raw line, numbered by source order, published as staging line_items."""
-    lines = staging.staging_line_items(Tables(spark, tables_dir).pos_lines).frame
+    lines = PosWarehouse.for_input(spark, tables_dir).staging_lines.frame
     return _staging_publish(spark, tables_dir, "line_items", lines, store_root)
 
 
 def staging_transactions(spark: SparkSession, tables_dir: str,
                          store_root: str | None = None) -> DataFrame:
     """Per receipt number text: totals and first values, published as staging transactions."""
-    lines = staging.staging_line_items(Tables(spark, tables_dir).pos_lines).frame
+    lines = PosWarehouse.for_input(spark, tables_dir).staging_lines.frame
     return _staging_publish(spark, tables_dir, "transactions", staging.staging_transactions(lines), store_root)
 
 
 def staging_items(spark: SparkSession, tables_dir: str,
                   store_root: str | None = None) -> DataFrame:
     """Distinct item variants and observed revenues, published as staging items."""
-    lines = staging.staging_line_items(Tables(spark, tables_dir).pos_lines).frame
+    lines = PosWarehouse.for_input(spark, tables_dir).staging_lines.frame
     return _staging_publish(spark, tables_dir, "items", staging.staging_items(lines), store_root)
 
 
 def staging_categories(spark: SparkSession, tables_dir: str,
                        store_root: str | None = None) -> DataFrame:
     """Distinct category, sub-category and site, published as staging categories."""
-    lines = staging.staging_line_items(Tables(spark, tables_dir).pos_lines).frame
+    lines = PosWarehouse.for_input(spark, tables_dir).staging_lines.frame
     return _staging_publish(spark, tables_dir, "categories", staging.staging_categories(lines), store_root)
 
 
@@ -104,7 +103,7 @@ def load_star_schema(spark: SparkSession, tables_dir: str,
     and report the loaded row counts. Ids are deterministic, so a rerun (or a
     rerun after a stop) publishes identical tables. Grades are added by the
     separate scoring step."""
-    wh = PosWarehouse(spark, tables_dir)
+    wh = PosWarehouse.for_input(spark, tables_dir)
     tables = {
         "dim_categories": wh.dim_categories,
         "dim_items": wh.dim_items.frame,
@@ -130,7 +129,7 @@ def export_bi_reports(spark: SparkSession, tables_dir: str,
     """Write the same-site pair report and the item-in-multi-basket report as
     CSV with headers, each sorted in report order, replacing earlier outputs;
     return the data rows written per report."""
-    wh = PosWarehouse(spark, tables_dir)
+    wh = PosWarehouse.for_input(spark, tables_dir)
     same = bk.same_site_pairs(wh.pair_aggregates, wh.item_site, wh.dim_items.rows)
     multi = bk.item_revenue_in_multi(bk.basket_item_revenue(wh.baskets), wh.item_site,
                                      wh.dim_items.rows)

@@ -11,53 +11,53 @@ from tillroll.plans.warehouse import PosWarehouse
 
 def basket_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per transaction: sorted distinct item names, named lines and distinct names."""
-    wh = PosWarehouse(spark, tables_dir)
+    wh = PosWarehouse.for_input(spark, tables_dir)
     return bk.basket_lists(wh.baskets, wh.fact_transactions)
 
 
 def pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Baskets containing each pair of items, with the first transaction holding it."""
-    wh = PosWarehouse(spark, tables_dir)
+    wh = PosWarehouse.for_input(spark, tables_dir)
     return bk.pair_counts(wh.pair_aggregates, wh.fact_transactions)
 
 
 def top_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten pairs bought together most often."""
-    return PosWarehouse(spark, tables_dir).top_pairs(10)
+    return PosWarehouse.for_input(spark, tables_dir).top_pairs(10)
 
 
 def top_items_in_multi(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten items found in the most multi-line baskets."""
-    return bk.top_items_in_multi(PosWarehouse(spark, tables_dir).baskets, 10)
+    return bk.top_items_in_multi(PosWarehouse.for_input(spark, tables_dir).baskets, 10)
 
 
 def single_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions with exactly one matched line, and that line's item."""
-    wh = PosWarehouse(spark, tables_dir)
+    wh = PosWarehouse.for_input(spark, tables_dir)
     return bk.with_transaction_id(wh.single_baskets, wh.fact_transactions).select(
         "transaction_id", "item_name")
 
 
 def pair_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct items of the ten top pairs."""
-    return bk.pair_members(PosWarehouse(spark, tables_dir).top_pairs(10))
+    return bk.pair_members(PosWarehouse.for_input(spark, tables_dir).top_pairs(10))
 
 
 def solo_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each item of the ten top pairs is bought alone."""
-    return PosWarehouse(spark, tables_dir).solo_counts(10)
+    return PosWarehouse.for_input(spark, tables_dir).solo_counts(10)
 
 
 def basket_item_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue and line count of each item within each multi-line basket."""
-    wh = PosWarehouse(spark, tables_dir)
+    wh = PosWarehouse.for_input(spark, tables_dir)
     out = bk.with_transaction_id(bk.basket_item_revenue(wh.baskets), wh.fact_transactions)
     return out.select("transaction_id", "item_name", "revenue", "n_lines")
 
 
 def basket_pair_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Combined revenue of each pair of items within each multi-line basket."""
-    wh = PosWarehouse(spark, tables_dir)
+    wh = PosWarehouse.for_input(spark, tables_dir)
     pairs = bk.basket_pairs(wh.basket_items, wh.baskets, wh.max_array_names)
     return bk.with_transaction_id(pairs, wh.fact_transactions).select(
         "transaction_id", "item_a", "item_b", "pair_revenue")
@@ -65,35 +65,35 @@ def basket_pair_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pair_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All pairs with positive combined revenue, by frequency."""
-    return bk.pair_revenue(PosWarehouse(spark, tables_dir).pair_aggregates)
+    return bk.pair_revenue(PosWarehouse.for_input(spark, tables_dir).pair_aggregates)
 
 
 def item_site(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Site of each item name, from its last item row."""
-    return PosWarehouse(spark, tables_dir).item_site
+    return PosWarehouse.for_input(spark, tables_dir).item_site
 
 
 def same_site_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs whose items belong to one site, with frequency and revenue, by revenue."""
-    wh = PosWarehouse(spark, tables_dir)
+    wh = PosWarehouse.for_input(spark, tables_dir)
     return bk.same_site_pairs(wh.pair_aggregates, wh.item_site, wh.dim_items.rows)
 
 
 def item_revenue_in_multi(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per item: multi-line baskets holding it, its revenue there and its site."""
-    wh = PosWarehouse(spark, tables_dir)
+    wh = PosWarehouse.for_input(spark, tables_dir)
     return bk.item_revenue_in_multi(bk.basket_item_revenue(wh.baskets), wh.item_site,
                                     wh.dim_items.rows)
 
 
 def unit_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unit profit per item name: mean price times mean margin."""
-    return PosWarehouse(spark, tables_dir).unit_profit
+    return PosWarehouse.for_input(spark, tables_dir).unit_profit
 
 
 def combo_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lift of the ten top pairs at 50% uptake, no discount."""
-    wh = PosWarehouse(spark, tables_dir)
+    wh = PosWarehouse.for_input(spark, tables_dir)
     return lift.combo_lift(wh.top_pairs(10), wh.solo_counts(10), wh.unit_profit, 0.5, 1.0)
 
 
@@ -104,7 +104,7 @@ def overall_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lift_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top fifty pairs under Low/Base/High uptake, solo counts scoped to the top ten."""
-    wh = PosWarehouse(spark, tables_dir)
+    wh = PosWarehouse.for_input(spark, tables_dir)
     return lift.lift_scenarios(wh.top_pairs(50), wh.solo_counts(10), wh.unit_profit)
 
 
@@ -115,6 +115,6 @@ def scenario_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lift_scenarios_full_scope(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top fifty pairs under each scenario, solo counts taken for all their items."""
-    wh = PosWarehouse(spark, tables_dir)
+    wh = PosWarehouse.for_input(spark, tables_dir)
     top = wh.top_pairs(50)
     return lift.lift_scenarios(top, wh.solo_counts(50), wh.unit_profit)

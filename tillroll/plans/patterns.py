@@ -12,21 +12,20 @@ from tillroll.plans.warehouse import PosWarehouse
 
 def approx_item_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct checks per item name."""
-    return approx.approx_item_reach(PosWarehouse(spark, tables_dir).clean_lines)
+    return approx.approx_item_reach(PosWarehouse.for_input(spark, tables_dir).clean_lines)
 
 
 def approx_check_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of check totals per site."""
     return approx.approx_check_value_quantiles(
-        PosWarehouse(spark, tables_dir).fact_transactions.frame)
+        PosWarehouse.for_input(spark, tables_dir).fact_transactions.frame)
 
 
 def approx_top_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate ten most frequent pairs, count error at most 0.1% of baskets."""
-    wh = PosWarehouse(spark, tables_dir)
-    n_baskets = wh.baskets.count()
-    pairs = bk.basket_pairs(wh.basket_items, wh.baskets, wh.max_array_names)
-    return approx.approx_top_pairs(pairs, n_baskets)
+    wh = PosWarehouse.for_input(spark, tables_dir)
+    in_row, joined = bk.basket_pairs_by_path(wh.basket_items, wh.baskets, wh.max_array_names)
+    return approx.approx_top_pairs(in_row, joined)
 
 
 def _fp_model(wh: PosWarehouse):
@@ -36,10 +35,10 @@ def _fp_model(wh: PosWarehouse):
 
 def frequent_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Item sets of any size found in at least 1% of baskets."""
-    wh = PosWarehouse(spark, tables_dir)
+    wh = PosWarehouse.for_input(spark, tables_dir)
     return itemsets.frequent_itemsets(_fp_model(wh), wh.baskets.count())
 
 
 def association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rules with confidence at least 0.2 from the 1%-frequent item sets."""
-    return itemsets.association_rules(_fp_model(PosWarehouse(spark, tables_dir)))
+    return itemsets.association_rules(_fp_model(PosWarehouse.for_input(spark, tables_dir)))

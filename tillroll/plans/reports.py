@@ -11,7 +11,7 @@ from tillroll.sources.tables import Tables
 
 
 def _tx(spark, tables_dir):
-    return PosWarehouse(spark, tables_dir).fact_transactions.frame
+    return PosWarehouse.for_input(spark, tables_dir).fact_transactions.frame
 
 
 def sales_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,18 +46,18 @@ def site_monthly_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_mix_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines, revenue and revenue share of each main category per site."""
-    return reports.product_mix_by_site(PosWarehouse(spark, tables_dir).clean_lines)
+    return reports.product_mix_by_site(PosWarehouse.for_input(spark, tables_dir).clean_lines)
 
 
 def menu_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Items ranked within their site by units sold and by estimated profit."""
-    wh = PosWarehouse(spark, tables_dir)
+    wh = PosWarehouse.for_input(spark, tables_dir)
     return reports.menu_ranking(wh.dim_items.frame, wh.fact_line_items.frame)
 
 
 def refund_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refunded lines and amounts per site and item."""
-    return reports.refund_summary(PosWarehouse(spark, tables_dir).clean_lines)
+    return reports.refund_summary(PosWarehouse.for_input(spark, tables_dir).clean_lines)
 
 
 def beverage_attach_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,18 +72,18 @@ def basket_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def item_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Modal selling price per item, site and month."""
-    return reports.item_price_history(PosWarehouse(spark, tables_dir).clean_lines)
+    return reports.item_price_history(PosWarehouse.for_input(spark, tables_dir).clean_lines)
 
 
 def items_without_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Items missing from the category sheet, with their lines and revenue."""
-    wh = PosWarehouse(spark, tables_dir)
+    wh = PosWarehouse.for_input(spark, tables_dir)
     return audits.items_without_category(wh.dim_items.frame, wh.fact_line_items.frame)
 
 
 def unmatched_lines_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned lines that got no item, by item attributes, with the reason."""
-    wh = PosWarehouse(spark, tables_dir)
+    wh = PosWarehouse.for_input(spark, tables_dir)
     keys = wh.dim_items.frame.select(
         "item_name", "group", F.col("category").alias("category_main"), "sub_category",
         F.col("item_cost_center").alias("cost_center"))
@@ -92,7 +92,7 @@ def unmatched_lines_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_id_reuse_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Receipt numbers that appear on more than one date or site."""
-    return audits.check_id_reuse_audit(PosWarehouse(spark, tables_dir).clean_lines)
+    return audits.check_id_reuse_audit(PosWarehouse.for_input(spark, tables_dir).clean_lines)
 
 
 def item_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:

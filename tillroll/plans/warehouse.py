@@ -13,14 +13,34 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import baskets as bk
-from tillroll.operators import cleaning, lift, star
+from tillroll.operators import cleaning, lift, staging, star
 from tillroll.operators.ids import Numbered
 from tillroll.sources.scratch import materialize
-from tillroll.sources.tables import Tables
+from tillroll.session import shared_dir
+from tillroll.sources.tables import Tables, input_fingerprint
 
 
 class PosWarehouse:
-    """Lazily built stages over the input tables in ``tables_dir``."""
+    """Lazily built stages over the input tables in ``tables_dir``.
+
+    Use :meth:`for_input` to share one build among all jobs a session runs over
+    the same, unchanged landing folder.
+    """
+
+    _shared: dict = {}
+
+    @classmethod
+    def for_input(cls, spark: SparkSession, tables_dir: str,
+                  max_array_names: int = bk.DEFAULT_MAX_ARRAY_NAMES) -> "PosWarehouse":
+        """The session's warehouse for ``tables_dir``, rebuilt when its files change."""
+        key = (spark.sparkContext.applicationId, shared_dir(spark), tables_dir.rstrip("/"),
+               max_array_names)
+        fingerprint = input_fingerprint(spark, tables_dir)
+        cached = cls._shared.get(key)
+        if cached is None or cached[0] != fingerprint:
+            cached = (fingerprint, cls(spark, tables_dir, max_array_names))
+            cls._shared[key] = cached
+        return cached[1]
 
     def __init__(self, spark: SparkSession, tables_dir: str,
                  max_array_names: int = bk.DEFAULT_MAX_ARRAY_NAMES,
@@ -38,13 +58,18 @@ class PosWarehouse:
 
     @cached_property
     def clean_lines(self) -> DataFrame:
-        """Deduplicated lines, computed lazily (for single-use reports)."""
-        return cleaning.clean_pos_lines(self.raw_lines)
+        """Deduplicated lines, written once to the shared folder and read back:
+        the star schema, baskets and most reports start from them."""
+        return materialize(cleaning.clean_pos_lines(self.raw_lines), "clean-lines")
 
-    @cached_property
+    @property
     def clean_lines_fixed(self) -> DataFrame:
-        """Deduplicated lines materialised once for the several star-schema stages."""
-        return materialize(self.clean_lines, "clean-lines")
+        return self.clean_lines
+
+    @cached_property
+    def staging_lines(self) -> Numbered:
+        """Every raw line numbered in source order, for the staging load."""
+        return staging.staging_line_items(self.raw_lines)
 
     # -- star schema ------------------------------------------------------------
     @cached_property
@@ -70,12 +95,14 @@ class PosWarehouse:
 
     @cached_property
     def baskets(self) -> DataFrame:
-        return bk.baskets(self.basket_items)
+        """One row per basket; written once, as most basket results start here."""
+        return materialize(bk.baskets(self.basket_items), "baskets")
 
     @cached_property
     def pair_aggregates(self) -> DataFrame:
+        """Per pair: frequency, combined revenue, first check; written once."""
         pairs = bk.basket_pairs(self.basket_items, self.baskets, self.max_array_names)
-        return bk.pair_aggregates(pairs)
+        return materialize(bk.pair_aggregates(pairs), "pairs")
 
     def top_pairs(self, k: int = 10) -> DataFrame:
         return bk.top_pairs(self.pair_aggregates, k)

@@ -28,11 +28,15 @@ _COMMIT_SCHEMA = T.StructType([
 ])
 
 
+# Layout version of stored state; a new layout starts from fresh folders.
+STORE_FORMAT = "v1"
+
+
 def default_store_root(spark: SparkSession, name: str, input_dir: str) -> str:
     """A store under the session's shared folder for jobs not given a location,
     one per input folder, so results and progress of different inputs never mix."""
     digest = hashlib.sha1(input_dir.rstrip("/").encode()).hexdigest()[:16]
-    return f"{shared_dir(spark)}/tillroll/{name}/{digest}"
+    return f"{shared_dir(spark)}/tillroll/{name}/{STORE_FORMAT}/{digest}"
 
 
 class TableStore:
@@ -68,11 +72,14 @@ class TableStore:
         return self.spark.read.parquet(paths[name])
 
     def publish(self, tables: dict[str, DataFrame], fmt: str = "parquet",
-                options: dict | None = None) -> dict[str, str]:
-        """Write ``tables`` as a new version and commit it; tables not named keep
-        their current contents. Returns the new name -> folder mapping."""
+                options: dict | None = None, written: dict[str, str] | None = None) -> dict[str, str]:
+        """Write ``tables`` as a new version and commit it, together with
+        ``written`` (name -> folder already holding a finished table, such as a
+        stage written to the shared folder). Tables not named keep their current
+        contents. Returns the new name -> folder mapping."""
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         paths = dict(self.current())
+        paths.update(written or {})
         for name, df in tables.items():
             path = f"{self.root}/versions/{version}/{name}"
             writer = df.write.mode("errorifexists").format(fmt)
@@ -80,8 +87,11 @@ class TableStore:
                 writer = writer.option(key, value)
             writer.save(path)
             paths[name] = path
+        self._commit(version, paths)
+        return paths
+
+    def _commit(self, version: str, paths: dict[str, str]) -> None:
         committed_at = time.time_ns()
         record = self.spark.createDataFrame(
             [(version, committed_at, n, p) for n, p in sorted(paths.items())], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/commits/{version}")
-        return paths

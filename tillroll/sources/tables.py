@@ -24,3 +24,26 @@ class Tables:
         if name in schemas.INPUTS:
             return read_table(self.spark, self.tables_dir, name)
         raise AttributeError(name)
+
+
+def input_fingerprint(spark: SparkSession, tables_dir: str) -> tuple:
+    """Paths, sizes and modification times of the input tables' files.
+
+    Equal fingerprints mean the landing folder has not changed, so results built
+    from it can be reused.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    entries = []
+    for name in sorted(schemas.INPUTS):
+        path = jvm.org.apache.hadoop.fs.Path(f"{tables_dir.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            entries.append((name, None))
+            continue
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            status = files.next()
+            entries.append((name, status.getPath().toString(), status.getLen(),
+                            status.getModificationTime()))
+    return tuple(entries)
