@@ -14,13 +14,14 @@ _STRICT_TS = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)$"
 
 
 def _parse(text: Column, pattern: str) -> Column:
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, pattern, i)
-
-    seconds = F.when(part(6) == "", F.lit(0)).otherwise(part(6).cast("int"))
-    built = F.try_make_timestamp_ntz(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
-        part(4).cast("int"), part(5).cast("int"), seconds.cast("decimal(8,6)"))
+    """Once ``pattern`` has checked the shape, the fields sit at fixed positions:
+    yyyy-MM-dd HH:mm[:ss]."""
+    def part(pos: int, length: int) -> Column:
+        return F.substring(text, pos, length).cast("int")
+
+    seconds = F.when(F.length(text) == 19, part(18, 2)).otherwise(F.lit(0))
+    built = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2),
+                                     seconds.cast("decimal(8,6)"))
     return F.when(text.rlike(pattern), built)
 
 
@@ -36,10 +37,8 @@ def strict_sale_timestamp(date: Column, time: Column) -> Column:
 
 def iso_date(text: Column) -> Column:
     """A 'yyyy-MM-dd' text as a date; other shapes and impossible dates give NULL."""
-    pattern = r"^(\d{4})-(\d{2})-(\d{2})$"
+    pattern = r"^\d{4}-\d{2}-\d{2}$"
     built = F.try_make_timestamp_ntz(
-        F.regexp_extract(text, pattern, 1).cast("int"),
-        F.regexp_extract(text, pattern, 2).cast("int"),
-        F.regexp_extract(text, pattern, 3).cast("int"),
-        F.lit(0), F.lit(0), F.lit(0).cast("decimal(8,6)"))
+        F.substring(text, 1, 4).cast("int"), F.substring(text, 6, 2).cast("int"),
+        F.substring(text, 9, 2).cast("int"), F.lit(0), F.lit(0), F.lit(0).cast("decimal(8,6)"))
     return F.when(text.rlike(pattern), F.to_date(built))

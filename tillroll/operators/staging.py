@@ -15,8 +15,12 @@ from tillroll.operators.ids import Numbered, number_rows
 
 
 def staging_line_items(raw: DataFrame) -> Numbered:
+    """Every raw line numbered by src_row. Lines are numbered first and shaped
+    afterwards, so the range sampling reads only the scan."""
+    numbered = number_rows(raw, ["src_row"], "line_item_id")
     group, name = split_first(F.col("item_name"), " - ")
-    lines = raw.select(
+    lines = numbered.frame.select(
+        "line_item_id",
         "src_row", F.col("check_id").cast("string").alias("check_id"),
         name.alias("item_name"), group.alias("group"),
         F.substring_index("category", ">", 1).alias("category"),
@@ -25,8 +29,7 @@ def staging_line_items(raw: DataFrame) -> Numbered:
         F.coalesce(F.lower(strip_ws(F.col("is_beverage_on_check"))) == "yes",
                    F.lit(False)).alias("is_beverage_on_check"),
         "cost_center", "day_part", null_if_nan(F.col("gross_revenue")).alias("gross_revenue"))
-    numbered = number_rows(lines, ["src_row"], "line_item_id")
-    out = numbered.frame.select(
+    out = lines.select(
         (F.col("line_item_id") - 1).alias("idx"), "line_item_id", "check_id", "item_name", "group",
         "category", "sub_category", "timestamp", "is_beverage_on_check", "cost_center", "day_part",
         "gross_revenue")
