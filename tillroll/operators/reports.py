@@ -87,21 +87,21 @@ def product_mix_by_site(clean: DataFrame) -> DataFrame:
 def menu_ranking(items: DataFrame, lines: DataFrame) -> DataFrame:
     """Items ranked within their site by units sold and by estimated profit; ties share a rank.
 
-    The ranking window is partitioned by site over the item dimension (one row
-    per item variant), not over lines.
+    Profit is summed as a decimal with 9 places, so equal profits tie whatever
+    the order lines are added in.
     """
     per_item = lines.groupBy("item_id").agg(
         F.sum("quantity").alias("units"), F.sum("gross_revenue").alias("revenue"),
-        F.sum("est_profit").alias("profit"))
+        F.sum(F.col("est_profit").cast("decimal(38,9)")).alias("profit"))
     joined = items.select("item_id", "item_name", "item_cost_center").join(per_item, "item_id", "left")
     filled = joined.select("item_id", "item_name", "item_cost_center",
                            F.coalesce("units", F.lit(0)).cast("long").alias("units"),
                            F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
-                           F.coalesce("profit", F.lit(0.0)).alias("profit"))
+                           F.coalesce("profit", F.lit(0).cast("decimal(38,9)")).alias("profit"))
     ranked = rank_desc_within(filled, "item_cost_center", "units", "rank_units")
     ranked = rank_desc_within(ranked, "item_cost_center", "profit", "rank_profit")
-    return ranked.select("item_id", "item_name", "item_cost_center", "units", "revenue", "profit",
-                         "rank_units", "rank_profit")
+    return ranked.select("item_id", "item_name", "item_cost_center", "units", "revenue",
+                         F.col("profit").cast("double").alias("profit"), "rank_units", "rank_profit")
 
 
 def rank_desc_within(df: DataFrame, part: str, value: str, name: str) -> DataFrame:

@@ -14,10 +14,10 @@ from tillroll.functions.time import strict_sale_timestamp
 from tillroll.operators.ids import Numbered, number_rows
 
 
-def staging_line_items(raw: DataFrame) -> Numbered:
+def staging_line_items(raw: DataFrame, partitions: int | None = None) -> Numbered:
     """Every raw line numbered by src_row. Lines are numbered first and shaped
     afterwards, so the range sampling reads only the scan."""
-    numbered = number_rows(raw, ["src_row"], "line_item_id")
+    numbered = number_rows(raw, ["src_row"], "line_item_id", partitions)
     group, name = split_first(F.col("item_name"), " - ")
     lines = numbered.frame.select(
         "line_item_id",

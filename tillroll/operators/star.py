@@ -97,9 +97,9 @@ def check_rollup(clean: DataFrame) -> DataFrame:
     )
 
 
-def fact_transactions(clean: DataFrame) -> Numbered:
+def fact_transactions(clean: DataFrame, partitions: int | None = None) -> Numbered:
     """Transaction fact: check rollups numbered in check_id order."""
-    numbered = number_rows(check_rollup(clean), ["check_id"], "transaction_id")
+    numbered = number_rows(check_rollup(clean), ["check_id"], "transaction_id", partitions)
     return Numbered(numbered.frame.select(*FACT_TRANSACTIONS_COLUMNS), numbered.rows)
 
 
@@ -125,7 +125,8 @@ def line_measures(lines: DataFrame) -> DataFrame:
         quantity.alias("quantity"))
 
 
-def fact_line_items(clean: DataFrame, items: Numbered, transactions: Numbered) -> Numbered:
+def fact_line_items(clean: DataFrame, items: Numbered, transactions: Numbered,
+                    partitions: int | None = None) -> Numbered:
     """Line fact: each cleaned line keyed to its transaction and item, numbered in
     deduplication-key order."""
     tx_keys = transactions.frame.select("check_id", "transaction_id")
@@ -135,7 +136,7 @@ def fact_line_items(clean: DataFrame, items: Numbered, transactions: Numbered) -
         "item_id", "item_name", "group", F.col("category").alias("category_main"),
         "sub_category", F.col("item_cost_center").alias("cost_center"), "margin", "price")
     lines = join_sized(lines, item_keys, ITEM_KEY, "left", items.rows)
-    numbered = number_rows(line_measures(lines), LINE_KEY, "line_item_id")
+    numbered = number_rows(line_measures(lines), LINE_KEY, "line_item_id", partitions)
     return Numbered(numbered.frame.select(*FACT_LINE_ITEMS_COLUMNS), numbered.rows)
 
 

@@ -60,13 +60,15 @@ FROM c
 
 MENU_RANKING_SQL = f"""
 WITH l AS (
-  SELECT item_id, sum(quantity) AS units, sum(gross_revenue) AS revenue, sum(est_profit) AS profit
+  SELECT item_id, sum(quantity) AS units, sum(gross_revenue) AS revenue,
+    sum(est_profit::DECIMAL(38, 9)) AS profit
   FROM ({FACT_LINE_ITEMS_SQL}) GROUP BY item_id),
 x AS (
   SELECT i.item_id, i.item_name, i.item_cost_center, coalesce(l.units, 0)::BIGINT AS units,
-    coalesce(l.revenue, 0)::DOUBLE AS revenue, coalesce(l.profit, 0)::DOUBLE AS profit
+    coalesce(l.revenue, 0)::DOUBLE AS revenue, coalesce(l.profit, 0)::DECIMAL(38, 9) AS profit
   FROM ({DIM_ITEMS_SQL}) i LEFT JOIN l USING (item_id))
-SELECT *, rank() OVER (PARTITION BY item_cost_center ORDER BY units DESC)::INTEGER AS rank_units,
+SELECT item_id, item_name, item_cost_center, units, revenue, profit::DOUBLE AS profit,
+  rank() OVER (PARTITION BY item_cost_center ORDER BY units DESC)::INTEGER AS rank_units,
   rank() OVER (PARTITION BY item_cost_center ORDER BY profit DESC)::INTEGER AS rank_profit
 FROM x
 """

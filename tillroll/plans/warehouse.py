@@ -8,6 +8,7 @@ which fixes their ids and cuts their lineage.
 
 from __future__ import annotations
 
+import math
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,10 @@ from tillroll.session import shared_dir
 from tillroll.sources.tables import Tables, input_fingerprint
 
 
+# Aim for partitions of about this many input bytes when numbering facts.
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+
+
 class PosWarehouse:
     """Lazily built stages over the input tables in ``tables_dir``.
 
@@ -46,11 +51,21 @@ class PosWarehouse:
                  max_array_names: int = bk.DEFAULT_MAX_ARRAY_NAMES,
                  clean_lines: DataFrame | None = None):
         self.spark = spark
+        self.tables_dir = tables_dir
         self.tables = Tables(spark, tables_dir)
         self.max_array_names = max_array_names
         if clean_lines is not None:
             self.clean_lines = clean_lines
 
+    @cached_property
+    def fact_partitions(self) -> int:
+        """Range partitions for numbering facts: the shuffle setting, or more
+        when the raw lines would make them larger than ``TARGET_PARTITION_BYTES``."""
+        base = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        size = sum(e[2] for e in input_fingerprint(self.spark, self.tables_dir)
+                   if e[0] == "pos_lines" and len(e) == 4)
+        return max(base, math.ceil(size / TARGET_PARTITION_BYTES))
+
     # -- cleaning -------------------------------------------------------------
     @cached_property
     def raw_lines(self) -> DataFrame:
@@ -69,7 +84,7 @@ class PosWarehouse:
     @cached_property
     def staging_lines(self) -> Numbered:
         """Every raw line numbered in source order, for the staging load."""
-        return staging.staging_line_items(self.raw_lines)
+        return staging.staging_line_items(self.raw_lines, self.fact_partitions)
 
     # -- star schema ------------------------------------------------------------
     @cached_property
@@ -82,11 +97,12 @@ class PosWarehouse:
 
     @cached_property
     def fact_transactions(self) -> Numbered:
-        return star.fact_transactions(self.clean_lines_fixed)
+        return star.fact_transactions(self.clean_lines_fixed, self.fact_partitions)
 
     @cached_property
     def fact_line_items(self) -> Numbered:
-        return star.fact_line_items(self.clean_lines_fixed, self.dim_items, self.fact_transactions)
+        return star.fact_line_items(self.clean_lines_fixed, self.dim_items, self.fact_transactions,
+                                    self.fact_partitions)
 
     # -- baskets ----------------------------------------------------------------
     @cached_property
