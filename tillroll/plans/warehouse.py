@@ -69,7 +69,14 @@ class PosWarehouse:
     # -- cleaning -------------------------------------------------------------
     @cached_property
     def raw_lines(self) -> DataFrame:
-        return self.tables.pos_lines
+        """Raw lines; an input with fewer splits than the session has cores (a
+        few large row groups) is spread by src_row first, so the cleaning work
+        uses every core. Inputs of many files are left as scanned."""
+        raw = self.tables.pos_lines
+        cores = self.spark.sparkContext.defaultParallelism
+        if raw.rdd.getNumPartitions() < cores:
+            raw = raw.repartition(cores, "src_row")
+        return raw
 
     @cached_property
     def clean_lines(self) -> DataFrame:
