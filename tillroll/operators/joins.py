@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Most rows a side may have to be broadcast. Override per session with
-# ``spark.tillroll.broadcast.maxRows``.
-DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
+# Most rows a side may have to be broadcast (an item or lookup row is about a
+# hundred bytes, so about 50 MB). Override per session with
+# ``spark.tillroll.broadcast.maxRows``. Larger sides are joined by shuffle, where
+# adaptive execution may still broadcast them if their measured size is small.
+DEFAULT_BROADCAST_MAX_ROWS = 500_000
 
 
 def broadcast_limit(df: DataFrame) -> int:

@@ -147,3 +147,22 @@ def item_price_history(clean: DataFrame) -> DataFrame:
     return sold.groupBy("item_name", "group", "cost_center",
                         F.date_format("ts", "yyyy-MM").alias("month")).agg(
         modal(F.col("gross_revenue")).alias("modal_price"), F.count(F.lit(1)).alias("lines"))
+
+
+def healthy_share_by_site(lines: DataFrame, graded_items: DataFrame, tx: DataFrame) -> DataFrame:
+    """Per site and month: lines and revenue of matched items, and the share
+    from items graded A or B. Months come from the transaction's timestamp;
+    lines of transactions without one form month NULL."""
+    items = graded_items.select("item_id", F.col("item_cost_center").alias("cost_center"),
+                                F.col("nutri_score").isin("A", "B").alias("_healthy"))
+    months = tx.select("transaction_id", F.date_format("timestamp", "yyyy-MM").alias("month"))
+    matched = lines.where(F.col("item_id") != 0).select("item_id", "transaction_id", "gross_revenue")
+    joined = matched.join(items, "item_id").join(months, "transaction_id")
+    agg = joined.groupBy("cost_center", "month").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("gross_revenue").alias("revenue"),
+        F.count_if(F.col("_healthy")).alias("healthy_lines"),
+        F.coalesce(F.sum(F.when(F.col("_healthy"), F.col("gross_revenue"))), F.lit(0.0))
+         .alias("healthy_revenue"))
+    share = F.when(F.col("revenue") != 0, F.col("healthy_revenue") / F.col("revenue"))
+    return agg.select("cost_center", "month", "lines", "revenue", "healthy_lines", "healthy_revenue",
+                      share.alias("healthy_revenue_share"))

@@ -76,21 +76,24 @@ def staging_transactions(spark: SparkSession, tables_dir: str,
                          store_root: str | None = None) -> DataFrame:
     """Per receipt number text: totals and first values, published as staging transactions."""
     lines = PosWarehouse.for_input(spark, tables_dir).staging_lines.frame
-    return _staging_publish(spark, tables_dir, "transactions", staging.staging_transactions(lines), store_root)
+    tx = staging.staging_transactions(lines)
+    return _staging_publish(spark, tables_dir, "transactions", tx, store_root)
 
 
 def staging_items(spark: SparkSession, tables_dir: str,
                   store_root: str | None = None) -> DataFrame:
     """Distinct item variants and observed revenues, published as staging items."""
     lines = PosWarehouse.for_input(spark, tables_dir).staging_lines.frame
-    return _staging_publish(spark, tables_dir, "items", staging.staging_items(lines), store_root)
+    items = staging.staging_items(lines)
+    return _staging_publish(spark, tables_dir, "items", items, store_root)
 
 
 def staging_categories(spark: SparkSession, tables_dir: str,
                        store_root: str | None = None) -> DataFrame:
     """Distinct category, sub-category and site, published as staging categories."""
     lines = PosWarehouse.for_input(spark, tables_dir).staging_lines.frame
-    return _staging_publish(spark, tables_dir, "categories", staging.staging_categories(lines), store_root)
+    categories = staging.staging_categories(lines)
+    return _staging_publish(spark, tables_dir, "categories", categories, store_root)
 
 
 _COUNTS = T.StructType([T.StructField("table_name", T.StringType()),

@@ -103,3 +103,15 @@ def item_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_category_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Problems in the curated category sheet."""
     return audits.validate_category_sheet(Tables(spark, tables_dir).pos_categories)
+
+
+def healthy_share_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site and month, the share of lines and revenue from A/B-graded items,
+    to follow the goal of steering staff toward healthy choices."""
+    from tillroll.operators.grading import rule_grade
+    wh = PosWarehouse.for_input(spark, tables_dir)
+    items = wh.dim_items.frame
+    graded = items.withColumn("nutri_score", rule_grade(F.col("item_name"), F.col("category"),
+                                                        F.col("sub_category")))
+    return reports.healthy_share_by_site(wh.fact_line_items.frame, graded,
+                                         wh.fact_transactions.frame)

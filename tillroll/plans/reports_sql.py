@@ -2,6 +2,7 @@
 
 from tillroll.plans.etl_sql import (CLEAN_POS_LINES_SQL, DIM_ITEMS_SQL, FACT_LINE_ITEMS_SQL,
                                     FACT_TRANSACTIONS_SQL)
+from tillroll.plans.grading_sql import RULE_GRADE_ITEMS_SQL
 
 SALES_BY_HOUR_SQL = f"""
 SELECT transaction_cost_center AS cost_center, hour("timestamp")::INTEGER AS hour,
@@ -162,3 +163,21 @@ WHERE cat_level1 <> regexp_replace(cat_level1, '^\s+|\s+$', '', 'g')
    OR cat_level2 <> regexp_replace(cat_level2, '^\s+|\s+$', '', 'g')
    OR cat_cost_center <> regexp_replace(cat_cost_center, '^\s+|\s+$', '', 'g')
 """
+
+HEALTHY_SHARE_BY_SITE_SQL = f"""
+WITH l AS (
+  SELECT i.item_cost_center AS cost_center, strftime(t."timestamp", '%Y-%m') AS month,
+    l.gross_revenue, g.nutri_score IN ('A', 'B') AS healthy
+  FROM ({FACT_LINE_ITEMS_SQL}) l
+  JOIN ({DIM_ITEMS_SQL}) i ON i.item_id = l.item_id
+  JOIN ({RULE_GRADE_ITEMS_SQL}) g ON g.item_id = l.item_id
+  JOIN ({FACT_TRANSACTIONS_SQL}) t ON t.transaction_id = l.transaction_id
+  WHERE l.item_id <> 0)
+SELECT cost_center, month, count(*) AS lines, sum(gross_revenue) AS revenue,
+  count(*) FILTER (WHERE healthy) AS healthy_lines,
+  coalesce(sum(gross_revenue) FILTER (WHERE healthy), 0)::DOUBLE AS healthy_revenue,
+  CASE WHEN sum(gross_revenue) <> 0
+       THEN coalesce(sum(gross_revenue) FILTER (WHERE healthy), 0) / sum(gross_revenue) END
+    AS healthy_revenue_share
+FROM l GROUP BY ALL
+"""
