@@ -40,8 +40,8 @@ def number_rows(df: DataFrame, order: list[str | Column], id_col: str,
     """Add ``id_col`` = start, start+1, ... following ascending ``order``.
 
     ``order`` should make rows unique; equal keys get distinct ids in an
-    unspecified order. The returned frame reads from a checkpoint, so its ids
-    are stable across recomputation and executor loss.
+    unspecified order. The returned frame reads from the written positions, so
+    its ids are stable across recomputation and executor loss.
     """
     spark = df.sparkSession
     n = _partition_count(df, partitions)

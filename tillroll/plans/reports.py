@@ -87,7 +87,7 @@ def unmatched_lines_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     keys = wh.dim_items.frame.select(
         "item_name", "group", F.col("category").alias("category_main"), "sub_category",
         F.col("item_cost_center").alias("cost_center"))
-    return audits.unmatched_lines_report(wh.clean_lines_fixed, keys, wh.dim_items.rows)
+    return audits.unmatched_lines_report(wh.clean_lines, keys, wh.dim_items.rows)
 
 
 def check_id_reuse_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

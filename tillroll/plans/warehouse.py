@@ -1,9 +1,9 @@
 """The shared build graph of every job: cleaned lines, the star schema and baskets.
 
 A :class:`PosWarehouse` builds each stage once, lazily, and reuses it for every
-result asked of it. Stages that are read by several later stages (the cleaned
-lines, the numbered dimensions and facts) are checkpointed to the shared folder,
-which fixes their ids and cuts their lineage.
+result asked of it. Stages read by several later stages (the cleaned lines,
+the numbered dimensions and facts, baskets and pairs) are written to the shared
+folder, which fixes their ids and cuts their lineage.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import baskets as bk
 from tillroll.operators import cleaning, lift, staging, star
 from tillroll.operators.ids import Numbered
-from tillroll.sources.scratch import materialize
 from tillroll.session import shared_dir
+from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import Tables, input_fingerprint
 
 
@@ -84,10 +84,6 @@ class PosWarehouse:
         the star schema, baskets and most reports start from them."""
         return materialize(cleaning.clean_pos_lines(self.raw_lines), "clean-lines")
 
-    @property
-    def clean_lines_fixed(self) -> DataFrame:
-        return self.clean_lines
-
     @cached_property
     def staging_lines(self) -> Numbered:
         """Every raw line numbered in source order, for the staging load."""
@@ -100,21 +96,21 @@ class PosWarehouse:
 
     @cached_property
     def dim_items(self) -> Numbered:
-        return star.dim_items(self.clean_lines_fixed, self.dim_categories)
+        return star.dim_items(self.clean_lines, self.dim_categories)
 
     @cached_property
     def fact_transactions(self) -> Numbered:
-        return star.fact_transactions(self.clean_lines_fixed, self.fact_partitions)
+        return star.fact_transactions(self.clean_lines, self.fact_partitions)
 
     @cached_property
     def fact_line_items(self) -> Numbered:
-        return star.fact_line_items(self.clean_lines_fixed, self.dim_items, self.fact_transactions,
+        return star.fact_line_items(self.clean_lines, self.dim_items, self.fact_transactions,
                                     self.fact_partitions)
 
     # -- baskets ----------------------------------------------------------------
     @cached_property
     def basket_items(self) -> DataFrame:
-        return bk.basket_items(bk.named_lines(self.clean_lines_fixed, self.dim_items))
+        return bk.basket_items(bk.named_lines(self.clean_lines, self.dim_items))
 
     @cached_property
     def baskets(self) -> DataFrame:
