@@ -9,13 +9,13 @@ applied is skipped, so reapplying changes nothing.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.operators.cleaning import prepare_lines
-from tillroll.operators.line_state import cleaned_from_state, line_state, merge_states
+from tillroll.operators.line_state import (STATE_COLUMNS, cleaned_from_state, line_state,
+                                           merge_states, state_part)
 from tillroll.sources.store import TableStore, default_store_root
 from tillroll.sources.tables import Tables
 
@@ -37,12 +37,17 @@ class LineStateStore:
             return set()
         return {r["unit_id"] for r in self.spark.read.parquet(paths["applied"]).collect()}
 
+    def _read_parts(self, paths: list[str]) -> DataFrame:
+        """State rows of the given part folders (the part is derived from the date)."""
+        rows = self.spark.read.parquet(*paths).select(*[c for c in STATE_COLUMNS if c != "part"])
+        return rows.withColumn("part", state_part(F.col("date")))
+
     def state(self) -> DataFrame | None:
         paths = self.store.current()
         parts = [p for n, p in paths.items() if n.startswith(_PART_PREFIX)]
         if not parts:
             return None
-        return self.spark.read.parquet(*parts)
+        return self._read_parts(parts)
 
     def apply(self, unit_id: str, prepared_lines: DataFrame) -> bool:
         """Merge prepared lines as unit ``unit_id``; False when already applied."""
@@ -55,13 +60,14 @@ class LineStateStore:
         existing = [paths[_PART_PREFIX + p] for p in touched if _PART_PREFIX + p in paths]
         merged = partial
         if existing:
-            merged = self.spark.read.parquet(*existing).unionByName(partial)
-        merged = merge_states(merged).persist(StorageLevel.MEMORY_AND_DISK)
-        tables = {_PART_PREFIX + p: merged.where(F.col("part") == p) for p in touched}
-        tables["applied"] = self.spark.createDataFrame([(u,) for u in sorted(done | {unit_id})],
-                                                       _APPLIED)
-        self.store.publish(tables)
-        merged.unpersist()
+            merged = self._read_parts(existing).unionByName(partial)
+        # One partitioned write holds every touched part; the commit below
+        # names each part folder and records the unit as applied, atomically.
+        folder = self.store.new_folder("lines")
+        merge_states(merged).write.mode("errorifexists").partitionBy("part").parquet(folder)
+        written = {_PART_PREFIX + p: f"{folder}/part={p}" for p in touched}
+        applied = self.spark.createDataFrame([(u,) for u in sorted(done | {unit_id})], _APPLIED)
+        self.store.publish({"applied": applied}, written=written)
         return True
 
     def cleaned(self) -> DataFrame:

@@ -65,6 +65,11 @@ class TableStore:
         rows = commits.where(F.col("version") == latest).select("table_name", "path").collect()
         return {r["table_name"]: r["path"] for r in rows}
 
+    def new_folder(self, name: str) -> str:
+        """A fresh folder under this store for a table written outside
+        :meth:`publish`; it stays invisible until a commit names it."""
+        return f"{self.root}/versions/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}/{name}"
+
     def read(self, name: str) -> DataFrame:
         paths = self.current()
         if name not in paths:
