@@ -116,3 +116,14 @@ def test_ingest_rejects_bad_sheets_and_headers(spark, scratch):
     assert rejected == {2: "sheet_name: Sheet1", 3: "missing columns: day_part"}
     names = exports.normalize_export_headers(files).where("file_id = 1").orderBy("position").collect()
     assert [r.column_name for r in names][-1] == "notes__comments"
+
+
+def test_independent_builds_give_identical_ids(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    first = PosWarehouse(spark, tables)
+    second = PosWarehouse(spark, tables)
+    second.fact_partitions = 3  # another range split of the same rows
+    for stage in ("dim_items", "fact_transactions", "fact_line_items"):
+        a = sorted(getattr(first, stage).frame.collect())
+        b = sorted(getattr(second, stage).frame.collect())
+        assert a == b, stage

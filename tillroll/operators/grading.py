@@ -154,15 +154,19 @@ _REPLY_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in ITEM_TEX
                              + [T.StructField("reply", T.StringType())])
 
 
-def score_distinct_items(items: DataFrame, scorer: ReplyScorer) -> DataFrame:
+def score_distinct_items(items: DataFrame, scorer: ReplyScorer,
+                         max_concurrent: int | None = None) -> DataFrame:
     """Score each distinct (item_name, category, sub_category) once.
 
-    The scorer runs inside ``mapInPandas`` tasks, so calls are spread over the
-    partitions (the partition count caps concurrency). The result is replies
-    per distinct item; validate and materialise it before joining it back,
-    because a remote scorer is neither free nor repeatable.
+    The scorer runs inside ``mapInPandas`` tasks, one task per partition, so
+    ``max_concurrent`` partitions cap the calls in flight (a hosted model's
+    rate limit). The result is replies per distinct item; validate and
+    materialise it before joining it back, because a remote scorer is neither
+    free nor repeatable.
     """
     distinct = items.select(*ITEM_TEXT).distinct()
+    if max_concurrent:
+        distinct = distinct.repartition(max_concurrent, *ITEM_TEXT)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -78,16 +78,18 @@ def publish_graded_items(spark: SparkSession, tables_dir: str,
 
 
 def score_items_model(spark: SparkSession, tables_dir: str,
-                      scorer: grading.ReplyScorer | None = None) -> DataFrame:
+                      scorer: grading.ReplyScorer | None = None,
+                      max_concurrent: int | None = None) -> DataFrame:
     """Grade every item through a reply scorer called once per distinct item.
 
     ``scorer`` is any function from a batch of items to raw replies, such as
     :func:`tillroll.operators.grading.completion_scorer` around a hosted model
     client. Without one, the offline keyword scorer answers. Invalid replies and
-    failed calls become the fallback grade and are flagged.
+    failed calls become the fallback grade and are flagged. ``max_concurrent``
+    caps the scorer calls in flight.
     """
     items = PosWarehouse.for_input(spark, tables_dir).dim_items.frame
-    replies = grading.score_distinct_items(items, scorer or grading.keyword_scorer)
+    replies = grading.score_distinct_items(items, scorer or grading.keyword_scorer, max_concurrent)
     joined = _grade_and_join(items, grading.graded_from_replies(replies))
     return joined.select("item_id", "item_name", "category", "sub_category", "nutri_score",
                          "is_fallback")
