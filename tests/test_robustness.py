@@ -127,3 +127,24 @@ def test_independent_builds_give_identical_ids(spark, data_root):
         a = sorted(getattr(first, stage).frame.collect())
         b = sorted(getattr(second, stage).frame.collect())
         assert a == b, stage
+
+
+def test_stream_pair_counts_follow_each_arrival(spark, data_root, scratch):
+    from tillroll.plans.market_basket_sql import PAIR_COUNTS_SQL
+    source = os.path.join(data_root, "odd")
+    landing = os.path.join(scratch, "pairs-landing")
+    root = os.path.join(scratch, "pairs-store")
+    lines = spark.read.schema(schemas.POS_LINES).parquet(f"{source}/pos_lines.parquet")
+    top = lines.agg(F.max("src_row")).first()[0]
+    cuts = [top // 3, 2 * top // 3, top]
+    low = -1
+    for i, cut in enumerate(cuts):
+        # Each arrival holds later lines, repeats and late lines of earlier checks included.
+        (lines.where((F.col("src_row") > low) & (F.col("src_row") <= cut)).coalesce(1)
+         .write.parquet(f"{landing}/pos_lines.parquet/part={i}"))
+        got = pos_streams.stream_pair_counts(spark, landing, store_root=root)
+        con = duckdb_for(source)
+        con.execute(f"CREATE OR REPLACE VIEW pos_lines AS SELECT * FROM read_parquet("
+                    f"'{source}/pos_lines.parquet') WHERE src_row <= {cut}")
+        compare_frames(got, con.sql(PAIR_COUNTS_SQL).df())
+        low = cut

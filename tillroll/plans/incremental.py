@@ -42,15 +42,28 @@ class LineStateStore:
         rows = self.spark.read.parquet(*paths).select(*[c for c in STATE_COLUMNS if c != "part"])
         return rows.withColumn("part", state_part(F.col("date")))
 
-    def state(self) -> DataFrame | None:
-        paths = self.store.current()
+    def state(self, paths: dict[str, str] | None = None) -> DataFrame | None:
+        """State rows of the current commit, or of the given name -> folder map."""
+        paths = self.store.current() if paths is None else paths
         parts = [p for n, p in paths.items() if n.startswith(_PART_PREFIX)]
         if not parts:
             return None
         return self._read_parts(parts)
 
-    def apply(self, unit_id: str, prepared_lines: DataFrame) -> bool:
-        """Merge prepared lines as unit ``unit_id``; False when already applied."""
+    def cleaned_at(self, paths: dict[str, str]) -> DataFrame:
+        """The cleaned-lines table as of a name -> folder map (an empty table before any)."""
+        state = self.state(paths)
+        if state is None:
+            state = self.spark.createDataFrame([], line_state_schema(self.spark))
+        return cleaned_from_state(state)
+
+    def apply(self, unit_id: str, prepared_lines: DataFrame, derived=None) -> bool:
+        """Merge prepared lines as unit ``unit_id``; False when already applied.
+
+        ``derived(before, after, partial)`` may return further tables computed
+        from the state before and after the merge (name -> folder maps) and the
+        merged unit's own state; they are published in the same commit.
+        """
         done = self.applied()
         if unit_id in done:
             return False
@@ -67,15 +80,14 @@ class LineStateStore:
         merge_states(merged).write.mode("errorifexists").partitionBy("part").parquet(folder)
         written = {_PART_PREFIX + p: f"{folder}/part={p}" for p in touched}
         applied = self.spark.createDataFrame([(u,) for u in sorted(done | {unit_id})], _APPLIED)
-        self.store.publish({"applied": applied}, written=written)
+        tables = {"applied": applied}
+        if derived is not None:
+            tables.update(derived(paths, {**paths, **written}, partial))
+        self.store.publish(tables, written=written)
         return True
 
     def cleaned(self) -> DataFrame:
-        state = self.state()
-        if state is None:
-            empty = self.spark.createDataFrame([], line_state_schema(self.spark))
-            return cleaned_from_state(empty)
-        return cleaned_from_state(state)
+        return self.cleaned_at(self.store.current())
 
 
 def line_state_schema(spark: SparkSession) -> T.StructType:

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.functions.aggs import null_if_nan
 from tillroll.functions.time import sale_timestamp
-from tillroll.operators import baskets as bk
 from tillroll.operators.cleaning import prepare_lines
+from tillroll.operators.ids import number_rows
 from tillroll.plans.incremental import LineStateStore
-from tillroll.plans.warehouse import PosWarehouse
+from tillroll.schemas import LINE_KEY
 from tillroll.sources.store import TableStore, default_store_root
+from tillroll.streaming import pair_upkeep as upkeep
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
@@ -49,7 +50,8 @@ def _run(query_builder, checkpoint: str):
         raise query.exception()
 
 
-def stream_clean_lines(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+def stream_clean_lines(spark: SparkSession, tables_dir: str, store_root: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Merge arriving lines into the stored cleaned-line state; return the table."""
     root = store_root or default_store_root(spark, "stream_clean_lines", tables_dir)
     state = LineStateStore(spark, f"{root}/state")
@@ -57,8 +59,8 @@ def stream_clean_lines(spark: SparkSession, tables_dir: str, store_root: str | N
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         state.apply(f"batch:{batch_id}", prepare_lines(batch))
 
-    _run(read_lines_stream(spark, tables_dir).writeStream.foreachBatch(merge_batch),
-         f"{root}/checkpoint")
+    _run(read_lines_stream(spark, tables_dir, max_files_per_trigger).writeStream
+         .foreachBatch(merge_batch), f"{root}/checkpoint")
     return state.cleaned()
 
 
@@ -84,21 +86,41 @@ def stream_site_hourly_revenue(spark: SparkSession, tables_dir: str,
     return store.read("site_hourly")
 
 
-def stream_pair_counts(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
-    """Pair basket counts kept current as lines arrive: each batch is merged into
-    the cleaned-line state, then baskets and pairs are recounted from it, since
-    a newly priced item can add lines to baskets outside the batch."""
+def stream_pair_counts(spark: SparkSession, tables_dir: str, store_root: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Pair basket counts kept current as lines arrive.
+
+    Each micro-batch is merged into the cleaned-line state; in the same commit
+    the pair counts are updated from the baskets the batch can have changed
+    (see :mod:`tillroll.streaming.pair_upkeep`), so a batch is counted exactly
+    once even across restarts.
+    """
     root = store_root or default_store_root(spark, "stream_pair_counts", tables_dir)
     state = LineStateStore(spark, f"{root}/state")
-    pairs = TableStore(spark, f"{root}/pairs")
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        if state.apply(f"batch:{batch_id}", prepare_lines(batch)):
-            wh = PosWarehouse(spark, tables_dir, clean_lines=state.cleaned())
-            pairs.publish({"pair_counts": bk.pair_counts(wh.pair_aggregates, wh.fact_transactions)})
-
-    _run(read_lines_stream(spark, tables_dir).writeStream.foreachBatch(update), f"{root}/checkpoint")
-    if "pair_counts" not in pairs.current():
-        wh = PosWarehouse(spark, tables_dir, clean_lines=state.cleaned())
-        return bk.pair_counts(wh.pair_aggregates, wh.fact_transactions)
-    return pairs.read("pair_counts")
+
+    def derived(before: dict, after: dict, partial: DataFrame) -> dict:
+        support = spark.read.parquet(before[upkeep.SUPPORT_TABLE]) \
+            if upkeep.SUPPORT_TABLE in before else None
+        counts = spark.read.parquet(before[upkeep.PAIRS_TABLE]) \
+            if upkeep.PAIRS_TABLE in before else None
+        new_support, new_counts = upkeep.update(
+            state.cleaned_at(before), state.cleaned_at(after), partial.select(*LINE_KEY),
+            support, counts)
+        return {upkeep.SUPPORT_TABLE: new_support, upkeep.PAIRS_TABLE: new_counts}
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        state.apply(f"batch:{batch_id}", prepare_lines(batch), derived)
+
+    _run(read_lines_stream(spark, tables_dir, max_files_per_trigger).writeStream
+         .foreachBatch(merge_batch), f"{root}/checkpoint")
+    paths = state.store.current()
+    cleaned = state.cleaned()
+    if upkeep.PAIRS_TABLE in paths:
+        counts = spark.read.parquet(paths[upkeep.PAIRS_TABLE])
+    else:
+        counts = upkeep.recount(cleaned)[1]
+    tx = number_rows(cleaned.select("check_id").distinct(), ["check_id"], "transaction_id")
+    firsts = tx.frame.select(F.col("check_id").alias("first_check_id"),
+                             F.col("transaction_id").alias("first_transaction_id"))
+    return counts.join(firsts, "first_check_id").select("item_a", "item_b", "frequency",
+                                                        "first_transaction_id")
