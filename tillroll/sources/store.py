@@ -29,7 +29,7 @@ _COMMIT_SCHEMA = T.StructType([
 
 
 # Layout version of stored state; a new layout starts from fresh folders.
-STORE_FORMAT = "v1"
+STORE_FORMAT = "v2"
 
 
 def default_store_root(spark: SparkSession, name: str, input_dir: str) -> str:
