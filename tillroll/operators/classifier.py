@@ -1,16 +1,18 @@
 """Learn nutrition grades from hand labels and predict one for every item.
 
 The hand-label sheet is a small curated table; the model is a Spark ML
-pipeline (word and word-pair hashing, IDF weighting, multinomial logistic
-regression) trained on it and applied to the item dimension in parallel.
-Labels with ``label_id % 5 == 0`` are held out for measuring agreement.
+pipeline (word and word-pair counts hashed into features, multinomial naive
+Bayes) trained on it and applied to the item dimension in parallel. Naive Bayes
+fits in one counting pass, so training is a single job and its counts do not
+depend on row order. Labels with ``label_id % 5 == 0`` are held out for
+measuring agreement.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF, NGram, RegexTokenizer, VectorAssembler
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,22 +37,17 @@ def held_out_rows(labels: DataFrame) -> DataFrame:
 
 
 def fit_grade_model(labels: DataFrame) -> PipelineModel:
-    """Fit on the non-held-out labels. The label sheet is small and fixed, so it
-    is gathered into one partition, which also makes training repeatable."""
+    """Fit on the non-held-out labels (the label sheet is small and fixed)."""
     grade_index = F.array_position(F.array(*[F.lit(g) for g in GRADES]), F.col("nutri_score")) - 1
-    train = _with_text(training_rows(labels)).withColumn(
-        "label", grade_index.cast("double")).coalesce(1)
+    train = _with_text(training_rows(labels)).withColumn("label", grade_index.cast("double"))
     stages = [
         RegexTokenizer(inputCol="_text", outputCol="_words", pattern="[^\\p{L}\\p{N}]+",
                        gaps=True, toLowercase=True),
         NGram(n=2, inputCol="_words", outputCol="_bigrams"),
         HashingTF(inputCol="_words", outputCol="_tf1", numFeatures=1 << 16),
         HashingTF(inputCol="_bigrams", outputCol="_tf2", numFeatures=1 << 16),
-        IDF(inputCol="_tf1", outputCol="_idf1"),
-        IDF(inputCol="_tf2", outputCol="_idf2"),
-        VectorAssembler(inputCols=["_idf1", "_idf2"], outputCol="features"),
-        LogisticRegression(family="multinomial", regParam=0.05, elasticNetParam=0.0,
-                           maxIter=40, tol=1e-6),
+        VectorAssembler(inputCols=["_tf1", "_tf2"], outputCol="features"),
+        NaiveBayes(modelType="multinomial", smoothing=0.1),
     ]
     return Pipeline(stages=stages).fit(train)
 
