@@ -62,6 +62,7 @@ CASES = [
     (reports.item_name_variants, reports_sql.ITEM_NAME_VARIANTS_SQL),
     (reports.validate_category_sheet, reports_sql.VALIDATE_CATEGORY_SHEET_SQL),
     (reports.healthy_share_by_site, reports_sql.HEALTHY_SHARE_BY_SITE_SQL),
+    (reports.item_mix_by_day_part, reports_sql.ITEM_MIX_BY_DAY_PART_SQL),
     (landing.normalize_export_headers, landing_sql.NORMALIZE_EXPORT_HEADERS_SQL),
     (landing.ingest_pos_exports, landing_sql.INGEST_POS_EXPORTS_SQL),
     (landing.reconcile_export_files, landing_sql.RECONCILE_EXPORT_FILES_SQL),

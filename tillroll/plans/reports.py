@@ -115,3 +115,11 @@ def healthy_share_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                         F.col("sub_category")))
     return reports.healthy_share_by_site(wh.fact_line_items.frame, graded,
                                          wh.fact_transactions.frame)
+
+
+def item_mix_by_day_part(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each item's share of the lines sold in each site's meal periods, for
+    planning the menu by time of day."""
+    wh = PosWarehouse.for_input(spark, tables_dir)
+    return reports.item_mix_by_day_part(wh.fact_line_items.frame, wh.dim_items.frame,
+                                        wh.fact_transactions.frame)

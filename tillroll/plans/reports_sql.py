@@ -181,3 +181,17 @@ SELECT cost_center, month, count(*) AS lines, sum(gross_revenue) AS revenue,
     AS healthy_revenue_share
 FROM l GROUP BY ALL
 """
+
+ITEM_MIX_BY_DAY_PART_SQL = f"""
+WITH l AS (
+  SELECT i.item_cost_center AS cost_center, t.day_part, i.item_name, l.gross_revenue
+  FROM ({FACT_LINE_ITEMS_SQL}) l
+  JOIN ({DIM_ITEMS_SQL}) i ON i.item_id = l.item_id
+  JOIN ({FACT_TRANSACTIONS_SQL}) t ON t.transaction_id = l.transaction_id
+  WHERE l.item_id <> 0),
+p AS (SELECT cost_center, day_part, item_name, count(*) AS lines, sum(gross_revenue) AS revenue
+      FROM l GROUP BY ALL)
+SELECT cost_center, day_part, item_name, lines, revenue,
+  lines / sum(lines) OVER (PARTITION BY cost_center, day_part) AS line_share
+FROM p
+"""
