@@ -7,6 +7,9 @@ used for checkpoints and written tables.
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every tillroll job relies on: adaptive execution (runtime coalescing,
@@ -55,12 +58,18 @@ def configured_shared_dir(spark: SparkSession) -> str | None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """Shared folder for checkpoints and written tables; raises when none is configured."""
+    """Shared folder for checkpoints and written tables.
+
+    A session on a single machine (master ``local``) without one gets a new
+    temporary folder; on a cluster a missing setting is an error.
+    """
     value = configured_shared_dir(spark)
     if not value:
-        raise RuntimeError(
-            "No shared folder configured: set spark.checkpoint.dir to a location "
-            "every executor can read and write.")
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise RuntimeError(
+                "No shared folder configured: set spark.checkpoint.dir to a location "
+                "every executor can read and write.")
+        value = tempfile.mkdtemp(prefix="tillroll-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(value)
     return value
