@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 MAX_SKETCH_BITS = 1 << 30
 SKETCH_ROWS = 2
 WINDOWS_AT_ONCE = 1 << 21
+RANGES_AT_ONCE = 128
 BYTES_PER_WORD = 6
 
 
@@ -60,12 +61,13 @@ def _doubled(cells: np.ndarray) -> np.ndarray:
     return np.delete(cells, np.flatnonzero(cells[2:] == cells[:-2]) + 2)
 
 
-def _by_range(cells: np.ndarray) -> pa.RecordBatch:
-    """One row for each range of 2**16 cells that has any: its number and the cells in it."""
-    ranges, first = np.unique(cells >> 16, return_index=True)
-    offsets = (2 * np.append(first, len(cells))).astype(np.int32)
-    data = pa.BinaryArray.from_buffers(pa.binary(), len(ranges), [None, pa.py_buffer(offsets), pa.py_buffer((cells & 0xFFFF).astype(np.uint16))])
-    return pa.RecordBatch.from_arrays([pa.array(ranges.astype(np.int64)), data], ["range", "cells"])
+def _by_range(cells: np.ndarray, row_bits: int) -> pa.RecordBatch:
+    """Sorted cells as a row for each range of 2**20: its number, how many cells each 16th of it has, and their last 16 bits."""
+    ranges = max(1, SKETCH_ROWS << row_bits >> 20)
+    sizes = np.bincount(cells >> 16, minlength=16 * ranges).astype(np.uint32).reshape(ranges, 16)
+    ends = np.append(0, np.cumsum(2 * sizes.sum(axis=1))).astype(np.int32)
+    low = pa.BinaryArray.from_buffers(pa.binary(), ranges, [None, pa.py_buffer(ends), pa.py_buffer((cells & 0xFFFF).astype(np.uint16))])
+    return pa.RecordBatch.from_arrays([pa.array(np.arange(ranges)), pa.array([row.tobytes() for row in sizes], pa.binary()), low], ["range", "sizes", "cells"])
 
 
 def sketch_repeated(docs: DataFrame, size: int, row_bits: int, text_col: str = "text") -> np.ndarray:
@@ -78,24 +80,23 @@ def sketch_repeated(docs: DataFrame, size: int, row_bits: int, text_col: str = "
                 held.append(_cells(window_hashes((text.as_py() or b"").split(), size), row_bits).ravel())
                 many += len(held[-1])
                 if many >= WINDOWS_AT_ONCE:
-                    yield _by_range(_doubled(np.concatenate(held)))
+                    yield _by_range(_doubled(np.concatenate(held)), row_bits)
                     held, many = [], 0
         if many:
-            yield _by_range(_doubled(np.concatenate(held)))
+            yield _by_range(_doubled(np.concatenate(held)), row_bits)
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        carried = np.empty(0, np.uint32)  # the cells of the last range, which may go on in the next batch
+        carried = np.empty(0, np.uint32)  # the cells of the last range, which may go on in the next rows
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            data, ranges = batch.column(1), batch.column(0).to_numpy()
-            offsets = np.frombuffer(data.buffers()[1], np.int32)[data.offset:data.offset + len(data) + 1]
-            low = np.frombuffer(data.buffers()[2], np.uint8)[offsets[0]:offsets[-1]].view(np.uint16)
-            cells = np.repeat(ranges.astype(np.uint32) << 16, np.diff(offsets) // 2) | low
-            cells = _doubled(np.append(carried, cells))
-            cut = np.searchsorted(cells, np.uint32(ranges[-1] << 16))
-            yield bits(cells[:cut])
-            carried = cells[cut:]
+            for rows in (batch.slice(at, RANGES_AT_ONCE) for at in range(0, batch.num_rows, RANGES_AT_ONCE)):
+                ranges = rows.column(0).to_numpy()
+                sizes = np.frombuffer(b"".join(rows.column(1).to_pylist()), np.uint32)
+                low = np.frombuffer(b"".join(rows.column(2).to_pylist()), np.uint16)
+                parts = ((ranges[:, None] << 4) + np.arange(16)).ravel().astype(np.uint32) << 16
+                cells = _doubled(np.append(carried, np.repeat(parts, sizes) | low))
+                cut = np.searchsorted(cells, np.uint32(ranges[-1] << 20))
+                yield bits(cells[:cut])
+                carried = cells[cut:]
         yield bits(carried)
 
     def bits(cells: np.ndarray) -> pa.RecordBatch:
@@ -106,7 +107,7 @@ def sketch_repeated(docs: DataFrame, size: int, row_bits: int, text_col: str = "
         packed = [row.tobytes() for row in np.packbits(field, axis=1, bitorder="little")]
         return pa.RecordBatch.from_arrays([pa.array(ranges.astype(np.int64)), pa.array(packed, pa.binary())], ["range", "bits"])
 
-    parts = docs.select(F.col(text_col).cast("binary")).mapInArrow(sketched, "range long, cells binary")
+    parts = docs.select(F.col(text_col).cast("binary")).mapInArrow(sketched, "range long, sizes binary, cells binary")
     whole = np.zeros((max(1, SKETCH_ROWS << row_bits >> 16), 1 << 13), np.uint8)
     for row in parts.repartition("range").sortWithinPartitions("range").mapInArrow(merged, "range long, bits binary").toLocalIterator():
         whole[row["range"]] = np.frombuffer(row["bits"], np.uint8)
