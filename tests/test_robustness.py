@@ -2,6 +2,7 @@
 publishing, and resumable incremental and streaming upkeep."""
 
 import os
+import shutil
 
 import pytest
 from pyspark.sql import Window
@@ -11,11 +12,12 @@ from compare import compare_frames, duckdb_for
 from tillroll import schemas
 from tillroll.operators.cleaning import prepare_lines
 from tillroll.operators.ids import number_rows
-from tillroll.plans import etl_sql, incremental
-from tillroll.plans.incremental import LineStateStore
-from tillroll.plans.market_basket import pair_counts
-from tillroll.plans.warehouse import PosWarehouse
+from tillroll.functions.time import clock_hour, sale_timestamp
 from tillroll.operators import baskets as bk
+from tillroll.operators import grading
+from tillroll.plans import etl_sql, incremental, landing, market_basket
+from tillroll.plans.incremental import LineStateStore, incremental_pos_merge
+from tillroll.plans.warehouse import PosWarehouse
 from tillroll.sources.store import TableStore
 from tillroll.streaming import pos_streams
 
@@ -29,12 +31,60 @@ def test_number_rows_matches_global_row_number(spark):
     assert sorted(got.frame.collect()) == sorted(expected.collect())
 
 
-def test_large_basket_path_gives_same_pairs(spark, data_root):
+def test_pairs_of_a_very_large_basket(spark):
+    names = [(1, f"item {i:04d}", 1.0, 1) for i in range(2000)] + [(2, "item 0001", 2.0, 1), (2, "item 0000", 3.0, 1)]
+    items = spark.createDataFrame(names, "check_id long, item_name string, revenue double, n_lines long")
+    pairs = bk.pair_aggregates(bk.basket_pairs(items))
+    assert pairs.count() == 2000 * 1999 // 2
+    top = pairs.where("frequency > 1").collect()
+    assert [(r["item_a"], r["item_b"], r["frequency"], r["total_revenue"]) for r in top] == [("item 0000", "item 0001", 2, 7.0)]
+
+
+def _copy_tables(spark, source, target, lines):
+    for name in ("export_files", "pos_categories"):
+        shutil.copyfile(f"{source}/{name}.parquet", f"{target}/{name}.parquet")
+    lines.toPandas().to_parquet(f"{target}/pos_lines.parquet")
+
+
+def test_kept_state_follows_an_input_replaced_in_place(spark, data_root, tmp_path):
+    source = os.path.join(data_root, "sf0.001")
+    landing_dir = tmp_path / "landing"
+    landing_dir.mkdir()
+    whole = spark.read.parquet(f"{source}/pos_lines.parquet")
+    jobs = [pos_streams.stream_clean_lines, pos_streams.stream_site_hourly_revenue, pos_streams.stream_pair_counts, incremental_pos_merge]
+    _copy_tables(spark, source, landing_dir, whole.where("src_row % 2 = 0"))
+    for job in jobs:
+        job(spark, str(landing_dir))
+    _copy_tables(spark, source, landing_dir, whole)
+    for job in jobs:
+        fresh = job(spark, source, store_root=f"{tmp_path}/fresh-{job.__name__}")
+        assert sorted(map(str, job(spark, str(landing_dir)).collect())) == sorted(map(str, fresh.collect())), job.__name__
+
+
+def test_exported_reports_read_back(spark, data_root, tmp_path):
     tables = os.path.join(data_root, "sf0.001")
-    normal = pair_counts(spark, tables)
-    wh = PosWarehouse(spark, tables, max_array_names=2)
-    joined = bk.pair_counts(wh.pair_aggregates, wh.fact_transactions)
-    assert sorted(normal.collect()) == sorted(joined.collect())
+    landing.export_bi_reports(spark, tables, store_root=str(tmp_path))
+    paths = TableStore(spark, str(tmp_path)).current()
+    for name in ("same_site_pairs", "item_revenue_in_multi"):
+        wanted = getattr(market_basket, name)(spark, tables)
+        schema = ", ".join(f"`{c}` {t}" for c, t in wanted.dtypes)
+        got = spark.read.schema(schema).options(**landing.CSV_OPTIONS, enforceSchema="true", multiLine="true").csv(paths[name])
+        assert sorted(map(str, got.collect())) == sorted(map(str, wanted.collect()))
+
+
+def test_times_end_where_the_text_ends(spark):
+    rows = spark.createDataFrame([("2025-03-09", "02:30:15"), ("2025-03-09", "02:30:15\n"), ("2025-03-09", "02:30\n")], "date string, time string")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")  # where this hour was skipped
+    try:
+        found = rows.select(clock_hour(sale_timestamp(F.col("date"), F.col("time"))).cast("string").alias("hour")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert [r["hour"] for r in found] == ["2025-03-09 02:00:00", None, None]
+
+
+def test_prompt_follows_the_keyword_lists():
+    text = grading.prompt_for("Iced Tea", "Drinks", None)
+    assert "Iced Tea" in text and all(word in text for word in grading.A_WORDS + grading.E_WORDS)
 
 
 def test_store_ignores_unfinished_publish(spark, scratch):

@@ -57,7 +57,7 @@ def test_frequent_itemsets_and_rules_match_brute_force(spark, small):
 
 
 def test_approx_item_reach_within_five_percent(spark, data_root):
-    tables = os.path.join(data_root, "sf0.01")
+    tables = os.path.join(data_root, "sf0.1")
     exact = duckdb_for(tables).sql(f"""
         SELECT item_name, count(DISTINCT check_id) AS n FROM ({CLEAN_POS_LINES_SQL})
         WHERE item_name IS NOT NULL GROUP BY item_name""").df()

@@ -8,9 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # 'yyyy-MM-dd HH:mm' with optional ':ss'.
-_SALE_TS = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d)(?::([0-5]\d))?$"
+_SALE_TS = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d)(?::([0-5]\d))?\z"
 # Only 'yyyy-MM-dd HH:mm:ss'.
-_STRICT_TS = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)$"
+_STRICT_TS = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\z"
 
 
 def _parse(text: Column, pattern: str) -> Column:
@@ -37,8 +37,14 @@ def strict_sale_timestamp(date: Column, time: Column) -> Column:
 
 def iso_date(text: Column) -> Column:
     """A 'yyyy-MM-dd' text as a date; other shapes and impossible dates give NULL."""
-    pattern = r"^\d{4}-\d{2}-\d{2}$"
+    pattern = r"^\d{4}-\d{2}-\d{2}\z"
     built = F.try_make_timestamp_ntz(
         F.substring(text, 1, 4).cast("int"), F.substring(text, 6, 2).cast("int"),
         F.substring(text, 9, 2).cast("int"), F.lit(0), F.lit(0), F.lit(0).cast("decimal(8,6)"))
     return F.when(text.rlike(pattern), F.to_date(built))
+
+
+def clock_hour(ts: Column) -> Column:
+    """The start of a timestamp's hour, whatever the session's time zone."""
+    zero = F.lit(0)
+    return F.try_make_timestamp_ntz(F.year(ts), F.month(ts), F.day(ts), F.hour(ts), zero, zero.cast("decimal(8,6)"))

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from tillroll.operators.baskets import basket_pairs
 
 QUANTILES = [0.5, 0.9, 0.99]
 
 
-def approx_item_reach(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct checks per item name by HyperLogLog++ (relative standard deviation ``rsd``)."""
+def approx_item_reach(clean: DataFrame, log_buckets: int = 12) -> DataFrame:
+    """Distinct checks per item name by HyperLogLog sketches of 2**``log_buckets`` buckets.
+
+    The standard error is about 0.8 / sqrt(buckets); rare items are counted nearly
+    exactly, in sketches that stay small.
+    """
+    sketch = F.hll_sketch_agg("check_id", log_buckets)
     return clean.where(F.col("item_name").isNotNull()).groupBy("item_name").agg(
-        F.approx_count_distinct("check_id", rsd).alias("est_checks"))
+        F.hll_sketch_estimate(sketch).alias("est_checks"))
 
 
 def approx_check_value_quantiles(tx: DataFrame, quantiles=QUANTILES,
@@ -27,56 +30,24 @@ def approx_check_value_quantiles(tx: DataFrame, quantiles=QUANTILES,
     return agg.select("cost_center", F.inline(F.arrays_zip(qs.alias("q"), F.col("_values").alias("value"))))
 
 
-_LOCAL_COUNTS = T.StructType([T.StructField("item_a", T.StringType()),
-                              T.StructField("item_b", T.StringType()),
-                              T.StructField("n", T.LongType())])
-
+def approx_top_pairs(items_per_basket: DataFrame, k: int = 10, leaders: int = 30) -> DataFrame:
+    """The k pairs of items found together in the most baskets, without counting every pair.
 
-def pruned_pair_counts(pairs: DataFrame, error_share: float) -> DataFrame:
-    """Per-pair basket counts that undercount by at most ``error_share`` times
-    the number of baskets, for pairs whose baskets each sit in one partition.
-
-    Each task counts the pairs of its own partition and forwards only those
-    seen more than ``error_share`` times the baskets of that partition, so rare
-    pairs never reach the shuffle. Summed over partitions, the dropped counts of
-    any pair are at most ``error_share`` times all baskets, however many
-    partitions there are.
+    A pair is never in more baskets than its rarer item. The pairs among the
+    ``leaders`` most frequent items therefore set a floor, their k-th best count, and
+    only items in at least that many baskets can be part of the answer. The counts
+    returned are exact.
     """
-    def count_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals, baskets = None, set()
-        for batch in batches:
-            if len(batch) == 0:
-                continue
-            baskets.update(batch["check_id"].unique().tolist())
-            counted = batch.groupby(["item_a", "item_b"], sort=False).size()
-            totals = counted if totals is None else totals.add(counted, fill_value=0)
-        if totals is None:
-            return
-        kept = totals[totals > error_share * len(baskets)]
-        if len(kept):
-            out = kept.rename("n").reset_index()
-            out["n"] = out["n"].astype("int64")
-            yield out
-
-    local = pairs.select("check_id", "item_a", "item_b").mapInPandas(count_partition, _LOCAL_COUNTS)
-    return local.groupBy("item_a", "item_b").agg(F.sum("n").alias("est_frequency"))
+    reach = items_per_basket.groupBy("item_name").agg(F.count(F.lit(1)).alias("reach"))
 
+    def counts(items: DataFrame) -> DataFrame:
+        own = items_per_basket.join(items, "item_name", "left_semi")
+        return basket_pairs(own).groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("est_frequency"))
 
-def approx_top_pairs(in_row_pairs: DataFrame, joined_pairs: DataFrame, k: int = 10,
-                     error_share: float = 0.001) -> DataFrame:
-    """The k pairs with the highest estimated basket counts.
-
-    Pairs of ordinary baskets are pruned per partition (see
-    :func:`pruned_pair_counts`); pairs of the rare very large baskets are
-    counted exactly. Every estimate lies at most ``error_share`` times the
-    number of baskets below the exact count, so every pair that beats the exact
-    k-th count by twice that margin is returned.
-    """
-    pruned = pruned_pair_counts(in_row_pairs, error_share)
-    exact = joined_pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("est_frequency"))
-    est = pruned.unionByName(exact).groupBy("item_a", "item_b").agg(
-        F.sum("est_frequency").alias("est_frequency"))
+    first = counts(reach.orderBy(F.col("reach").desc(), "item_name").limit(leaders))
+    best = first.orderBy(F.col("est_frequency").desc()).limit(k).select("est_frequency").collect()
+    floor = min(r["est_frequency"] for r in best) if len(best) == k else 0
     order = [F.col("est_frequency").desc(), F.col("item_a"), F.col("item_b")]
-    top = est.orderBy(*order).limit(k)
+    top = counts(reach.where(F.col("reach") >= floor)).orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"),
                       "item_a", "item_b", F.col("est_frequency").cast("long"))

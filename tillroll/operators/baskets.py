@@ -5,10 +5,8 @@ check_id while it is computed (transaction ids follow check_id order, so
 "first seen" and ordering are the same either way) and mapped to
 transaction_id only where a result shows it.
 
-Pair generation runs in two exact paths: baskets with up to
-``max_array_names`` distinct names expand their sorted name array in place;
-larger baskets are self-joined on check_id, which adaptive execution splits
-when one check is very large.
+Pairs come from a self-join of the basket items on their basket, which adaptive
+execution splits when one basket is very large.
 """
 
 from __future__ import annotations
@@ -20,8 +18,6 @@ from tillroll.operators.ids import Numbered
 from tillroll.operators.joins import join_sized
 from tillroll.schemas import ITEM_KEY
 
-DEFAULT_MAX_ARRAY_NAMES = 256
-
 
 def named_lines(clean: DataFrame, items: Numbered) -> DataFrame:
     """Cleaned lines that matched an item: (check_id, item_name, gross_revenue).
@@ -66,40 +62,17 @@ def basket_lists(bask: DataFrame, transactions: Numbered) -> DataFrame:
         "transaction_id", "names", F.col("n_lines").cast("long"), F.col("n_names").cast("long"))
 
 
-def _array_pairs(bask: DataFrame) -> DataFrame:
-    pairs = F.flatten(F.transform(
-        "entries",
-        lambda x, i: F.transform(
-            F.slice("entries", i + 2, F.size("entries")),
-            lambda y: F.struct(x["item_name"].alias("item_a"), y["item_name"].alias("item_b"),
-                               (x["revenue"] + y["revenue"]).alias("pair_revenue")))))
-    return bask.select("check_id", F.explode(pairs).alias("p")).select("check_id", "p.*")
-
-
-def _joined_pairs(items_per_basket: DataFrame, large: DataFrame) -> DataFrame:
-    members = items_per_basket.join(large.select("check_id"), "check_id", "left_semi")
-    a = members.select("check_id", F.col("item_name").alias("item_a"), F.col("revenue").alias("rev_a"))
-    b = members.select("check_id", F.col("item_name").alias("item_b"), F.col("revenue").alias("rev_b"))
-    joined = a.join(b, (a["check_id"] == b["check_id"]) & (a["item_a"] < b["item_b"]))
-    return joined.select(a["check_id"], "item_a", "item_b",
-                         (F.col("rev_a") + F.col("rev_b")).alias("pair_revenue"))
-
-
-def basket_pairs_by_path(items_per_basket: DataFrame, bask: DataFrame,
-                         max_array_names: int = DEFAULT_MAX_ARRAY_NAMES) -> tuple[DataFrame, DataFrame]:
-    """Pairs of baskets with up to ``max_array_names`` names (each basket's pairs
-    stay in the basket's partition) and pairs of larger baskets (self-joined)."""
-    small = bask.where((F.col("n_names") >= 2) & (F.col("n_names") <= max_array_names))
-    large = bask.where(F.col("n_names") > max_array_names)
-    return _array_pairs(small), _joined_pairs(items_per_basket, large)
-
-
-def basket_pairs(items_per_basket: DataFrame, bask: DataFrame,
-                 max_array_names: int = DEFAULT_MAX_ARRAY_NAMES) -> DataFrame:
+def basket_pairs(items_per_basket: DataFrame, key: str = "check_id") -> DataFrame:
     """Every unordered pair of distinct names within each basket, item_a < item_b,
-    with the combined revenue of the two items in that basket."""
-    in_row, joined = basket_pairs_by_path(items_per_basket, bask, max_array_names)
-    return in_row.unionByName(joined)
+    with the combined revenue of the two items in that basket.
+
+    A self-join on the basket, so a basket of any size is spread like any other
+    skewed join key instead of being held in one row.
+    """
+    a = items_per_basket.select(key, F.col("item_name").alias("item_a"), F.col("revenue").alias("rev_a"))
+    b = items_per_basket.select(F.col(key).alias("_key"), F.col("item_name").alias("item_b"), F.col("revenue").alias("rev_b"))
+    return a.join(b, (F.col(key) == F.col("_key")) & (F.col("item_a") < F.col("item_b"))).select(
+        key, "item_a", "item_b", (F.col("rev_a") + F.col("rev_b")).alias("pair_revenue"))
 
 
 def pair_aggregates(pairs: DataFrame) -> DataFrame:
@@ -155,11 +128,11 @@ def solo_counts(singles: DataFrame, members: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("single_frequency"))
 
 
-def basket_item_revenue(bask: DataFrame) -> DataFrame:
+def basket_item_revenue(bask: DataFrame, key: str = "check_id") -> DataFrame:
     """Per multi-line basket and item: revenue (refunds included) and line count."""
     return bask.where(F.col("n_lines") > 1).select(
-        "check_id", F.explode("entries").alias("e")).select(
-        "check_id", F.col("e.item_name").alias("item_name"), F.col("e.revenue").alias("revenue"),
+        key, F.explode("entries").alias("e")).select(
+        key, F.col("e.item_name").alias("item_name"), F.col("e.revenue").alias("revenue"),
         F.col("e.n_lines").cast("long").alias("n_lines"))
 
 

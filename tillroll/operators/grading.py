@@ -108,27 +108,24 @@ ReplyScorer = Callable[[pd.DataFrame], pd.Series]
 """Takes a batch with item_name, category, sub_category; returns the raw reply per row
 (None for a failed call). Called once per distinct item."""
 
-PROMPT_TEMPLATE = (
-    "Classify this cafeteria item into a nutrition grade from A (best) to E (worst).\n"
-    "Item: {item_name}\nCategory: {category} ({sub_category})\n"
-    "Water, fruit, vegetables, lean protein and unsweetened tea or coffee are A; "
-    "soda, energy and sugary drinks, candy and deep-fried food are E. "
-    "Answer with the single letter only.")
+def prompt_for(item_name, category, sub_category, best=A_WORDS, worst=E_WORDS) -> str:
+    """Ask for one item's grade, with the keyword rules of the offline scorer as guidance."""
+    known = {"name": item_name, "menu section": " / ".join(x for x in (category, sub_category) if x)}
+    facts = "; ".join(f"{key}: {value}" for key, value in known.items() if value)
+    return (f"A canteen labels its menu with letters, where A marks the most wholesome food and E the least.\n"
+            f"Words that point to A: {', '.join(best)}.\nWords that point to E: {', '.join(worst)}.\n"
+            f"Menu entry - {facts}\nReply with its letter and nothing else.")
 
 
-def prompt_for(item_name, category, sub_category) -> str:
-    return PROMPT_TEMPLATE.format(item_name=item_name or "", category=category or "",
-                                  sub_category=sub_category or "")
-
-
-def completion_scorer(complete: Callable[[str], str]) -> ReplyScorer:
+def completion_scorer(complete: Callable[[str], str], prompt: Callable[..., str] = prompt_for) -> ReplyScorer:
     """Wrap a text-completion function (for example a hosted model client) as a
-    scorer. A call that raises gives None, which later becomes the fallback grade."""
+    scorer; ``prompt`` makes the question from name, category and sub-category.
+    A call that raises gives None, which later becomes the fallback grade."""
     def score(batch: pd.DataFrame) -> pd.Series:
         out = []
         for name, cat, sub in zip(batch["item_name"], batch["category"], batch["sub_category"]):
             try:
-                out.append(complete(prompt_for(name, cat, sub)))
+                out.append(complete(prompt(name, cat, sub)))
             except Exception:
                 out.append(None)
         return pd.Series(out, index=batch.index, dtype=object)

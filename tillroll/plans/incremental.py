@@ -101,11 +101,19 @@ def incremental_pos_merge(spark: SparkSession, tables_dir: str,
     """Apply every export file in (exported_at, file_id) order to the stored
     cleaned lines and return the resulting table."""
     tables = Tables(spark, tables_dir)
-    state = LineStateStore(spark, store_root or default_store_root(spark, "incremental_lines", tables_dir))
+    root = store_root or default_store_root(spark, "incremental_lines", tables_dir)
     manifest = (tables.export_files.select("file_id", "src_file", "exported_at")
                 .orderBy("exported_at", "file_id").collect())  # one row per export file
     lines = tables.pos_lines
-    for f in manifest:
-        unit = f"file:{f['file_id']}"
-        state.apply(unit, prepare_lines(lines.where(F.col("src_file") == f["src_file"])))
+    content = F.sum(F.xxhash64(*lines.columns).cast("decimal(38,0)")).cast("string")
+    now = {r[0]: f"{r[1]}:{r[2]}" for r in lines.groupBy("src_file").agg(F.count(F.lit(1)), content).collect()}
+    units = {f"file:{f['file_id']}:{now.get(f['src_file'], '0')}": f["src_file"] for f in manifest}
+    generation = 0
+    while True:  # a state that holds a file with other lines than it has now is passed over
+        state = LineStateStore(spark, f"{root}/g{generation}")
+        if state.applied() <= units.keys():
+            break
+        generation += 1
+    for unit, src_file in units.items():
+        state.apply(unit, prepare_lines(lines.where(F.col("src_file") == src_file)))
     return state.cleaned()

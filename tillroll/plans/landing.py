@@ -123,6 +123,9 @@ def load_star_schema(spark: SparkSession, tables_dir: str,
 SAME_SITE_PAIRS_HEADERS = ["Cost Center", "Item1", "Item2", "Frequency", "Total Revenue"]
 ITEM_REVENUE_IN_MULTI_HEADERS = ["Item", "Cost Center", "Frequency", "Total Revenue"]
 
+# Padding in names is data, so it is neither trimmed on writing nor on reading.
+CSV_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 _REPORT_COUNTS = T.StructType([T.StructField("report", T.StringType()),
                                T.StructField("rows", T.LongType())])
 
@@ -141,7 +144,7 @@ def export_bi_reports(spark: SparkSession, tables_dir: str,
         "item_revenue_in_multi": multi.toDF(*ITEM_REVENUE_IN_MULTI_HEADERS),
     }
     store = TableStore(spark, store_root or default_store_root(spark, "bi_reports", tables_dir))
-    paths = store.publish(reports, fmt="csv", options={"header": "true", "escape": '"'})
-    counts = [(name, spark.read.option("header", "true").csv(paths[name]).count())
+    paths = store.publish(reports, fmt="csv", options=CSV_OPTIONS)
+    counts = [(name, spark.read.options(**CSV_OPTIONS, multiLine="true").csv(paths[name]).count())
               for name in reports]
     return spark.createDataFrame(counts, _REPORT_COUNTS)

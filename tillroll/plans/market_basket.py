@@ -51,16 +51,14 @@ def solo_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def basket_item_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue and line count of each item within each multi-line basket."""
     wh = PosWarehouse.for_input(spark, tables_dir)
-    out = bk.with_transaction_id(bk.basket_item_revenue(wh.baskets), wh.fact_transactions)
-    return out.select("transaction_id", "item_name", "revenue", "n_lines")
+    baskets = bk.with_transaction_id(wh.baskets, wh.fact_transactions)
+    return bk.basket_item_revenue(baskets, "transaction_id").select("transaction_id", "item_name", "revenue", "n_lines")
 
 
 def basket_pair_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Combined revenue of each pair of items within each multi-line basket."""
     wh = PosWarehouse.for_input(spark, tables_dir)
-    pairs = bk.basket_pairs(wh.basket_items, wh.baskets, wh.max_array_names)
-    return bk.with_transaction_id(pairs, wh.fact_transactions).select(
-        "transaction_id", "item_a", "item_b", "pair_revenue")
+    return bk.basket_pairs(bk.with_transaction_id(wh.basket_items, wh.fact_transactions), "transaction_id")
 
 
 def pair_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:

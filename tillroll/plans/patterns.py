@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import approx, itemsets
-from tillroll.operators import baskets as bk
 from tillroll.plans.warehouse import PosWarehouse
 
 
@@ -22,10 +21,9 @@ def approx_check_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def approx_top_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate ten most frequent pairs, count error at most 0.1% of baskets."""
+    """Approximate ten most frequent pairs, counting only items that can be part of one."""
     wh = PosWarehouse.for_input(spark, tables_dir)
-    in_row, joined = bk.basket_pairs_by_path(wh.basket_items, wh.baskets, wh.max_array_names)
-    return approx.approx_top_pairs(in_row, joined)
+    return approx.approx_top_pairs(wh.basket_items)
 
 
 def _fp_model(wh: PosWarehouse):

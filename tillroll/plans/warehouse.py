@@ -35,25 +35,21 @@ class PosWarehouse:
     _shared: dict = {}
 
     @classmethod
-    def for_input(cls, spark: SparkSession, tables_dir: str,
-                  max_array_names: int = bk.DEFAULT_MAX_ARRAY_NAMES) -> "PosWarehouse":
+    def for_input(cls, spark: SparkSession, tables_dir: str) -> "PosWarehouse":
         """The session's warehouse for ``tables_dir``, rebuilt when its files change."""
-        key = (spark.sparkContext.applicationId, shared_dir(spark), tables_dir.rstrip("/"),
-               max_array_names)
+        key = (spark.sparkContext.applicationId, shared_dir(spark), tables_dir.rstrip("/"))
         fingerprint = input_fingerprint(spark, tables_dir)
         cached = cls._shared.get(key)
         if cached is None or cached[0] != fingerprint:
-            cached = (fingerprint, cls(spark, tables_dir, max_array_names))
+            cached = (fingerprint, cls(spark, tables_dir))
             cls._shared[key] = cached
         return cached[1]
 
     def __init__(self, spark: SparkSession, tables_dir: str,
-                 max_array_names: int = bk.DEFAULT_MAX_ARRAY_NAMES,
                  clean_lines: DataFrame | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
         self.tables = Tables(spark, tables_dir)
-        self.max_array_names = max_array_names
         if clean_lines is not None:
             self.clean_lines = clean_lines
 
@@ -110,7 +106,8 @@ class PosWarehouse:
     # -- baskets ----------------------------------------------------------------
     @cached_property
     def basket_items(self) -> DataFrame:
-        return bk.basket_items(bk.named_lines(self.clean_lines, self.dim_items))
+        """Revenue and lines of each item in each basket; written once, as pairs join it with itself."""
+        return materialize(bk.basket_items(bk.named_lines(self.clean_lines, self.dim_items)), "basket-items")
 
     @cached_property
     def baskets(self) -> DataFrame:
@@ -120,8 +117,7 @@ class PosWarehouse:
     @cached_property
     def pair_aggregates(self) -> DataFrame:
         """Per pair: frequency, combined revenue, first check; written once."""
-        pairs = bk.basket_pairs(self.basket_items, self.baskets, self.max_array_names)
-        return materialize(bk.pair_aggregates(pairs), "pairs")
+        return materialize(bk.pair_aggregates(bk.basket_pairs(self.basket_items)), "pairs")
 
     def top_pairs(self, k: int = 10) -> DataFrame:
         return bk.top_pairs(self.pair_aggregates, k)

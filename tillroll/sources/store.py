@@ -39,6 +39,25 @@ def default_store_root(spark: SparkSession, name: str, input_dir: str) -> str:
     return f"{shared_dir(spark)}/tillroll/{name}/{STORE_FORMAT}/{digest}"
 
 
+def state_for_files(spark: SparkSession, root: str, files: list[tuple[str, int, int]]) -> str:
+    """The folder under ``root`` whose state was built from ``files`` or fewer.
+
+    ``files`` lists path, size and modification time. When a file that a state has
+    consumed has changed or gone, that state is passed over and the next folder is
+    used, or started; files that were only added continue the state they add to.
+    """
+    generation = 0
+    while True:
+        own = f"{root}/g{generation}"
+        store = TableStore(spark, f"{own}/inputs")
+        known = {tuple(r) for r in store.read("files").collect()} if store.current() else set()
+        if known <= set(files):
+            if known != set(files):
+                store.publish({"files": spark.createDataFrame(sorted(files), "path string, size long, modified long")})
+            return own
+        generation += 1
+
+
 class TableStore:
     """Versioned, all-or-nothing publishing of named tables under ``root``."""
 

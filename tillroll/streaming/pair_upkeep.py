@@ -42,9 +42,8 @@ def _baskets_of(lines: DataFrame, checks: DataFrame, support: DataFrame) -> Data
 
 def _pairs(names: DataFrame) -> DataFrame:
     """Pairs of distinct names per check (check_id, item_a, item_b)."""
-    items = names.withColumn("revenue", F.lit(0.0)).withColumn("n_lines", F.lit(1))
-    bask = bk.baskets(items)
-    return bk.basket_pairs(items, bask).select("check_id", "item_a", "item_b")
+    items = names.withColumn("revenue", F.lit(0.0))
+    return bk.basket_pairs(items).select("check_id", "item_a", "item_b")
 
 
 def recount(cleaned: DataFrame) -> tuple[DataFrame, DataFrame]:

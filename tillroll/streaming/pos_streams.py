@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.functions.aggs import null_if_nan
-from tillroll.functions.time import sale_timestamp
+from tillroll.functions.time import clock_hour, sale_timestamp
 from tillroll.operators.cleaning import prepare_lines
 from tillroll.operators.ids import number_rows
 from tillroll.plans.incremental import LineStateStore
 from tillroll.schemas import LINE_KEY
-from tillroll.sources.store import TableStore, default_store_root
+from tillroll.sources.store import TableStore, default_store_root, state_for_files
+from tillroll.sources.tables import input_fingerprint
 from tillroll.streaming import pair_upkeep as upkeep
 
 
@@ -43,6 +44,12 @@ def read_lines_stream(spark: SparkSession, tables_dir: str, max_files: int | Non
     return reader.option("pathGlobFilter", "pos_lines.parquet").parquet(tables_dir.rstrip("/"))
 
 
+def _state_root(spark: SparkSession, root: str, tables_dir: str) -> str:
+    """Where state and progress for the line files as they are now belong."""
+    found = input_fingerprint(spark, tables_dir)
+    return state_for_files(spark, root, [f[1:] for f in found if f[0] == "pos_lines" and len(f) == 4])
+
+
 def _run(query_builder, checkpoint: str):
     query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -53,7 +60,7 @@ def _run(query_builder, checkpoint: str):
 def stream_clean_lines(spark: SparkSession, tables_dir: str, store_root: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Merge arriving lines into the stored cleaned-line state; return the table."""
-    root = store_root or default_store_root(spark, "stream_clean_lines", tables_dir)
+    root = _state_root(spark, store_root or default_store_root(spark, "stream_clean_lines", tables_dir), tables_dir)
     state = LineStateStore(spark, f"{root}/state")
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
@@ -67,11 +74,11 @@ def stream_clean_lines(spark: SparkSession, tables_dir: str, store_root: str | N
 def stream_site_hourly_revenue(spark: SparkSession, tables_dir: str,
                                store_root: str | None = None) -> DataFrame:
     """Running revenue and lines per site and clock hour; late lines update their hour."""
-    root = store_root or default_store_root(spark, "stream_site_hourly", tables_dir)
+    root = _state_root(spark, store_root or default_store_root(spark, "stream_site_hourly", tables_dir), tables_dir)
     store = TableStore(spark, f"{root}/table")
     lines = read_lines_stream(spark, tables_dir)
     ts = sale_timestamp(F.col("date"), F.col("sale_time_exact"))
-    hourly = (lines.select("cost_center", F.date_trunc("hour", ts).alias("hour_start"),
+    hourly = (lines.select("cost_center", clock_hour(ts).alias("hour_start"),
                            null_if_nan(F.col("gross_revenue")).alias("rev"))
               .where(F.col("hour_start").isNotNull() & F.col("cost_center").isNotNull())
               .groupBy("cost_center", "hour_start")
@@ -95,7 +102,7 @@ def stream_pair_counts(spark: SparkSession, tables_dir: str, store_root: str | N
     (see :mod:`tillroll.streaming.pair_upkeep`), so a batch is counted exactly
     once even across restarts.
     """
-    root = store_root or default_store_root(spark, "stream_pair_counts", tables_dir)
+    root = _state_root(spark, store_root or default_store_root(spark, "stream_pair_counts", tables_dir), tables_dir)
     state = LineStateStore(spark, f"{root}/state")
 
     def derived(before: dict, after: dict, partial: DataFrame) -> dict:
