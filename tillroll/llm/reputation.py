@@ -99,7 +99,8 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: DataFrame, max_bad_
     rows = pages.select(F.col(id_col).alias("page_id"), host.alias("host"), path.alias("path"))
     known = outcomes.where("bad is not null").groupBy("page").agg(F.max("bad").alias("bad"))
     hosts = host_reputation(rows.join(known, F.col("page_id") == F.col("page"), "left").select("host", "bad"))
-    hosts = hosts.join(_rules_by_host(hosts.select("host"), rules), "host", "left")
+    # Written first, so that Spark can split a host with very many pages in the join below.
+    hosts = materialize(hosts.join(_rules_by_host(hosts.select("host"), rules), "host", "left"), "host-verdicts")
     fitting = F.get(F.filter("rules", lambda r: F.startswith(F.col("path"), r["path"])), F.lit(0))
     own = F.when(F.col("bad_rate_low") > max_bad_rate, "block").otherwise("allow")
     return (rows.join(hosts, "host").withColumn("_rule", fitting)
