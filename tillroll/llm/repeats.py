@@ -18,10 +18,12 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.sources.scratch import materialize
+
 #: Most bits of the merged sketch, 128 MB. A larger corpus overfills it: the exact pass then gets more windows.
 MAX_SKETCH_BITS = 1 << 30
 SKETCH_ROWS = 2
-WINDOWS_AT_ONCE = 1 << 21
+WINDOWS_AT_ONCE = 1 << 22
 RANGES_AT_ONCE = 128
 BYTES_PER_WORD = 6
 
@@ -62,15 +64,41 @@ def _doubled(cells: np.ndarray) -> np.ndarray:
 
 
 def _by_range(cells: np.ndarray, row_bits: int) -> pa.RecordBatch:
-    """Sorted cells as a row for each range of 2**20: its number, how many cells each 16th of it has, and their last 16 bits."""
+    """Sorted cells as a row for each range of 2**20: its number, and the steps from cell to cell.
+
+    A step is a byte; 255 stands for that many cells and goes on in the next byte.
+    """
     ranges = max(1, SKETCH_ROWS << row_bits >> 20)
-    sizes = np.bincount(cells >> 16, minlength=16 * ranges).astype(np.uint32).reshape(ranges, 16)
-    ends = np.append(0, np.cumsum(2 * sizes.sum(axis=1))).astype(np.int32)
-    low = pa.BinaryArray.from_buffers(pa.binary(), ranges, [None, pa.py_buffer(ends), pa.py_buffer((cells & 0xFFFF).astype(np.uint16))])
-    return pa.RecordBatch.from_arrays([pa.array(np.arange(ranges)), pa.array([row.tobytes() for row in sizes], pa.binary()), low], ["range", "sizes", "cells"])
+    first = np.searchsorted(cells, np.arange(ranges + 1, dtype=np.uint64) << np.uint64(20))
+    steps = np.diff(cells.astype(np.int64), prepend=0)
+    heads = first[:-1][first[:-1] < first[1:]]
+    steps[heads] = cells[heads] & 0xFFFFF
+    ends = np.append(0, np.cumsum(steps // 255 + 1))
+    data = np.full(ends[-1], 255, np.uint8)
+    data[ends[1:] - 1] = steps % 255
+    column = pa.BinaryArray.from_buffers(pa.binary(), ranges, [None, pa.py_buffer(ends[first].astype(np.int32)), pa.py_buffer(data)])
+    return pa.RecordBatch.from_arrays([pa.array(np.arange(ranges)), column], ["range", "steps"])
+
+
+def _cells_of(number: int, steps: bytes) -> np.ndarray:
+    data = np.frombuffer(steps, np.uint8)
+    return (np.cumsum(data, dtype=np.uint32) + np.uint32(number << 20))[data < 255]
+
+
+def _mark_copies(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``id``, ``text``, whether the text has ``copies``, and whether the row is the ``first`` of them.
+
+    Every window of a copied text repeats, so only the first copy's windows need
+    comparing with other texts.
+    """
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
+    copied = materialize(rows.where("text is not null").groupBy(F.md5("text").alias("digest"))
+                         .agg(F.min("id").alias("least"), F.count("*").alias("many")).where("many > 1").select("digest", "least"), "copied")
+    return (rows.join(copied, F.md5("text") == F.col("digest"), "left")
+            .select("id", "text", F.col("digest").isNotNull().alias("copies"), (F.col("digest").isNull() | F.col("id").eqNullSafe(F.col("least"))).alias("first")))
 
 
-def sketch_repeated(docs: DataFrame, size: int, row_bits: int, text_col: str = "text") -> np.ndarray:
+def sketch_repeated(marked: DataFrame, size: int, row_bits: int) -> np.ndarray:
     """A bit for every cell of the merged sketch: set if two or more windows fell on it."""
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,7 +107,7 @@ def sketch_repeated(docs: DataFrame, size: int, row_bits: int, text_col: str = "
             for text in batch.column(0):
                 held.append(_cells(window_hashes((text.as_py() or b"").split(), size), row_bits).ravel())
                 many += len(held[-1])
-                if many >= WINDOWS_AT_ONCE:
+                if many >= SKETCH_ROWS * WINDOWS_AT_ONCE:
                     yield _by_range(_doubled(np.concatenate(held)), row_bits)
                     held, many = [], 0
         if many:
@@ -89,11 +117,8 @@ def sketch_repeated(docs: DataFrame, size: int, row_bits: int, text_col: str = "
         carried = np.empty(0, np.uint32)  # the cells of the last range, which may go on in the next rows
         for batch in batches:
             for rows in (batch.slice(at, RANGES_AT_ONCE) for at in range(0, batch.num_rows, RANGES_AT_ONCE)):
-                ranges = rows.column(0).to_numpy()
-                sizes = np.frombuffer(b"".join(rows.column(1).to_pylist()), np.uint32)
-                low = np.frombuffer(b"".join(rows.column(2).to_pylist()), np.uint16)
-                parts = ((ranges[:, None] << 4) + np.arange(16)).ravel().astype(np.uint32) << 16
-                cells = _doubled(np.append(carried, np.repeat(parts, sizes) | low))
+                ranges = rows.column(0).to_pylist()
+                cells = _doubled(np.concatenate([carried, *map(_cells_of, ranges, rows.column(1).to_pylist())]))
                 cut = np.searchsorted(cells, np.uint32(ranges[-1] << 20))
                 yield bits(cells[:cut])
                 carried = cells[cut:]
@@ -107,21 +132,21 @@ def sketch_repeated(docs: DataFrame, size: int, row_bits: int, text_col: str = "
         packed = [row.tobytes() for row in np.packbits(field, axis=1, bitorder="little")]
         return pa.RecordBatch.from_arrays([pa.array(ranges.astype(np.int64)), pa.array(packed, pa.binary())], ["range", "bits"])
 
-    parts = docs.select(F.col(text_col).cast("binary")).mapInArrow(sketched, "range long, sizes binary, cells binary")
+    parts = marked.where("first").select("text").mapInArrow(sketched, "range long, steps binary")
     whole = np.zeros((max(1, SKETCH_ROWS << row_bits >> 16), 1 << 13), np.uint8)
     for row in parts.repartition("range").sortWithinPartitions("range").mapInArrow(merged, "range long, bits binary").toLocalIterator():
         whole[row["range"]] = np.frombuffer(row["bits"], np.uint8)
     return whole.ravel()
 
 
-def _suspects(docs: DataFrame, size: int, row_bits: int, repeated: np.ndarray, id_col: str, text_col: str) -> DataFrame:
-    """The windows that the sketch has seen twice.
+def _suspects(marked: DataFrame, size: int, row_bits: int, repeated: np.ndarray) -> DataFrame:
+    """The windows that the sketch has seen twice, and all windows of copied texts.
 
     A task groups what it holds: of windows that it finds equal, one goes on to be
     compared with other tasks' and the rest are known to repeat, ``run`` consecutive
     starts a row. So a window shared by any number of documents stays one row a task.
     """
-    sketch = docs.sparkSession.sparkContext.broadcast(repeated)
+    sketch = marked.sparkSession.sparkContext.broadcast(repeated)
     schema = pa.schema([("id", pa.int64()), ("start", pa.int32()), ("run", pa.int32()), ("known", pa.bool_()), ("h0", pa.int64()), ("h1", pa.int64()), ("lone", pa.int32())])
 
     def grouped(held: list) -> pa.RecordBatch:
@@ -149,23 +174,29 @@ def _suspects(docs: DataFrame, size: int, row_bits: int, repeated: np.ndarray, i
     def suspected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         field, held, many = sketch.value, [], 0
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                hashes = window_hashes((text.as_py() or b"").split(), size)
-                if not hashes.shape[1]:
+            whole = []
+            for doc_id, text, copies, first in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+                words = (text.as_py() or b"").split()
+                if copies and len(words) >= size:
+                    whole.append({"id": doc_id, "start": 0, "run": len(words) - size + 1, "known": True, "h0": doc_id or 0, "h1": 0, "lone": 1})
+                if not first or len(words) < size:
                     continue
+                hashes = window_hashes(words, size)
                 cells = _cells(hashes, row_bits)
                 twice = ((field[cells >> 3] >> (cells & 7).astype(np.uint8)) & 1).all(axis=0)
                 if twice.any():
                     starts = np.flatnonzero(twice)
                     held.append((doc_id or 0, starts, hashes[:, starts], doc_id is None))
                     many += len(starts)
-                if many >= WINDOWS_AT_ONCE // 2:
+                if many >= WINDOWS_AT_ONCE // 4:
                     yield grouped(held)
                     held, many = [], 0
+            if whole:
+                yield pa.RecordBatch.from_pylist(whole, schema)
         if held:
             yield grouped(held)
 
-    return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("binary")).mapInArrow(
+    return marked.mapInArrow(
         suspected, "id long, start int, run int, known boolean, h0 long, h1 long, lone int")
 
 
@@ -175,7 +206,8 @@ def repeated_windows(docs: DataFrame, size: int = 35, id_col: str = "doc_id", te
     total = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     most = MAX_SKETCH_BITS.bit_length() - 1 - (SKETCH_ROWS - 1).bit_length()
     row_bits = min(most, max(16, (4 * total // BYTES_PER_WORD).bit_length()))
-    suspects = _suspects(docs, size, row_bits, sketch_repeated(docs, size, row_bits, text_col), id_col, text_col)
+    marked = _mark_copies(docs, id_col, text_col)
+    suspects = _suspects(marked, size, row_bits, sketch_repeated(marked, size, row_bits))
     same = Window.partitionBy("h0", "h1", "lone")
     found = suspects.withColumn("many", F.count("*").over(same)).where("known or many > 1")
     packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("run")
