@@ -116,6 +116,7 @@ def test_repeated_passages_match_counting_all_windows(docs):
 def test_an_overfull_sketch_loses_nothing(odd, monkeypatch):
     monkeypatch.setattr(repeats, "MAX_SKETCH_BITS", 1 << 17)
     monkeypatch.setattr(repeats, "WINDOWS_AT_ONCE", 1000)
+    monkeypatch.setattr(repeats, "LISTED_COPIES", 0)
     found = repeats.remove_repeats(odd, 3)
     given = texts(odd)
     for r in found.collect():

@@ -25,6 +25,8 @@ MAX_SKETCH_BITS = 1 << 30
 SKETCH_ROWS = 2
 WINDOWS_AT_ONCE = 1 << 22
 RANGES_AT_ONCE = 128
+#: Some 15 MB when broadcast.
+LISTED_COPIES = 200_000
 BYTES_PER_WORD = 6
 
 
@@ -89,12 +91,14 @@ def _mark_copies(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``id``, ``text``, whether the text has ``copies``, and whether the row is the ``first`` of them.
 
     Every window of a copied text repeats, so only the first copy's windows need
-    comparing with other texts.
+    comparing with other texts. The ``LISTED_COPIES`` texts with the most copied bytes are
+    told apart so; copies of any others are compared like different texts, with the same result.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
     copied = materialize(rows.where("text is not null").groupBy(F.md5("text").alias("digest"))
-                         .agg(F.min("id").alias("least"), F.count("*").alias("many")).where("many > 1").select("digest", "least"), "copied")
-    return (rows.join(copied, F.md5("text") == F.col("digest"), "left")
+                         .agg(F.min("id").alias("least"), F.count("*").alias("many"), F.max(F.length("text")).alias("length"))
+                         .where("many > 1").orderBy(F.desc(F.col("many") * F.col("length")), "digest").limit(LISTED_COPIES).select("digest", "least"), "copied")
+    return (rows.join(F.broadcast(copied), F.md5("text") == F.col("digest"), "left")
             .select("id", "text", F.col("digest").isNotNull().alias("copies"), (F.col("digest").isNull() | F.col("id").eqNullSafe(F.col("least"))).alias("first")))
 
 
