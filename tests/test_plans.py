@@ -42,7 +42,7 @@ def test_pairs_stay_distributed(warehouse):
     text = plan_text(warehouse.pair_aggregates)
     assert "SinglePartition" not in text and "CartesianProduct" not in text
     from tillroll.operators import baskets as bk
-    pairs = bk.basket_pairs(warehouse.basket_items, warehouse.baskets)
+    pairs = bk.basket_pairs(warehouse.basket_items)
     text = plan_text(bk.pair_aggregates(pairs))
     assert "SinglePartition" not in text and "CartesianProduct" not in text
     assert "ArrowEvalPython" not in text and "BatchEvalPython" not in text
