@@ -132,7 +132,8 @@ def _links(shards: DataFrame, max_distance: int) -> DataFrame:
             tied = group != np.arange(len(key))
             yield pa.RecordBatch.from_arrays([pa.array(node[tied]), pa.array(node[group[tied]])], ["a", "b"])
 
-    return (shards.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high", "bits")
+    # In order of nodes, so that all of a group link to its smallest node and none gathers many smaller ones.
+    return (shards.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high", "node")
             .mapInArrow(search, "a long, b long"))
 
 
