@@ -11,7 +11,8 @@ from tillroll.sources.scratch import materialize
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each node's larger neighbours to the smallest node around it."""
     both = links.union(links.select("lower", "upper")).toDF("node", "near")
-    least = both.groupBy("node").agg(F.least(F.min("near"), F.first("node")).alias("least"))
+    # Written first, so that Spark can split a node with very many neighbours in the join below.
+    least = materialize(both.groupBy("node").agg(F.least(F.min("near"), F.first("node")).alias("least")), "least")
     return (both.where("near > node").join(least, "node")
             .select(F.col("near").alias("upper"), F.col("least").alias("lower")))
 
