@@ -1,10 +1,11 @@
 """Run one tillroll job from the command line.
 
-    python -m tillroll JOB TABLES_DIR [--output PATH] [--format parquet|csv|show]
+    python -m tillroll JOB TABLES_DIR [--set NAME=VALUE ...] [--output PATH] [--format parquet|csv|show]
 
 JOB is a job name such as ``top_pairs`` or ``load_star_schema`` (see
 ``python -m tillroll --list``); TABLES_DIR is the landing folder holding the
-input tables. With ``--output`` the result is written to a new folder;
+input tables. ``--set`` gives a job's own parameters other values, such as
+``--set pairs=20``. With ``--output`` the result is written to a new folder;
 otherwise its first rows are shown.
 """
 
@@ -33,10 +34,22 @@ def jobs() -> dict:
     return found
 
 
+def settings(job, given: list[str]) -> dict:
+    """``NAME=VALUE`` texts as arguments of ``job``, each of the type of its default."""
+    own = {p.name: p.default for p in list(inspect.signature(job).parameters.values())[2:]}
+    found = {}
+    for name, _, value in (text.partition("=") for text in given):
+        if name not in own:
+            raise ValueError(f"{job.__name__} has no parameter {name!r}; it has: {', '.join(own) or 'none'}")
+        found[name] = type(own[name])(value) if isinstance(own[name], (int, float)) else value
+    return found
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m tillroll", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("tables_dir", nargs="?")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
     parser.add_argument("--output")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "show"])
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
@@ -48,6 +61,10 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in available or not args.tables_dir:
         parser.error(f"unknown job {args.job!r} or missing TABLES_DIR")
+    try:
+        chosen = settings(available[args.job], args.set)
+    except ValueError as error:
+        parser.error(str(error))
     from pyspark.sql import SparkSession
 
     from tillroll.session import DEFAULT_CONF
@@ -55,7 +72,7 @@ def main(argv: list[str] | None = None) -> int:
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    result = available[args.job](spark, args.tables_dir)
+    result = available[args.job](spark, args.tables_dir, **chosen)
     if args.output and args.format != "show":
         writer = result.write.mode("errorifexists")
         if args.format == "csv":

@@ -26,21 +26,19 @@ def with_category_key(lines: DataFrame, fold_table_max_rows: int = 100_000) -> D
     """Add ``category_key``: category NFKD-folded to ASCII, NULL as 'nan'.
 
     Only the distinct non-ASCII categories go through Python: they are folded
-    once, gathered (at most ``fold_table_max_rows`` of them) and broadcast back.
-    If there are unexpectedly many, every row is folded in Arrow batches instead.
+    once and joined back, gathered and broadcast if there are at most
+    ``fold_table_max_rows`` of them.
     """
     text = F.coalesce(F.col("category"), F.lit("nan"))
     lines = lines.withColumn("_category_text", text)
     accented = (lines.where(~is_ascii(F.col("_category_text")))
                 .select("_category_text").distinct()
                 .withColumn("_folded", fold_accents_udf(F.col("_category_text"))))
-    accented, n = collect_small(accented, fold_table_max_rows)
-    if accented is not None:
-        joined = join_sized(lines, accented, "_category_text", "left", n)
-        key = F.coalesce(F.col("_folded"), F.col("_category_text"))
-        return joined.withColumn("category_key", key).drop("_category_text", "_folded")
-    return (lines.withColumn("category_key", fold_accents_udf(F.col("_category_text")))
-            .drop("_category_text"))
+    small, n = collect_small(accented, fold_table_max_rows)
+    joined = (join_sized(lines, small, "_category_text", "left", n) if small is not None
+              else lines.join(accented, "_category_text", "left"))
+    key = F.coalesce(F.col("_folded"), F.col("_category_text"))
+    return joined.withColumn("category_key", key).drop("_category_text", "_folded")
 
 
 def prepare_lines(raw: DataFrame) -> DataFrame:

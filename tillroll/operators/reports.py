@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.sources.scratch import materialize
+
 
 def _tx_measures(with_items: bool = True) -> list:
     out = [F.count(F.lit(1)).alias("transactions"), F.sum("total_amount").alias("revenue")]
@@ -107,14 +109,23 @@ def menu_ranking(items: DataFrame, lines: DataFrame) -> DataFrame:
 def rank_desc_within(df: DataFrame, part: str, value: str, name: str) -> DataFrame:
     """Add ``name`` = 1 + rows of the same ``part`` with a larger ``value`` (ties share).
 
-    Ranks are computed over the distinct (part, value) counts and joined back,
-    so the window never holds one row per input row of a large part.
+    The distinct (part, value) counts are cut into slices of consecutive values. A
+    row's rank is the rows of earlier slices of its part, one total a slice, and those
+    before it in its own slice, so a large part is ranked by many tasks.
     """
     counts = df.groupBy(part, value).agg(F.count(F.lit(1)).alias("_n"))
-    before = (Window.partitionBy(part).orderBy(F.col(value).desc())
-              .rowsBetween(Window.unboundedPreceding, -1))
-    ranks = counts.select(part, value, (F.lit(1) + F.coalesce(F.sum("_n").over(before), F.lit(0)))
-                          .cast("int").alias(name))
+    sliced = materialize(counts.repartitionByRange(F.col(part), F.col(value).desc())
+                         .withColumn("_slice", F.spark_partition_id()), name)
+
+    def before(order: F.Column, *within: str) -> F.Column:
+        rows = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("_n").over(rows), F.lit(0))
+
+    earlier = (sliced.groupBy(part, "_slice").agg(F.sum("_n").alias("_n"))
+               .select(part, "_slice", before(F.col("_slice"), part).alias("_earlier")))
+    ranks = (sliced.withColumn("_before", before(F.col(value).desc(), part, "_slice"))
+             .join(earlier, [part, "_slice"])
+             .select(part, value, (F.lit(1) + F.col("_earlier") + F.col("_before")).cast("int").alias(name)))
     return df.join(ranks, [part, value])
 
 

@@ -14,14 +14,11 @@ from tillroll.functions.time import strict_sale_timestamp
 from tillroll.operators.ids import Numbered, number_rows
 
 
-def staging_line_items(raw: DataFrame, partitions: int | None = None) -> Numbered:
-    """Every raw line numbered by src_row. Lines are numbered first and shaped
-    afterwards, so the range sampling reads only the scan."""
-    numbered = number_rows(raw, ["src_row"], "line_item_id", partitions)
+def staging_lines(raw: DataFrame, order: str = "src_row") -> DataFrame:
+    """Every raw line in its staging shape, with the column ``order`` that keeps source order."""
     group, name = split_first(F.col("item_name"), " - ")
-    lines = numbered.frame.select(
-        "line_item_id",
-        "src_row", F.col("check_id").cast("string").alias("check_id"),
+    return raw.select(
+        order, F.col("check_id").cast("string").alias("check_id"),
         name.alias("item_name"), group.alias("group"),
         F.substring_index("category", ">", 1).alias("category"),
         F.substring_index("category", ">", -1).alias("sub_category"),
@@ -29,7 +26,13 @@ def staging_line_items(raw: DataFrame, partitions: int | None = None) -> Numbere
         F.coalesce(F.lower(strip_ws(F.col("is_beverage_on_check"))) == "yes",
                    F.lit(False)).alias("is_beverage_on_check"),
         "cost_center", "day_part", null_if_nan(F.col("gross_revenue")).alias("gross_revenue"))
-    out = lines.select(
+
+
+def staging_line_items(raw: DataFrame, partitions: int | None = None) -> Numbered:
+    """Every raw line numbered by src_row. Lines are numbered first and shaped
+    afterwards, so the range sampling reads only the scan."""
+    numbered = number_rows(raw, ["src_row"], "line_item_id", partitions)
+    out = staging_lines(numbered.frame, "line_item_id").select(
         (F.col("line_item_id") - 1).alias("idx"), "line_item_id", "check_id", "item_name", "group",
         "category", "sub_category", "timestamp", "is_beverage_on_check", "cost_center", "day_part",
         "gross_revenue")
@@ -37,7 +40,7 @@ def staging_line_items(raw: DataFrame, partitions: int | None = None) -> Numbere
 
 
 def staging_transactions(lines: DataFrame) -> DataFrame:
-    order = F.col("line_item_id")
+    order = F.col("src_row")
     tx = lines.groupBy("check_id").agg(
         first_non_null(F.col("timestamp"), order).alias("timestamp"),
         F.coalesce(F.sum("gross_revenue"), F.lit(0.0)).alias("total_amount"),

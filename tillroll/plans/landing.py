@@ -68,14 +68,14 @@ def _staging_publish(spark, tables_dir: str, name: str, df: DataFrame,
 def staging_line_items(spark: SparkSession, tables_dir: str,
                        store_root: str | None = None) -> DataFrame:
     """Every raw line, numbered by source order, published as staging line_items."""
-    lines = PosWarehouse.for_input(spark, tables_dir).staging_lines.frame
+    lines = PosWarehouse.for_input(spark, tables_dir).staging_line_items.frame
     return _staging_publish(spark, tables_dir, "line_items", lines, store_root)
 
 
 def staging_transactions(spark: SparkSession, tables_dir: str,
                          store_root: str | None = None) -> DataFrame:
     """Per receipt number text: totals and first values, published as staging transactions."""
-    lines = PosWarehouse.for_input(spark, tables_dir).staging_lines.frame
+    lines = PosWarehouse.for_input(spark, tables_dir).staging_lines
     tx = staging.staging_transactions(lines)
     return _staging_publish(spark, tables_dir, "transactions", tx, store_root)
 
@@ -83,7 +83,7 @@ def staging_transactions(spark: SparkSession, tables_dir: str,
 def staging_items(spark: SparkSession, tables_dir: str,
                   store_root: str | None = None) -> DataFrame:
     """Distinct item variants and observed revenues, published as staging items."""
-    lines = PosWarehouse.for_input(spark, tables_dir).staging_lines.frame
+    lines = PosWarehouse.for_input(spark, tables_dir).staging_lines
     items = staging.staging_items(lines)
     return _staging_publish(spark, tables_dir, "items", items, store_root)
 
@@ -91,7 +91,7 @@ def staging_items(spark: SparkSession, tables_dir: str,
 def staging_categories(spark: SparkSession, tables_dir: str,
                        store_root: str | None = None) -> DataFrame:
     """Distinct category, sub-category and site, published as staging categories."""
-    lines = PosWarehouse.for_input(spark, tables_dir).staging_lines.frame
+    lines = PosWarehouse.for_input(spark, tables_dir).staging_lines
     categories = staging.staging_categories(lines)
     return _staging_publish(spark, tables_dir, "categories", categories, store_root)
 

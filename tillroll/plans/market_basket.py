@@ -21,9 +21,9 @@ def pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bk.pair_counts(wh.pair_aggregates, wh.fact_transactions)
 
 
-def top_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ten pairs bought together most often."""
-    return PosWarehouse.for_input(spark, tables_dir).top_pairs(10)
+def top_pairs(spark: SparkSession, tables_dir: str, pairs: int = 10) -> DataFrame:
+    """The ``pairs`` pairs bought together most often."""
+    return PosWarehouse.for_input(spark, tables_dir).top_pairs(pairs)
 
 
 def top_items_in_multi(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,21 +89,24 @@ def unit_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PosWarehouse.for_input(spark, tables_dir).unit_profit
 
 
-def combo_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lift of the ten top pairs at 50% uptake, no discount."""
+def combo_lift(spark: SparkSession, tables_dir: str, pairs: int = 10, uptake: float = 0.5,
+               price_factor: float = 1.0) -> DataFrame:
+    """Lift of the top pairs if a share ``uptake`` of solo buyers takes the pair at ``price_factor`` of the profit."""
     wh = PosWarehouse.for_input(spark, tables_dir)
-    return lift.combo_lift(wh.top_pairs(10), wh.solo_counts(10), wh.unit_profit, 0.5, 1.0)
+    return lift.combo_lift(wh.top_pairs(pairs), wh.solo_counts(pairs), wh.unit_profit, uptake, price_factor)
 
 
-def overall_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Total lift over the ten top pairs."""
-    return lift.overall_lift(combo_lift(spark, tables_dir))
+def overall_lift(spark: SparkSession, tables_dir: str, pairs: int = 10, uptake: float = 0.5,
+                 price_factor: float = 1.0) -> DataFrame:
+    """Total lift over the top pairs."""
+    return lift.overall_lift(combo_lift(spark, tables_dir, pairs, uptake, price_factor))
 
 
-def lift_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Top fifty pairs under Low/Base/High uptake, solo counts scoped to the top ten."""
+def lift_scenarios(spark: SparkSession, tables_dir: str, pairs: int = 50, solo_pairs: int = 10,
+                   price_factor: float = 0.85, uplift: float = 1.2) -> DataFrame:
+    """Top pairs under Low/Base/High uptake, solo counts scoped to the first ``solo_pairs``."""
     wh = PosWarehouse.for_input(spark, tables_dir)
-    return lift.lift_scenarios(wh.top_pairs(50), wh.solo_counts(10), wh.unit_profit)
+    return lift.lift_scenarios(wh.top_pairs(pairs), wh.solo_counts(solo_pairs), wh.unit_profit, price_factor, uplift)
 
 
 def scenario_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

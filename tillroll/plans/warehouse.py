@@ -81,7 +81,12 @@ class PosWarehouse:
         return materialize(cleaning.clean_pos_lines(self.raw_lines), "clean-lines")
 
     @cached_property
-    def staging_lines(self) -> Numbered:
+    def staging_lines(self) -> DataFrame:
+        """Every raw line in its staging shape; the staging summaries need no line numbers."""
+        return staging.staging_lines(self.raw_lines)
+
+    @cached_property
+    def staging_line_items(self) -> Numbered:
         """Every raw line numbered in source order, for the staging load."""
         return staging.staging_line_items(self.raw_lines, self.fact_partitions)
 
