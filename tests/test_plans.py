@@ -33,7 +33,8 @@ def test_cleaning_scan_is_pruned_and_pushed(warehouse):
 
 @pytest.mark.parametrize("stage", ["dim_items", "fact_transactions", "fact_line_items"])
 def test_star_tables_have_no_single_partition_step(warehouse, stage):
-    text = plan_text(getattr(warehouse, stage).frame)
+    table = getattr(warehouse, stage)
+    text = plan_text(getattr(table, "frame", table))
     assert "SinglePartition" not in text
     assert "ArrowEvalPython" not in text and "BatchEvalPython" not in text
 

@@ -14,7 +14,7 @@ from tillroll.operators.cleaning import prepare_lines
 from tillroll.operators.ids import number_rows
 from tillroll.functions.time import clock_hour, sale_timestamp
 from tillroll.operators import baskets as bk
-from tillroll.operators import grading
+from tillroll.operators import cleaning, grading
 from tillroll.plans import etl_sql, incremental, landing, market_basket
 from tillroll.plans.incremental import LineStateStore, incremental_pos_merge
 from tillroll.plans.warehouse import PosWarehouse
@@ -174,9 +174,38 @@ def test_independent_builds_give_identical_ids(spark, data_root):
     second = PosWarehouse(spark, tables)
     second.fact_partitions = 3  # another range split of the same rows
     for stage in ("dim_items", "fact_transactions", "fact_line_items"):
-        a = sorted(getattr(first, stage).frame.collect())
-        b = sorted(getattr(second, stage).frame.collect())
-        assert a == b, stage
+        a, b = getattr(first, stage), getattr(second, stage)
+        assert sorted(getattr(a, "frame", a).collect()) == sorted(getattr(b, "frame", b).collect()), stage
+
+
+def test_another_session_starts_from_the_published_stages(spark, data_root, tmp_path, monkeypatch):
+    landing_dir = tmp_path / "landing"
+    landing_dir.mkdir()
+    source = os.path.join(data_root, "sf0.001")
+    whole = spark.read.parquet(f"{source}/pos_lines.parquet")
+    _copy_tables(spark, source, landing_dir, whole.where("src_row % 2 = 0"))
+    half = market_basket.top_pairs(spark, str(landing_dir)).collect()
+    built = []
+    clean = cleaning.clean_pos_lines
+    monkeypatch.setattr(cleaning, "clean_pos_lines", lambda raw: built.append(1) or clean(raw))
+    monkeypatch.setattr(PosWarehouse, "_shared", {})  # as in a new process
+    again = market_basket.top_pairs(spark, str(landing_dir))
+    assert again.collect() == half and not built
+    assert not any("pos_lines" in f for f in again.inputFiles())
+    _copy_tables(spark, source, landing_dir, whole)
+    assert market_basket.top_pairs(spark, str(landing_dir)).collect() == market_basket.top_pairs(spark, source).collect() != half
+    assert built
+
+
+def test_publishers_keep_each_others_tables(spark, tmp_path):
+    one, other = TableStore(spark, str(tmp_path)), TableStore(spark, str(tmp_path))
+    one.publish({"a": spark.range(1)})
+    # The second publisher starts before the first has committed, and commits after it.
+    version = other.new_folder("b")
+    spark.range(2).write.parquet(version)
+    one.publish({"a": spark.range(3)})
+    other.publish({}, written={"b": version})
+    assert one.read("a").count() == 3 and one.read("b").count() == 2
 
 
 def test_stream_pair_counts_follow_each_arrival(spark, data_root, scratch):

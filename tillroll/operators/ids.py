@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from tillroll.sources.scratch import materialize
 
 _POSITION_BITS = 33  # monotonically_increasing_id puts the partition index above bit 33
+POSITION = "_pos"
 
 
 @dataclass
@@ -35,6 +36,15 @@ def _partition_count(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def in_order(df: DataFrame, order: list[str | Column], partitions: int | None = None) -> DataFrame:
+    """``df`` cut into sorted ranges of ``order``, with each row's range and position in ``POSITION``.
+
+    The positions hold only once written; :func:`numbered` then turns them into ids.
+    """
+    return (df.repartitionByRange(_partition_count(df, partitions), *order)
+            .sortWithinPartitions(*order).withColumn(POSITION, F.monotonically_increasing_id()))
+
+
 def number_rows(df: DataFrame, order: list[str | Column], id_col: str,
                 partitions: int | None = None, start: int = 1) -> Numbered:
     """Add ``id_col`` = start, start+1, ... following ascending ``order``.
@@ -43,12 +53,13 @@ def number_rows(df: DataFrame, order: list[str | Column], id_col: str,
     unspecified order. The returned frame reads from the written positions, so
     its ids are stable across recomputation and executor loss.
     """
-    spark = df.sparkSession
-    n = _partition_count(df, partitions)
-    staged = materialize(df.repartitionByRange(n, *order)
-                         .sortWithinPartitions(*order)
-                         .withColumn("_pos", F.monotonically_increasing_id()), f"numbered-{id_col}")
-    staged = staged.withColumn("_part", F.shiftright("_pos", _POSITION_BITS))
+    return numbered(materialize(in_order(df, order, partitions), f"numbered-{id_col}"), id_col, start)
+
+
+def numbered(written: DataFrame, id_col: str, start: int = 1) -> Numbered:
+    """Ids for a table written from what :func:`in_order` returned."""
+    spark = written.sparkSession
+    staged = written.withColumn("_part", F.shiftright(POSITION, _POSITION_BITS))
     counts = staged.groupBy("_part").count().collect()  # one small row per partition
     offsets, running = [], 0
     for row in sorted(counts, key=lambda r: r["_part"]):
@@ -57,8 +68,7 @@ def number_rows(df: DataFrame, order: list[str | Column], id_col: str,
     offsets_df = spark.createDataFrame(
         offsets, T.StructType([T.StructField("_part", T.LongType()),
                                T.StructField("_offset", T.LongType())]))
-    local = F.col("_pos") - F.shiftleft(F.col("_part"), _POSITION_BITS)
-    numbered = (staged.join(F.broadcast(offsets_df), "_part")
-                .withColumn(id_col, F.col("_offset") + local + F.lit(start))
-                .drop("_part", "_pos", "_offset"))
-    return Numbered(numbered.select(id_col, *[c for c in df.columns]), running)
+    local = F.col(POSITION) - F.shiftleft(F.col("_part"), _POSITION_BITS)
+    found = (staged.join(F.broadcast(offsets_df), "_part")
+             .withColumn(id_col, F.col("_offset") + local + F.lit(start)))
+    return Numbered(found.select(id_col, *[c for c in written.columns if c != POSITION]), running)

@@ -1,8 +1,7 @@
 """Star schema: category and item dimensions, transaction and line facts.
 
-Surrogate keys follow a global sort order and are assigned with
-:func:`tillroll.operators.ids.number_rows`, so they are identical on every run
-over the same input.
+Surrogate keys follow a global sort order (see :mod:`tillroll.operators.ids`), so
+they are identical on every run over the same input.
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.aggs import first_non_null, modal
-from tillroll.operators.ids import Numbered, number_rows
+from tillroll.operators.ids import Numbered
 from tillroll.operators.joins import broadcast_limit, collect_small, join_sized
 from tillroll.schemas import (DIM_ITEMS_COLUMNS, FACT_LINE_ITEMS_COLUMNS,
                               FACT_TRANSACTIONS_COLUMNS, ITEM_KEY, LINE_KEY)
@@ -58,13 +57,12 @@ def category_lookup(dim_cats: DataFrame) -> DataFrame:
                     F.col("_best.margin").alias("_sheet_margin")))
 
 
-def dim_items(clean: DataFrame, dim_cats: DataFrame) -> Numbered:
+def dim_items(variants: Numbered, dim_cats: DataFrame) -> Numbered:
     """Item dimension: numbered variants with their category link, margin and unit cost."""
-    numbered = number_rows(item_variants(clean), ITEM_KEY, "item_id")
     lookup, lookup_rows = collect_small(category_lookup(dim_cats), broadcast_limit(dim_cats))
     if lookup is None:
         lookup = category_lookup(dim_cats)
-    items = numbered.frame.withColumnsRenamed(
+    items = variants.frame.withColumnsRenamed(
         {"category_main": "category", "cost_center": "item_cost_center"})
     cond = [items["category"] == lookup["cat_level1"],
             items["sub_category"] == lookup["cat_level2"],
@@ -80,7 +78,7 @@ def dim_items(clean: DataFrame, dim_cats: DataFrame) -> Numbered:
         F.when(matched & sheet_margin.isNotNull(), F.col("price") * (1 - sheet_margin))
          .otherwise(F.lit(0.0)).alias("est_cost"),
     ).select(*DIM_ITEMS_COLUMNS)
-    return Numbered(out, numbered.rows)
+    return Numbered(out, variants.rows)
 
 
 def check_rollup(clean: DataFrame) -> DataFrame:
@@ -97,10 +95,9 @@ def check_rollup(clean: DataFrame) -> DataFrame:
     )
 
 
-def fact_transactions(clean: DataFrame, partitions: int | None = None) -> Numbered:
+def fact_transactions(checks: Numbered) -> Numbered:
     """Transaction fact: check rollups numbered in check_id order."""
-    numbered = number_rows(check_rollup(clean), ["check_id"], "transaction_id", partitions)
-    return Numbered(numbered.frame.select(*FACT_TRANSACTIONS_COLUMNS), numbered.rows)
+    return Numbered(checks.frame.select(*FACT_TRANSACTIONS_COLUMNS), checks.rows)
 
 
 def line_measures(lines: DataFrame) -> DataFrame:
@@ -117,7 +114,7 @@ def line_measures(lines: DataFrame) -> DataFrame:
     quantity = F.coalesce(F.bround(F.try_divide(F.col("gross_revenue"), F.col("price")), 0),
                           F.lit(0.0)).cast("int")
     return lines.select(
-        *LINE_KEY, "transaction_id",
+        "line_item_id", "check_id",
         F.coalesce(F.col("item_id"), F.lit(0)).cast("long").alias("item_id"),
         revenue.alias("gross_revenue"), margin.alias("margin"), "price",
         est_cost.alias("est_cost"),
@@ -125,19 +122,18 @@ def line_measures(lines: DataFrame) -> DataFrame:
         quantity.alias("quantity"))
 
 
-def fact_line_items(clean: DataFrame, items: Numbered, transactions: Numbered,
-                    partitions: int | None = None) -> Numbered:
-    """Line fact: each cleaned line keyed to its transaction and item, numbered in
-    deduplication-key order."""
-    tx_keys = transactions.frame.select("check_id", "transaction_id")
-    lines = clean.select(*LINE_KEY, "group", "category_main", "sub_category", "gross_revenue")
-    lines = lines.join(tx_keys, "check_id", "left")
+def priced_lines(lines: Numbered, items: Numbered) -> DataFrame:
+    """Each cleaned line, numbered in deduplication-key order, with its item and measures."""
     item_keys = items.frame.select(
         "item_id", "item_name", "group", F.col("category").alias("category_main"),
         "sub_category", F.col("item_cost_center").alias("cost_center"), "margin", "price")
-    lines = join_sized(lines, item_keys, ITEM_KEY, "left", items.rows)
-    numbered = number_rows(line_measures(lines), LINE_KEY, "line_item_id", partitions)
-    return Numbered(numbered.frame.select(*FACT_LINE_ITEMS_COLUMNS), numbered.rows)
+    return line_measures(join_sized(lines.frame, item_keys, ITEM_KEY, "left", items.rows))
+
+
+def fact_line_items(priced: DataFrame, transactions: Numbered) -> DataFrame:
+    """Line fact: the priced lines keyed to their transaction."""
+    tx_keys = transactions.frame.select("check_id", "transaction_id")
+    return priced.join(tx_keys, "check_id", "left").select(*FACT_LINE_ITEMS_COLUMNS)
 
 
 def quantity_audit(fact_lines: DataFrame) -> DataFrame:

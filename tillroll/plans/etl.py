@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import cleaning, star
 from tillroll.plans.warehouse import PosWarehouse
-from tillroll.sources.scratch import location
+from tillroll.schemas import CLEAN_LINE_COLUMNS
 from tillroll.sources.store import TableStore, default_store_root
 
 
@@ -16,9 +16,9 @@ def clean_pos_lines(spark: SparkSession, tables_dir: str,
     cleaned lines table together with the deduplication audit."""
     wh = PosWarehouse.for_input(spark, tables_dir)
     store = TableStore(spark, store_root or default_store_root(spark, "warehouse", tables_dir))
-    store.publish({"dedupe_audit": cleaning.dedupe_audit(wh.raw_lines, wh.clean_lines)},
-                  written={"clean_lines": location(wh.clean_lines)})
-    return store.read("clean_lines")
+    audit = cleaning.dedupe_audit(wh.raw_lines, wh.clean_lines)
+    store.publish({"dedupe_audit": audit}, written={"clean_lines": wh.store.current()["clean_lines"]})
+    return store.read("clean_lines").select(*CLEAN_LINE_COLUMNS)
 
 
 def dedupe_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,9 +44,9 @@ def build_fact_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_fact_line_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line fact with transaction and item keys, cost, profit and quantity."""
-    return PosWarehouse.for_input(spark, tables_dir).fact_line_items.frame
+    return PosWarehouse.for_input(spark, tables_dir).fact_line_items
 
 
 def quantity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of positive-revenue lines whose quantity is whole, after and before rounding."""
-    return star.quantity_audit(PosWarehouse.for_input(spark, tables_dir).fact_line_items.frame)
+    return star.quantity_audit(PosWarehouse.for_input(spark, tables_dir).priced_lines)

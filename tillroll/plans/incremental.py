@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from tillroll.operators.cleaning import prepare_lines
 from tillroll.operators.line_state import (STATE_COLUMNS, cleaned_from_state, line_state,
                                            merge_states, state_part)
+from tillroll.sources.scratch import materialize
 from tillroll.sources.store import TableStore, default_store_root
 from tillroll.sources.tables import Tables
 
@@ -31,8 +32,8 @@ class LineStateStore:
         self.spark = spark
         self.store = TableStore(spark, root)
 
-    def applied(self) -> set[str]:
-        paths = self.store.current()
+    def applied(self, paths: dict[str, str] | None = None) -> set[str]:
+        paths = self.store.current() if paths is None else paths
         if "applied" not in paths:
             return set()
         return {r["unit_id"] for r in self.spark.read.parquet(paths["applied"]).collect()}
@@ -64,12 +65,12 @@ class LineStateStore:
         from the state before and after the merge (name -> folder maps) and the
         merged unit's own state; they are published in the same commit.
         """
-        done = self.applied()
+        paths = self.store.current()
+        done = self.applied(paths)
         if unit_id in done:
             return False
-        partial = line_state(prepared_lines)
+        partial = materialize(line_state(prepared_lines), "unit")
         touched = [r["part"] for r in partial.select("part").distinct().collect()]
-        paths = self.store.current()
         existing = [paths[_PART_PREFIX + p] for p in touched if _PART_PREFIX + p in paths]
         merged = partial
         if existing:

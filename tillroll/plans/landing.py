@@ -111,7 +111,7 @@ def load_star_schema(spark: SparkSession, tables_dir: str,
         "dim_categories": wh.dim_categories,
         "dim_items": wh.dim_items.frame,
         "fact_transactions": wh.fact_transactions.frame,
-        "fact_line_items": wh.fact_line_items.frame,
+        "fact_line_items": wh.fact_line_items,
     }
     store = TableStore(spark, store_root or default_store_root(spark, "warehouse", tables_dir))
     store.publish(tables)

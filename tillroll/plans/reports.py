@@ -52,7 +52,7 @@ def product_mix_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
 def menu_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Items ranked within their site by units sold and by estimated profit."""
     wh = PosWarehouse.for_input(spark, tables_dir)
-    return reports.menu_ranking(wh.dim_items.frame, wh.fact_line_items.frame)
+    return reports.menu_ranking(wh.dim_items.frame, wh.priced_lines)
 
 
 def refund_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def item_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def items_without_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Items missing from the category sheet, with their lines and revenue."""
     wh = PosWarehouse.for_input(spark, tables_dir)
-    return audits.items_without_category(wh.dim_items.frame, wh.fact_line_items.frame)
+    return audits.items_without_category(wh.dim_items.frame, wh.priced_lines)
 
 
 def unmatched_lines_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,7 +113,7 @@ def healthy_share_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
     items = wh.dim_items.frame
     graded = items.withColumn("nutri_score", rule_grade(F.col("item_name"), F.col("category"),
                                                         F.col("sub_category")))
-    return reports.healthy_share_by_site(wh.fact_line_items.frame, graded,
+    return reports.healthy_share_by_site(wh.fact_line_items, graded,
                                          wh.fact_transactions.frame)
 
 
@@ -121,5 +121,5 @@ def item_mix_by_day_part(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each item's share of the lines sold in each site's meal periods, for
     planning the menu by time of day."""
     wh = PosWarehouse.for_input(spark, tables_dir)
-    return reports.item_mix_by_day_part(wh.fact_line_items.frame, wh.dim_items.frame,
+    return reports.item_mix_by_day_part(wh.fact_line_items, wh.dim_items.frame,
                                         wh.fact_transactions.frame)

@@ -2,24 +2,32 @@
 
 A :class:`PosWarehouse` builds each stage once, lazily, and reuses it for every
 result asked of it. Stages read by several later stages (the cleaned lines,
-the numbered dimensions and facts, baskets and pairs) are written to the shared
-folder, which fixes their ids and cuts their lineage.
+items, checks, baskets and pairs) are published in the shared folder, which fixes
+their ids and cuts their lineage. Later sessions over the same input start from them.
 """
 
 from __future__ import annotations
 
+import hashlib
+import inspect
 import math
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll import schemas
+from tillroll.functions import aggs, text, time
 from tillroll.operators import baskets as bk
-from tillroll.operators import cleaning, lift, staging, star
-from tillroll.operators.ids import Numbered
+from tillroll.operators import cleaning, ids, joins, lift, staging, star
+from tillroll.operators.ids import Numbered, in_order, numbered
 from tillroll.session import shared_dir
 from tillroll.sources.scratch import materialize
+from tillroll.sources.store import TableStore, default_store_root
 from tillroll.sources.tables import Tables, input_fingerprint
 
+#: Modules that decide what the published stages hold; stages of other code are not reused.
+_STAGE_CODE = [schemas, aggs, text, time, bk, cleaning, ids, joins, star]
 
 # Aim for partitions of about this many input bytes when numbering facts.
 TARGET_PARTITION_BYTES = 128 * 1024 * 1024
@@ -41,17 +49,26 @@ class PosWarehouse:
         fingerprint = input_fingerprint(spark, tables_dir)
         cached = cls._shared.get(key)
         if cached is None or cached[0] != fingerprint:
-            cached = (fingerprint, cls(spark, tables_dir))
+            made_from = repr((fingerprint, [inspect.getsource(m) for m in _STAGE_CODE]))
+            root = f"{default_store_root(spark, 'stages', tables_dir)}/{hashlib.sha1(made_from.encode()).hexdigest()[:16]}"
+            cached = (fingerprint, cls(spark, tables_dir, TableStore(spark, root)))
             cls._shared[key] = cached
         return cached[1]
 
-    def __init__(self, spark: SparkSession, tables_dir: str,
-                 clean_lines: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, tables_dir: str, store: TableStore | None = None):
+        """``store`` keeps the stages for later sessions; without one they are scratch tables."""
         self.spark = spark
         self.tables_dir = tables_dir
         self.tables = Tables(spark, tables_dir)
-        if clean_lines is not None:
-            self.clean_lines = clean_lines
+        self.store = store
+
+    def _stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The written stage ``name``, built unless the store has it."""
+        if self.store is None:
+            return materialize(build(), name)
+        if name not in self.store.current():
+            self.store.publish({name: build()})
+        return self.store.read(name)
 
     @cached_property
     def fact_partitions(self) -> int:
@@ -74,11 +91,16 @@ class PosWarehouse:
             raw = raw.repartition(cores, "src_row")
         return raw
 
+    @cached_property
+    def _ordered_lines(self) -> DataFrame:
+        return self._stage("clean_lines", lambda: in_order(
+            cleaning.clean_pos_lines(self.raw_lines), schemas.LINE_KEY, self.fact_partitions))
+
     @cached_property
     def clean_lines(self) -> DataFrame:
-        """Deduplicated lines, written once to the shared folder and read back:
-        the star schema, baskets and most reports start from them."""
-        return materialize(cleaning.clean_pos_lines(self.raw_lines), "clean-lines")
+        """Deduplicated lines, written once in key order: the star schema, baskets
+        and most reports start from them."""
+        return self._ordered_lines.select(*schemas.CLEAN_LINE_COLUMNS)
 
     @cached_property
     def staging_lines(self) -> DataFrame:
@@ -97,32 +119,38 @@ class PosWarehouse:
 
     @cached_property
     def dim_items(self) -> Numbered:
-        return star.dim_items(self.clean_lines, self.dim_categories)
+        variants = self._stage("items", lambda: in_order(star.item_variants(self.clean_lines), schemas.ITEM_KEY))
+        return star.dim_items(numbered(variants, "item_id"), self.dim_categories)
 
     @cached_property
     def fact_transactions(self) -> Numbered:
-        return star.fact_transactions(self.clean_lines, self.fact_partitions)
+        checks = self._stage("checks", lambda: in_order(star.check_rollup(self.clean_lines), ["check_id"], self.fact_partitions))
+        return star.fact_transactions(numbered(checks, "transaction_id"))
+
+    @cached_property
+    def priced_lines(self) -> DataFrame:
+        """The line fact without its transactions, which most line reports don't need."""
+        return star.priced_lines(numbered(self._ordered_lines, "line_item_id"), self.dim_items)
 
     @cached_property
-    def fact_line_items(self) -> Numbered:
-        return star.fact_line_items(self.clean_lines, self.dim_items, self.fact_transactions,
-                                    self.fact_partitions)
+    def fact_line_items(self) -> DataFrame:
+        return star.fact_line_items(self.priced_lines, self.fact_transactions)
 
     # -- baskets ----------------------------------------------------------------
     @cached_property
     def basket_items(self) -> DataFrame:
         """Revenue and lines of each item in each basket; written once, as pairs join it with itself."""
-        return materialize(bk.basket_items(bk.named_lines(self.clean_lines, self.dim_items)), "basket-items")
+        return self._stage("basket_items", lambda: bk.basket_items(bk.named_lines(self.clean_lines, self.dim_items)))
 
     @cached_property
     def baskets(self) -> DataFrame:
         """One row per basket; written once, as most basket results start here."""
-        return materialize(bk.baskets(self.basket_items), "baskets")
+        return self._stage("baskets", lambda: bk.baskets(self.basket_items))
 
     @cached_property
     def pair_aggregates(self) -> DataFrame:
         """Per pair: frequency, combined revenue, first check; written once."""
-        return materialize(bk.pair_aggregates(bk.basket_pairs(self.basket_items)), "pairs")
+        return self._stage("pairs", lambda: bk.pair_aggregates(bk.basket_pairs(self.basket_items)))
 
     def top_pairs(self, k: int = 10) -> DataFrame:
         return bk.top_pairs(self.pair_aggregates, k)

@@ -23,11 +23,3 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     path = f"{shared_dir(spark)}/tillroll/scratch/{time.time_ns()}-{uuid.uuid4().hex[:8]}-{label}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
-
-
-def location(df: DataFrame) -> str:
-    """Folder of a frame returned by :func:`materialize`."""
-    files = df.inputFiles()
-    if not files:
-        raise ValueError("frame has no input files")
-    return files[0].rsplit("/", 1)[0]

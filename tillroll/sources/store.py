@@ -1,9 +1,10 @@
 """A folder of published tables that readers see change all at once.
 
 Every publish writes its tables into a new version folder and only then adds a
-commit record naming, for each table, the folder that holds its current
-contents. Readers resolve names through the newest commit record, so they see
-either the previous set of tables or the new one, never a mix; a publish that
+commit record naming, for each table it wrote, the folder that holds its
+contents. Readers take each table from the newest commit that names it, so they see
+either the previous set of tables or the new one, never a mix, and publishers of
+different tables never undo each other's. A publish that
 stopped part-way left no commit record and is ignored. Earlier versions are
 left in place (retention is the owner's choice), so nothing is deleted.
 """
@@ -78,11 +79,8 @@ class TableStore:
         commits = self._commits()
         if commits is None:
             return {}
-        latest = commits.agg(F.max_by("version", F.struct("committed_at", "version"))).first()[0]
-        if latest is None:
-            return {}
-        rows = commits.where(F.col("version") == latest).select("table_name", "path").collect()
-        return {r["table_name"]: r["path"] for r in rows}
+        newest = F.max_by("path", F.struct("committed_at", "version"))
+        return dict(commits.groupBy("table_name").agg(newest).collect())
 
     def new_folder(self, name: str) -> str:
         """A fresh folder under this store for a table written outside
@@ -100,10 +98,9 @@ class TableStore:
         """Write ``tables`` as a new version and commit it, together with
         ``written`` (name -> folder already holding a finished table, such as a
         stage written to the shared folder). Tables not named keep their current
-        contents. Returns the new name -> folder mapping."""
+        contents. Returns the published names and their folders."""
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        paths = dict(self.current())
-        paths.update(written or {})
+        paths = dict(written or {})
         for name, df in tables.items():
             path = f"{self.root}/versions/{version}/{name}"
             writer = df.write.mode("errorifexists").format(fmt)
