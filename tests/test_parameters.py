@@ -4,6 +4,7 @@ import pytest
 
 from tillroll.__main__ import settings
 from tillroll.operators.reports import rank_desc_within
+from tillroll.plans import etl
 from tillroll.plans import market_basket as mb
 
 
@@ -27,3 +28,19 @@ def test_ranks_of_a_site_over_many_slices(spark):
     assert len(found) == len(rows)
     for site, value, place in found:
         assert place == 1 + sum(s == site and v > value for s, v in rows)
+
+
+def test_transactions_by_number_and_day(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    clean = etl.clean_pos_lines(spark, tables)
+    merged = etl.build_fact_transactions(spark, tables)
+    split = etl.build_fact_transactions(spark, tables, transaction_key="check_id,date")
+    assert split.dtypes == merged.dtypes
+    assert split.count() == clean.select("check_id", "date").distinct().count() > merged.count()
+    lines = etl.build_fact_line_items(spark, tables, transaction_key="check_id,date")
+    sizes = {r[0]: r[1] for r in lines.groupBy("transaction_id").count().collect()}
+    assert sizes == {r["transaction_id"]: r["num_items"] for r in split.collect()}
+    pairs = [mb.pair_counts(spark, tables, key).agg({"frequency": "sum"}).first()[0] for key in ("check_id,date", "check_id")]
+    assert 0 < pairs[0] < pairs[1]
+    with pytest.raises(ValueError, match="check_id first"):
+        mb.top_pairs(spark, tables, transaction_key="date")

@@ -122,12 +122,12 @@ def line_measures(lines: DataFrame) -> DataFrame:
         quantity.alias("quantity"))
 
 
-def priced_lines(lines: Numbered, items: Numbered) -> DataFrame:
+def priced_lines(lines: DataFrame, items: Numbered) -> DataFrame:
     """Each cleaned line, numbered in deduplication-key order, with its item and measures."""
     item_keys = items.frame.select(
         "item_id", "item_name", "group", F.col("category").alias("category_main"),
         "sub_category", F.col("item_cost_center").alias("cost_center"), "margin", "price")
-    return line_measures(join_sized(lines.frame, item_keys, ITEM_KEY, "left", items.rows))
+    return line_measures(join_sized(lines, item_keys, ITEM_KEY, "left", items.rows))
 
 
 def fact_line_items(priced: DataFrame, transactions: Numbered) -> DataFrame:

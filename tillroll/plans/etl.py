@@ -37,14 +37,14 @@ def build_dim_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PosWarehouse.for_input(spark, tables_dir).dim_items.frame
 
 
-def build_fact_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Transaction fact, one row per receipt number."""
-    return PosWarehouse.for_input(spark, tables_dir).fact_transactions.frame
+def build_fact_transactions(spark: SparkSession, tables_dir: str, transaction_key: str = "check_id") -> DataFrame:
+    """Transaction fact, one row per receipt number, or per ``transaction_key`` such as "check_id,date"."""
+    return PosWarehouse.for_input(spark, tables_dir, transaction_key).transactions_table
 
 
-def build_fact_line_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+def build_fact_line_items(spark: SparkSession, tables_dir: str, transaction_key: str = "check_id") -> DataFrame:
     """Line fact with transaction and item keys, cost, profit and quantity."""
-    return PosWarehouse.for_input(spark, tables_dir).fact_line_items
+    return PosWarehouse.for_input(spark, tables_dir, transaction_key).fact_line_items
 
 
 def quantity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -101,16 +101,16 @@ _COUNTS = T.StructType([T.StructField("table_name", T.StringType()),
 
 
 def load_star_schema(spark: SparkSession, tables_dir: str,
-                     store_root: str | None = None) -> DataFrame:
+                     store_root: str | None = None, transaction_key: str = "check_id") -> DataFrame:
     """Build the four star tables over the whole input, publish them together,
     and report the loaded row counts. Ids are deterministic, so a rerun (or a
     rerun after a stop) publishes identical tables. Grades are added by the
     separate scoring step."""
-    wh = PosWarehouse.for_input(spark, tables_dir)
+    wh = PosWarehouse.for_input(spark, tables_dir, transaction_key)
     tables = {
         "dim_categories": wh.dim_categories,
         "dim_items": wh.dim_items.frame,
-        "fact_transactions": wh.fact_transactions.frame,
+        "fact_transactions": wh.transactions_table,
         "fact_line_items": wh.fact_line_items,
     }
     store = TableStore(spark, store_root or default_store_root(spark, "warehouse", tables_dir))

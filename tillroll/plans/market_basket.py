@@ -15,15 +15,15 @@ def basket_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bk.basket_lists(wh.baskets, wh.fact_transactions)
 
 
-def pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def pair_counts(spark: SparkSession, tables_dir: str, transaction_key: str = "check_id") -> DataFrame:
     """Baskets containing each pair of items, with the first transaction holding it."""
-    wh = PosWarehouse.for_input(spark, tables_dir)
+    wh = PosWarehouse.for_input(spark, tables_dir, transaction_key)
     return bk.pair_counts(wh.pair_aggregates, wh.fact_transactions)
 
 
-def top_pairs(spark: SparkSession, tables_dir: str, pairs: int = 10) -> DataFrame:
+def top_pairs(spark: SparkSession, tables_dir: str, pairs: int = 10, transaction_key: str = "check_id") -> DataFrame:
     """The ``pairs`` pairs bought together most often."""
-    return PosWarehouse.for_input(spark, tables_dir).top_pairs(pairs)
+    return PosWarehouse.for_input(spark, tables_dir, transaction_key).top_pairs(pairs)
 
 
 def top_items_in_multi(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.functions import aggs, text, time
@@ -43,20 +44,29 @@ class PosWarehouse:
     _shared: dict = {}
 
     @classmethod
-    def for_input(cls, spark: SparkSession, tables_dir: str) -> "PosWarehouse":
+    def for_input(cls, spark: SparkSession, tables_dir: str, transaction_key: str = "check_id") -> "PosWarehouse":
         """The session's warehouse for ``tables_dir``, rebuilt when its files change."""
-        key = (spark.sparkContext.applicationId, shared_dir(spark), tables_dir.rstrip("/"))
+        key = (spark.sparkContext.applicationId, shared_dir(spark), tables_dir.rstrip("/"), transaction_key)
         fingerprint = input_fingerprint(spark, tables_dir)
         cached = cls._shared.get(key)
         if cached is None or cached[0] != fingerprint:
             made_from = repr((fingerprint, [inspect.getsource(m) for m in _STAGE_CODE]))
             root = f"{default_store_root(spark, 'stages', tables_dir)}/{hashlib.sha1(made_from.encode()).hexdigest()[:16]}"
-            cached = (fingerprint, cls(spark, tables_dir, TableStore(spark, root)))
+            cached = (fingerprint, cls(spark, tables_dir, TableStore(spark, root), transaction_key))
             cls._shared[key] = cached
         return cached[1]
 
-    def __init__(self, spark: SparkSession, tables_dir: str, store: TableStore | None = None):
-        """``store`` keeps the stages for later sessions; without one they are scratch tables."""
+    def __init__(self, spark: SparkSession, tables_dir: str, store: TableStore | None = None,
+                 transaction_key: str = "check_id"):
+        """``store`` keeps the stages for later sessions; without one they are scratch tables.
+
+        ``transaction_key`` names the columns of the cleaned lines, comma-separated, that
+        tell transactions apart. Tills reuse receipt numbers, so "check_id,date" splits
+        what the number alone merges.
+        """
+        self.transaction_key = [c.strip() for c in transaction_key.split(",")]
+        if self.transaction_key[0] != "check_id" or not set(self.transaction_key) <= set(schemas.LINE_KEY):
+            raise ValueError(f"transaction_key takes check_id first, then any of {', '.join(schemas.LINE_KEY[1:])}")
         self.spark = spark
         self.tables_dir = tables_dir
         self.tables = Tables(spark, tables_dir)
@@ -112,6 +122,15 @@ class PosWarehouse:
         """Every raw line numbered in source order, for the staging load."""
         return staging.staging_line_items(self.raw_lines, self.fact_partitions)
 
+    def _keyed(self, lines: DataFrame) -> DataFrame:
+        """``lines`` whose check_id holds the whole transaction key."""
+        if self.transaction_key == ["check_id"]:
+            return lines
+        return lines.withColumn("check_id", F.struct(*self.transaction_key))
+
+    def _keyed_stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        return self._stage("_".join([name, *self.transaction_key[1:]]), build)
+
     # -- star schema ------------------------------------------------------------
     @cached_property
     def dim_categories(self) -> DataFrame:
@@ -124,33 +143,48 @@ class PosWarehouse:
 
     @cached_property
     def fact_transactions(self) -> Numbered:
-        checks = self._stage("checks", lambda: in_order(star.check_rollup(self.clean_lines), ["check_id"], self.fact_partitions))
+        checks = self._keyed_stage("checks", lambda: in_order(star.check_rollup(self._keyed(self.clean_lines)), ["check_id"], self.fact_partitions))
         return star.fact_transactions(numbered(checks, "transaction_id"))
 
+    @property
+    def transactions_table(self) -> DataFrame:
+        """The transaction fact as published: check_id is the receipt number whatever the key."""
+        tx = self.fact_transactions.frame
+        return tx if self.transaction_key == ["check_id"] else tx.withColumn("check_id", F.col("check_id.check_id"))
+
+    @cached_property
+    def _numbered_lines(self) -> DataFrame:
+        return numbered(self._ordered_lines, "line_item_id").frame
+
     @cached_property
     def priced_lines(self) -> DataFrame:
         """The line fact without its transactions, which most line reports don't need."""
-        return star.priced_lines(numbered(self._ordered_lines, "line_item_id"), self.dim_items)
+        return star.priced_lines(self._numbered_lines, self.dim_items)
 
     @cached_property
     def fact_line_items(self) -> DataFrame:
-        return star.fact_line_items(self.priced_lines, self.fact_transactions)
+        priced = star.priced_lines(self._keyed(self._numbered_lines), self.dim_items)
+        return star.fact_line_items(priced, self.fact_transactions)
 
     # -- baskets ----------------------------------------------------------------
+    @property
+    def named_lines(self) -> DataFrame:
+        return bk.named_lines(self._keyed(self.clean_lines), self.dim_items)
+
     @cached_property
     def basket_items(self) -> DataFrame:
         """Revenue and lines of each item in each basket; written once, as pairs join it with itself."""
-        return self._stage("basket_items", lambda: bk.basket_items(bk.named_lines(self.clean_lines, self.dim_items)))
+        return self._keyed_stage("basket_items", lambda: bk.basket_items(self.named_lines))
 
     @cached_property
     def baskets(self) -> DataFrame:
         """One row per basket; written once, as most basket results start here."""
-        return self._stage("baskets", lambda: bk.baskets(self.basket_items))
+        return self._keyed_stage("baskets", lambda: bk.baskets(self.basket_items))
 
     @cached_property
     def pair_aggregates(self) -> DataFrame:
         """Per pair: frequency, combined revenue, first check; written once."""
-        return self._stage("pairs", lambda: bk.pair_aggregates(bk.basket_pairs(self.basket_items)))
+        return self._keyed_stage("pairs", lambda: bk.pair_aggregates(bk.basket_pairs(self.basket_items)))
 
     def top_pairs(self, k: int = 10) -> DataFrame:
         return bk.top_pairs(self.pair_aggregates, k)
