@@ -28,7 +28,7 @@ from tillroll.sources.scratch import materialize
 #: Directions, an even number: the chi-square distribution then has a closed form.
 DIRECTIONS = 8
 SAMPLE_ROWS = 20_000
-LEAF_ROWS = 32
+LEAF_ROWS = 256
 #: Rows of a slice. A fuller cell, such as one of copies, is dealt out to several tasks.
 SLICE_ROWS = 20_000
 
