@@ -103,8 +103,20 @@ def test_best_branch_of_each_tree(spark):
     assert threads.format_threads(messages.where("false")).collect() == []
 
 
+@pytest.fixture
+def small_ranges(spark):
+    """Tasks read 500 bytes of a file at most, and no whole file above that fits in a row."""
+    limits = {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.sources.binaryFile.maxLength": "500"}
+    before = {name: spark.conf.get(name) for name in limits}
+    for name, value in limits.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
 @pytest.mark.parametrize("width", [2, 4])
-def test_documents_in_token_files(spark, tmp_path, width):
+def test_documents_in_token_files(spark, small_ranges, tmp_path, width):
     rng = np.random.default_rng(width)
     wanted = {}
     for name, tokens in {"a": rng.integers(0, 9, 1000), "b": np.array([7, 7, 3]), "c": np.array([1, 7]), "d": np.array([2] * 50), "e": np.array([], int)}.items():
@@ -113,5 +125,17 @@ def test_documents_in_token_files(spark, tmp_path, width):
         for i, end in enumerate([*np.flatnonzero(tokens == 7).tolist(), *([len(tokens)] if len(tokens) and tokens[-1] != 7 else [])]):
             wanted[name, i] = (start, end - start)
             start = end + 1
-    found = token_files.count_tokens(spark, str(tmp_path), 7, width, block_tokens=16).collect()
+    found = token_files.count_tokens(spark, str(tmp_path), 7, width).collect()
     assert {(r["file"][-5], r["document"]): (r["start"], r["n_tokens"]) for r in found} == wanted
+
+
+@pytest.mark.parametrize("width, separator", [(2, 0), (2, 0xBBEF), (2, 0x7575), (4, 0), (4, 0x75000075)])
+def test_many_tasks_share_a_token_file(spark, small_ranges, tmp_path, width, separator):
+    # Made-up ids of few different bytes, so that separators seem to stand between tokens too; the first bytes are a byte order mark.
+    rng = np.random.default_rng(width)
+    data = b"\xef\xbb\xbf\x00" + rng.choice(np.frombuffer(b"\0\0\0uv\xef\xbb", np.uint8), 20_000).tobytes() + separator.to_bytes(width, "little") * 2 + b"v" * (width + 1)
+    (tmp_path / "tokens.bin").write_bytes(data)
+    tokens = np.frombuffer(data[:len(data) // width * width], f"<u{width}")
+    ends = [-1, *np.flatnonzero(tokens == separator).tolist(), len(tokens)]
+    found = token_files.count_tokens(spark, str(tmp_path), separator, width).collect()
+    assert sorted((r["document"], r["start"], r["n_tokens"]) for r in found) == [(i, a + 1, b - a - 1) for i, (a, b) in enumerate(zip(ends, ends[1:]))]

@@ -1,54 +1,70 @@
 """Count the documents and tokens of flat token files.
 
 Such a file holds nothing but token ids of a fixed width, with a separator id after
-each document and no index. It is scanned in blocks. Each block reports where its
-separators stand, and a running scan over the blocks tells each one how many documents
-ended before it and where the open one began.
+each document and no index. Spark splits it at a byte that the separator doesn't hold,
+so that any number of tasks can read one file, each its own range, and none cuts a
+separator. Each task reports where separators may stand in its stretches, and a running
+scan over the stretches tells their places in the file, how many documents ended before
+and where the open one began.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-BLOCK_TOKENS = 1 << 20
+#: What Spark's text reader leaves out at the start of a file; here it can be tokens.
+BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
 
-def count_tokens(spark: SparkSession, path: str, separator: int, token_bytes: int = 2, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
+def count_tokens(spark: SparkSession, path: str, separator: int, token_bytes: int = 2) -> DataFrame:
     """Return ``file``, ``document`` (from 0), ``start`` (its first token's place) and ``n_tokens``, without the separator.
 
     Ids are unsigned little-endian integers of ``token_bytes`` (2 or 4). Two separators in a
     row enclose an empty document; tokens after the last one are a document too. A file
     whose size is no multiple of the width is cut to one; an empty file has no document.
-    Files are read through Spark, each up to 2 GB.
+    Files are read through Spark, uncompressed and of any size. They are split at one of
+    the bytes "u" to "y", which ids of ordinary text hold every few hundred tokens.
     """
-    files = spark.read.format("binaryFile").load(path).select(F.col("path").alias("file"), "content")
-    size = token_bytes * block_tokens
     kind = {2: np.dtype("<u2"), 4: np.dtype("<u4")}[token_bytes]
-    whole = F.floor(F.length("content") / token_bytes) * token_bytes
-    cut = F.explode(F.sequence(F.lit(0).cast("long"), F.floor((whole - 1) / size)))
-    blocks = (files.where(whole > 0).select("file", "content", whole.alias("bytes"), cut.alias("block"))
-              .select("file", "block", F.expr(f"substring(content, cast(block * {size} + 1 as int), cast(least({size}, bytes - block * {size}) as int))").alias("tokens"), "bytes"))
+    cut = next(c.encode() for c in "uvwxy" if c.encode() not in separator.to_bytes(token_bytes, "little"))
+    lines = (spark.read.option("lineSep", cut.decode()).text(path)
+             .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size"),
+                     F.col("_metadata.file_block_start").alias("block"), F.col("value").cast("binary").alias("line")))
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, last = 0, None
         for batch in batches:
-            for i in range(batch.num_rows):
-                at = int(batch.column(1)[i].as_py()) * block_tokens
-                ends = at + np.flatnonzero(np.frombuffer(batch.column(2)[i].as_buffer(), kind) == separator)
-                if at * token_bytes + size >= batch.column(3)[i].as_py():  # the last block closes an open document
-                    tokens = batch.column(3)[i].as_py() // token_bytes
-                    ends = ends if len(ends) and ends[-1] == tokens - 1 else np.append(ends, tokens)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(i, 1), batch.column(1).slice(i, 1), pa.array([ends.tolist()], pa.list_(pa.int64()))], ["file", "block", "ends"])
-
-    found = blocks.mapInArrow(scanned, "file string, block long, ends array<long>")
-    before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+            rows = zip(*(c.to_pylist() for c in batch.columns))
+            for place, found in groupby(rows, lambda r: r[:3]):
+                data = cut.join([r[3] for r in found] + [b""])
+                # The reader may have left out a mark before the file's first bytes.
+                ahead = BYTE_ORDER_MARK if place[2] == 0 and place != last else b""
+                whole = ahead + data
+                ends = [at + token_bytes * np.flatnonzero(np.frombuffer(whole, kind, (len(whole) - at) // token_bytes, at) == separator)
+                        for at in range(min(token_bytes, len(whole)))]
+                ends = np.sort(np.concatenate(ends)) - len(ahead)
+                yield pa.RecordBatch.from_arrays([*(pa.array([v]) for v in place), pa.array([seen]), pa.array([len(data)]), pa.array([ends.tolist()], pa.list_(pa.int64()))],
+                                                 ["file", "size", "block", "part", "bytes", "found"])
+                seen, last = seen + 1, place
+
+    parts = lines.mapInArrow(scanned, "file string, size long, block long, part long, bytes long, found array<long>")
+    file, order = Window.partitionBy("file"), Window.partitionBy("file").orderBy("block", "part")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    mark = F.when(F.sum("bytes").over(file) < F.col("size"), len(BYTE_ORDER_MARK)).otherwise(0)
+    placed = parts.select("file", "size", "block", "part", "found", (mark + F.coalesce(F.sum("bytes").over(before), F.lit(0))).alias("at"), F.lead("part").over(order).isNull().alias("final"))
+    aligned = F.filter(F.transform("found", lambda f: f + F.col("at")), lambda f: (f >= 0) & (f % token_bytes == 0))
+    ended = placed.withColumn("ends", F.transform(aligned, lambda f: F.floor(f / token_bytes)))
     last = F.when(F.size("ends") > 0, F.element_at("ends", -1) + 1)
-    scan = found.select("file", "ends", F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)).alias("ended"),
+    scan = ended.select("file", "size", "final", "ends", F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)).alias("ended"),
                         F.coalesce(F.last(last, ignorenulls=True).over(before), F.lit(0)).alias("open"))
+    tokens = F.floor(F.col("size") / token_bytes)
+    closed = F.when(F.col("final") & (F.coalesce(last, "open") < tokens), F.concat("ends", F.array(tokens))).otherwise(F.col("ends"))
     start = F.when(F.col("n") == 0, F.col("open")).otherwise(F.get("ends", F.col("n") - 1) + 1)
-    return (scan.select("file", "ended", "open", "ends", F.posexplode("ends").alias("n", "end"))
+    return (scan.withColumn("ends", closed).select("file", "ended", "open", "ends", F.posexplode("ends").alias("n", "end"))
             .select("file", (F.col("ended") + F.col("n")).alias("document"), start.alias("start"), (F.col("end") - start).alias("n_tokens")))
