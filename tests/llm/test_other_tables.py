@@ -103,6 +103,32 @@ def test_best_branch_of_each_tree(spark):
     assert threads.format_threads(messages.where("false")).collect() == []
 
 
+def test_replies_may_have_smaller_ids_than_their_parents(spark):
+    # Made-up trees with shuffled ids, one long chain, and replies in and below circles.
+    rng = np.random.default_rng(5)
+    ids = rng.permutation(400).tolist()
+    parent = {ids[i]: ids[int(rng.integers(max(0, i - 5), i))] if i % 50 else None for i in range(1, 300)} | {ids[0]: 1000}
+    parent |= {ids[i]: ids[i - 1] for i in range(301, 370)} | {ids[300]: None}
+    parent |= {ids[i]: ids[i - 1] for i in range(371, 400)} | {ids[370]: ids[376]} | {2000: 2000, 2001: 2000}
+    circles = [set(ids[370:377]), {2000}]
+    up = {i: None if any(i == min(c) for c in circles) or p not in parent else p for i, p in parent.items()}
+    wanted = set()
+    for leaf in up.keys() - set(up.values()):
+        at, above = leaf, 0
+        while at is not None:
+            wanted.add((leaf, at, above))
+            at, above = up[at], above + 1
+    found = threads.reply_paths(spark.createDataFrame(list(parent.items()), "id long, parent long")).collect()
+    assert len(found) == len(wanted) and {(r["leaf"], r["id"], r["above"]) for r in found} == wanted
+
+
+def test_branches_of_a_tree_share_its_root_whatever_the_ids(spark):
+    # Made-up chat: the root has the largest id.
+    rows = [(9, None, 5, "user", "hi", 0.0), (2, 9, 5, "assistant", "first", 3.0), (3, 9, 5, "assistant", "second", 1.0)]
+    messages = spark.createDataFrame(rows, "id long, parent long, thread long, role string, text string, score double")
+    assert [threads.read_back(r["formatted"]) for r in threads.format_threads(messages).collect()] == [[("user", "hi"), ("assistant", "first")]]
+
+
 @pytest.fixture
 def small_ranges(spark):
     """Tasks read 500 bytes of a file at most, and no whole file above that fits in a row."""

@@ -49,24 +49,44 @@ def turns_to_replies(turns: DataFrame) -> DataFrame:
             .select("id", F.when(F.col("id") > F.col("first"), F.col("id") - 1).alias("parent"), "thread", "role", "text", F.lit(0.0).alias("score")))
 
 
+def _jumps(links: DataFrame) -> tuple[list[DataFrame], DataFrame | None]:
+    """Tables of each message's ancestor 1, 2, 4, ... replies up, and the messages that end a circle.
+
+    ``links`` holds one ``parent`` for each ``id``. Once doubling the reach loses no message,
+    those left have no root: they are in or below a circle. After as many replies up as there
+    are such messages each has arrived in its circle, and the smallest id of each circle is
+    returned. Without circles there is no such table.
+    """
+    jumps = [materialize(links.select("id", "parent", F.col("id").alias("least")), "jumps")]
+    before, many = None, jumps[0].count()
+    while many:
+        if many == before and 1 << (len(jumps) - 1) >= many:
+            inside = jumps[-1].select(F.col("parent").alias("id")).distinct()
+            return jumps, jumps[-1].where("id = least").join(inside, "id", "left_semi").select("id")
+        onward = jumps[-1].select(F.col("id").alias("parent"), F.col("parent").alias("target"), F.col("least").alias("further"))
+        jumps.append(materialize(jumps[-1].join(onward, "parent").select("id", F.col("target").alias("parent"), F.least("least", "further").alias("least")), "jumps"))
+        before, many = many, jumps[-1].count()
+    return jumps[:-1], None
+
+
 def reply_paths(messages: DataFrame) -> DataFrame:
     """Every path from a message without replies up to its root: a row for each message on it.
 
-    Returns ``leaf``, ``id`` and ``above`` (replies between the two). Needs ``id`` and
-    ``parent``; a parent that is missing or no smaller than its reply is none, so links
-    can't form a circle.
+    Returns ``leaf``, ``id`` and ``above`` (replies between the two). Needs ``id`` (unique) and
+    ``parent``, in any order. A message whose parent is missing is a root. Where replies form
+    a circle, its smallest id counts as a root too, so that no message is lost.
     """
     ids = messages.select(F.col("id").alias("parent")).distinct()
-    jumps = materialize(messages.where("parent < id").select("id", "parent").distinct().join(ids, "parent", "left_semi").select("id", "parent"), "jumps")
-    leaf = messages.select("id").distinct().join(jumps.select(F.col("parent").alias("id")), "id", "left_anti")
+    links = materialize(messages.where("id is not null").join(ids, "parent", "left_semi").groupBy("id").agg(F.min("parent").alias("parent")), "links")
+    jumps, circles = _jumps(links)
+    if circles is not None:
+        links = materialize(links.join(circles, "id", "left_anti"), "links")
+        jumps, _ = _jumps(links)
+    leaf = messages.select("id").distinct().join(links.select(F.col("parent").alias("id")), "id", "left_anti")
     paths = materialize(leaf.select(F.col("id").alias("leaf"), "id", F.lit(0).alias("above")), "paths")
-    reach = 1
-    while not jumps.isEmpty():
-        further = paths.join(jumps, "id").select("leaf", F.col("parent").alias("id"), (F.col("above") + reach).alias("above"))
-        paths = materialize(paths.union(further), "paths")
-        onward = jumps.select(F.col("id").alias("parent"), F.col("parent").alias("target"))
-        jumps = materialize(jumps.join(onward, "parent").select("id", F.col("target").alias("parent")), "jumps")
-        reach *= 2
+    for n, further in enumerate(jumps):
+        reached = paths.join(further, "id").select("leaf", F.col("parent").alias("id"), (F.col("above") + (1 << n)).alias("above"))
+        paths = materialize(paths.union(reached), "paths")
     return paths
 
 
@@ -80,7 +100,7 @@ def format_threads(messages: DataFrame, branches: int = 1) -> DataFrame:
     """
     paths = reply_paths(messages)
     scored = (paths.join(messages.select("id", F.coalesce("score", F.lit(0.0)).alias("score")), "id")
-              .groupBy("leaf").agg(F.sum("score").alias("score"), F.min("id").alias("root")))
+              .groupBy("leaf").agg(F.sum("score").alias("score"), F.max_by("id", "above").alias("root")))
     best = scored.withColumn("branch", F.row_number().over(Window.partitionBy("root").orderBy(F.desc("score"), "leaf"))).where(F.col("branch") <= branches)
     rows = (paths.join(best.select("leaf", "branch"), "leaf")
             .join(messages.select("id", "thread", "role", "text"), "id"))
