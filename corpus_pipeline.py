@@ -20,10 +20,8 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep, of documents that differ in a few words, the one with the smallest id."""
-    groups = simhash.near_duplicates(docs, shingle_words=4, max_distance=4)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep, of documents that differ in a few words, one: the first by id. Those without an id come last."""
+    return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,8 +33,10 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def not_in_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more stands in the benchmark."""
     items = spark.read.parquet(f"{sf_dir.rstrip('/')}/benchmark.parquet")
-    found = contamination.contamination(docs, items, size=13, one_in=20).where("contaminated")
-    return docs.join(found.select("doc_id"), "doc_id", "left_anti")
+    # Different texts may share an id, or have none.
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    found = contamination.contamination(keyed, items, size=13, one_in=20, id_col="_key").where("contaminated")
+    return keyed.join(found.select(F.col("doc_id").alias("_key")), "_key", "left_anti").select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

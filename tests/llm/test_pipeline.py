@@ -16,3 +16,22 @@ def test_stages_keep_the_columns_and_clean_documents(spark, data_root, tmp_path)
         docs = kept
     mixed = corpus_pipeline.run(spark, str(tmp_path))
     assert mixed.where(F.col("n_words") <= 0).count() == 0 and mixed.count() > 0
+
+
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    # Made-up rows: a row twice, copies without an id, a text of its own without one, and an id that two texts share.
+    other, alone, shared = ("the cat sat on the mat all day", "rain fell over the hills in the north", "prices rose again in early spring this year")
+    rows = [(1, "one text that stands here twice over"), (1, "one text that stands here twice over"), (None, other), (None, other), (None, alone),
+            (7, shared), (7, "nobody knew where the old road went"), (9, shared), (None, shared), (8, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.one_of_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[0], (None, other), (None, alone), (7, shared), rows[6], (8, None)], key=str)
+
+
+def test_only_texts_from_the_benchmark_go(spark, tmp_path):
+    # Made-up rows: an id that a clean text shares with one from the benchmark, and texts without an id.
+    item = "how many apples are left when four of the nine are given away"
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, item), (1, "clean"), (None, f"so {item}"), (None, "clean too")], "doc_id long, text string")
+    kept = corpus_pipeline.not_in_benchmark(spark, docs, str(tmp_path)).collect()
+    assert {tuple(r) for r in kept} == {(1, "clean"), (None, "clean too")} and len(kept) == 2

@@ -10,7 +10,7 @@ them with their shard, since a broadcast of all of them would grow with the corp
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations, repeat
 
 import numpy as np
@@ -49,17 +49,17 @@ def fingerprint(text: bytes | None, shingle_words: int = 4) -> int:
     return int(np.packbits(2 * ones > count, bitorder="little").view(np.uint64)[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Return ``doc_id`` and ``fingerprint`` (the 64 bits as a signed long) of every row."""
+def fingerprints(docs: DataFrame, shingle_words: int = 4, id_col: str = "doc_id", text_col: str = "text", others: Sequence[str] = ()) -> DataFrame:
+    """Return ``doc_id``, ``fingerprint`` (the 64 bits as a signed long) and the strings in ``others`` of every row."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = (fingerprint(text.as_py(), shingle_words) for text in batch.column(1))
             bits = np.fromiter(found, np.uint64, batch.num_rows).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits)], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits), *batch.columns[2:]], ["doc_id", "fingerprint", *others])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    return rows.mapInArrow(hashed, "doc_id long, fingerprint long")
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"), *others)
+    return rows.mapInArrow(hashed, ", ".join(["doc_id long, fingerprint long", *(f"{name} string" for name in others)]))
 
 
 class BkForest:
@@ -154,6 +154,14 @@ def _filed(prints: DataFrame, max_distance: int) -> DataFrame:
             .select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "bits", "node"))
 
 
+def _groups(prints: DataFrame, max_distance: int) -> DataFrame:
+    """``bits`` and ``group`` of each different fingerprint: equal for those that link, directly or through others."""
+    # A fingerprint is its own node: ids may be missing, or shared by different texts.
+    nodes = materialize(prints.select(F.col("fingerprint").alias("bits")).distinct().withColumn("node", F.col("bits")), "nodes")
+    found = connected_components(_links(_filed(nodes, max_distance), max_distance), "a", "b")
+    return nodes.join(found, "node", "left").select("bits", F.coalesce("component", "node").alias("group"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose fingerprints link, directly or through others.
@@ -166,12 +174,31 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     smallest id of its component, or null if none has one. Other columns are ignored.
     """
     prints = materialize(fingerprints(docs, shingle_words, id_col, text_col), "fingerprints")
-    nodes = prints.groupBy(F.col("fingerprint").alias("bits")).agg(F.min("doc_id").alias("id"))
-    # A fingerprint seen only without an id still has to link others: it takes a number above all ids.
-    nodes = materialize(nodes.withColumn("node", F.coalesce("id", F.lit((1 << 63) - 1) - F.pmod(F.xxhash64("bits"), F.lit(1 << 40)))), "nodes")
-    found = connected_components(_links(_filed(nodes, max_distance), max_distance), "a", "b")
-    groups = (nodes.join(found, "node", "left")
-              .select("bits", F.coalesce(F.col("component"), F.col("node")).alias("group"), "id"))
-    groups = groups.select("bits", F.when(F.col("id").isNull() & (F.col("group") >= (1 << 63) - 1 - (1 << 40)), None).otherwise(F.col("group")).alias("component_id"))
-    return (prints.join(groups, F.col("fingerprint") == F.col("bits"))
+    least = prints.groupBy(F.col("fingerprint").alias("bits")).agg(F.min("doc_id").alias("id"))
+    groups = materialize(_groups(prints, max_distance).join(least, "bits"), "groups")
+    named = groups.join(groups.groupBy("group").agg(F.min("id").alias("component_id")), "group").select("bits", "component_id")
+    return (prints.join(named, F.col("fingerprint") == F.col("bits"))
             .select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"))
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4,
+                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Keep exactly one row of each group of :func:`near_duplicates`.
+
+    It is the one with the smallest id; rows without an id come last, and rows that share
+    one are told apart by their texts. Of rows equal in both, any one is kept.
+    """
+    digest = F.md5(F.col(text_col).cast("binary"))
+    prints = materialize(fingerprints(docs.withColumn("_digest", digest), shingle_words, id_col, text_col, ["_digest"]), "fingerprints")
+    rows = prints.groupBy("fingerprint", "doc_id", "_digest").agg(F.count("*").alias("many"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_digest", "many"))
+    least = rows.groupBy(F.col("fingerprint").alias("bits")).agg(first.alias("row"))
+    kept = (_groups(prints, max_distance).join(least, "bits").groupBy("group").agg(F.min("row").alias("row"))
+            .select(F.col("row.doc_id").alias("_id"), F.col("row._digest").alias("_text"), F.col("row.many").alias("_many")))
+    kept = materialize(kept, "kept")
+    same = F.col(id_col).cast("long").eqNullSafe(F.col("_id")) & digest.eqNullSafe(F.col("_text"))
+    once = docs.join(kept.where("_many = 1"), same, "left_semi")
+    again = kept.where("_many > 1")
+    if again.isEmpty():
+        return once
+    return once.union(docs.join(again, same).dropDuplicates(["_id", "_text"]).select(docs.columns))
