@@ -113,6 +113,17 @@ def test_repeated_passages_match_counting_all_windows(docs):
     assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["text"]) for r in found.collect()} == expected_repeats(texts(docs), 35)
 
 
+@pytest.mark.parametrize("listed", [0, 100])
+def test_texts_that_share_an_id_or_have_none_lose_only_their_own_repeats(spark, monkeypatch, listed):
+    monkeypatch.setattr(repeats, "LISTED_COPIES", listed)
+    # Made-up rows: clean texts, one of them short, under the id of a text with a repeated passage; and a row that stands twice.
+    clean, long = "a b c", " ".join(f"own{i}" for i in range(90))
+    rows = [(i, text) for i in (1, None) for text in (f"start {i} {PASSAGE} end", clean, long.replace("own", f"own{i}"))] + [(2, "x y z w v u")] * 2 + [(None, "x y z w v u")]
+    found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), 5, keep_layout=False).collect()
+    wanted = expected_repeats(dict(enumerate(t for _, t in rows)), 5)
+    assert sorted(((r["doc_id"], r["n_words"], r["n_removed"], r["text"]) for r in found), key=str) == sorted(((rows[i][0], *w) for i, w in wanted.items()), key=str)
+
+
 def test_an_overfull_sketch_loses_nothing(odd, monkeypatch):
     monkeypatch.setattr(repeats, "MAX_SKETCH_BITS", 1 << 17)
     monkeypatch.setattr(repeats, "WINDOWS_AT_ONCE", 1000)

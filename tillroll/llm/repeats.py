@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.sources.scratch import materialize
@@ -87,19 +87,24 @@ def _cells_of(number: int, steps: bytes) -> np.ndarray:
     return (np.cumsum(data, dtype=np.uint32) + np.uint32(number << 20))[data < 255]
 
 
+def _print(text_col: str) -> Column:
+    """Tells texts apart that share an id, or have none; rows equal in both lose the same words."""
+    return F.xxhash64(F.col(text_col).cast("binary"))
+
+
 def _mark_copies(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``id``, ``text``, whether the text has ``copies``, and whether the row is the ``first`` of them.
+    """``id``, ``text``, a hash ``print`` of it, whether the text has ``copies``, and whether the row is the ``first`` of them.
 
     Every window of a copied text repeats, so only the first copy's windows need
     comparing with other texts. The ``LISTED_COPIES`` texts with the most copied bytes are
     told apart so; copies of any others are compared like different texts, with the same result.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"), _print(text_col).alias("print"))
     copied = materialize(rows.where("text is not null").groupBy(F.md5("text").alias("digest"))
                          .agg(F.min("id").alias("least"), F.count("*").alias("many"), F.max(F.length("text")).alias("length"))
                          .where("many > 1").orderBy(F.desc(F.col("many") * F.col("length")), "digest").limit(LISTED_COPIES).select("digest", "least"), "copied")
     return (rows.join(F.broadcast(copied), F.md5("text") == F.col("digest"), "left")
-            .select("id", "text", F.col("digest").isNotNull().alias("copies"), (F.col("digest").isNull() | F.col("id").eqNullSafe(F.col("least"))).alias("first")))
+            .select("id", "text", "print", F.col("digest").isNotNull().alias("copies"), (F.col("digest").isNull() | F.col("id").eqNullSafe(F.col("least"))).alias("first")))
 
 
 def sketch_repeated(marked: DataFrame, size: int, row_bits: int) -> np.ndarray:
@@ -151,11 +156,12 @@ def _suspects(marked: DataFrame, size: int, row_bits: int, repeated: np.ndarray)
     starts a row. So a window shared by any number of documents stays one row a task.
     """
     sketch = marked.sparkSession.sparkContext.broadcast(repeated)
-    schema = pa.schema([("id", pa.int64()), ("start", pa.int32()), ("run", pa.int32()), ("known", pa.bool_()), ("h0", pa.int64()), ("h1", pa.int64()), ("lone", pa.int32())])
+    schema = pa.schema([("id", pa.int64()), ("print", pa.int64()), ("start", pa.int32()), ("run", pa.int32()), ("known", pa.bool_()), ("h0", pa.int64()), ("h1", pa.int64()), ("lone", pa.int32())])
 
     def grouped(held: list) -> pa.RecordBatch:
         ids = np.repeat(np.array([h[0] for h in held], np.int64), [len(h[1]) for h in held])
         none = np.repeat(np.array([h[3] for h in held], bool), [len(h[1]) for h in held])
+        prints = np.repeat(np.array([h[4] for h in held], np.int64), [len(h[1]) for h in held])
         starts, hashes = np.concatenate([h[1] for h in held]), np.concatenate([h[2] for h in held], axis=1)
         doc = np.repeat(np.arange(len(held)), [len(h[1]) for h in held])
         order = np.lexsort((hashes[1], hashes[0]))
@@ -170,7 +176,7 @@ def _suspects(marked: DataFrame, size: int, row_bits: int, repeated: np.ndarray)
         take = np.concatenate([first, lead])
         signed = hashes.view(np.int64)
         return pa.RecordBatch.from_arrays([
-            pa.array(ids[take], mask=none[take]), pa.array(starts[take].astype(np.int32)),
+            pa.array(ids[take], mask=none[take]), pa.array(prints[take]), pa.array(starts[take].astype(np.int32)),
             pa.array(np.concatenate([np.ones(len(first)), runs]).astype(np.int32)), pa.array(known[take]),
             pa.array(signed[0][take]), pa.array(signed[1][take]),
             pa.array(np.concatenate([np.zeros(len(first)), starts[lead] + 1]).astype(np.int32))], schema=schema)
@@ -178,11 +184,11 @@ def _suspects(marked: DataFrame, size: int, row_bits: int, repeated: np.ndarray)
     def suspected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         field, held, many = sketch.value, [], 0
         for batch in batches:
-            whole = []
-            for doc_id, text, copies, first in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+            whole = {}
+            for doc_id, text, mark, copies, first in zip(batch.column(0).to_pylist(), batch.column(1), *(c.to_pylist() for c in batch.columns[2:])):
                 words = (text.as_py() or b"").split()
                 if copies and len(words) >= size:
-                    whole.append({"id": doc_id, "start": 0, "run": len(words) - size + 1, "known": True, "h0": doc_id or 0, "h1": 0, "lone": 1})
+                    whole[doc_id, mark] = {"id": doc_id, "print": mark, "start": 0, "run": len(words) - size + 1, "known": True, "h0": doc_id or 0, "h1": mark, "lone": 1}
                 if not first or len(words) < size:
                     continue
                 hashes = window_hashes(words, size)
@@ -190,23 +196,23 @@ def _suspects(marked: DataFrame, size: int, row_bits: int, repeated: np.ndarray)
                 twice = ((field[cells >> 3] >> (cells & 7).astype(np.uint8)) & 1).all(axis=0)
                 if twice.any():
                     starts = np.flatnonzero(twice)
-                    held.append((doc_id or 0, starts, hashes[:, starts], doc_id is None))
+                    held.append((doc_id or 0, starts, hashes[:, starts], doc_id is None, mark))
                     many += len(starts)
                 if many >= WINDOWS_AT_ONCE // 2:
                     yield grouped(held)
                     held, many = [], 0
             if whole:
-                yield pa.RecordBatch.from_pylist(whole, schema)
+                yield pa.RecordBatch.from_pylist(list(whole.values()), schema)
         if held:
             yield grouped(held)
 
     return marked.mapInArrow(
-        suspected, "id long, start int, run int, known boolean, h0 long, h1 long, lone int")
+        suspected, "id long, print long, start int, run int, known boolean, h0 long, h1 long, lone int")
 
 
 def repeated_windows(docs: DataFrame, size: int = 35, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Return ``id`` and ``starts``: for each document with repeated windows, stretches of
-    window starts, each packed as first start * 2**32 + number of starts."""
+    """Return ``id``, ``print`` and ``starts``: for each id and text with repeated windows, stretches
+    of window starts, each packed as first start * 2**32 + number of starts."""
     total = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     most = MAX_SKETCH_BITS.bit_length() - 1 - (SKETCH_ROWS - 1).bit_length()
     row_bits = min(most, max(16, (4 * total // BYTES_PER_WORD).bit_length()))
@@ -215,7 +221,7 @@ def repeated_windows(docs: DataFrame, size: int = 35, id_col: str = "doc_id", te
     same = Window.partitionBy("h0", "h1", "lone")
     found = suspects.withColumn("many", F.count("*").over(same)).where("known or many > 1")
     packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("run")
-    return found.groupBy("id").agg(F.collect_list(packed).alias("starts"))
+    return found.groupBy("id", "print").agg(F.collect_set(packed).alias("starts"))
 
 
 def keep_unrepeated(text: bytes | None, starts: np.ndarray, size: int) -> tuple[bytes, int, int]:
@@ -239,11 +245,11 @@ def remove_repeats(docs: DataFrame, size: int = 35, keep_layout: bool = True, id
     ``keep_layout``, texts that lose nothing stay as they are. Words are runs of other
     characters than ASCII white space and are compared as they are. All occurrences go, in
     one document or several, and windows are judged on the input. Null, empty and short
-    texts have no window. Rows that share an id (or have none) share removed places, so ids
-    should be unique.
+    texts have no window. Ids may be missing or shared by different texts.
     """
-    found = repeated_windows(docs, size, id_col, text_col).toDF("_id", "_starts").hint("shuffle_hash")
-    both = docs.drop("n_words", "n_removed").join(found, F.col(id_col).cast("long").eqNullSafe(F.col("_id")), "left")
+    found = repeated_windows(docs, size, id_col, text_col).toDF("_id", "_print", "_starts").hint("shuffle_hash")
+    same = F.col(id_col).cast("long").eqNullSafe(F.col("_id")) & (_print(text_col) == F.col("_print"))
+    both = docs.drop("n_words", "n_removed").join(found, same, "left")
 
     @F.arrow_udf("struct<text: binary, n_words: long, n_removed: long>")
     def cleaned(texts: pa.Array, starts: pa.Array) -> pa.Array:
@@ -253,4 +259,4 @@ def remove_repeats(docs: DataFrame, size: int = 35, keep_layout: bool = True, id
 
     text = F.coalesce(F.col("_kept.text").cast("string"), F.col(text_col))
     return (both.withColumn("_kept", cleaned(F.col(text_col).cast("binary"), "_starts"))
-            .withColumns({text_col: text, "n_words": F.col("_kept.n_words"), "n_removed": F.col("_kept.n_removed")}).drop("_id", "_starts", "_kept"))
+            .withColumns({text_col: text, "n_words": F.col("_kept.n_words"), "n_removed": F.col("_kept.n_removed")}).drop("_id", "_print", "_starts", "_kept"))
