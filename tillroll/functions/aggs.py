@@ -20,6 +20,26 @@ def first_non_null(value: Column, *order: Column) -> Column:
     return F.min(F.when(value.isNotNull(), ordered)).getField("_value")
 
 
+def exact_total(value: Column) -> Column:
+    """Sum of money that is the same whatever order the rows are added in, as a decimal.
+
+    Amounts are added as decimals with 9 places, so equal totals compare equal and
+    amounts that cancel out give exactly 0. All NULL gives NULL; amounts that are not
+    finite are left out.
+    """
+    return F.sum(value.try_cast("decimal(28,9)"))
+
+
+def exact_sum(value: Column) -> Column:
+    """:func:`exact_total` as a double."""
+    return exact_total(value).cast("double")
+
+
+def exact_mean(value: Column) -> Column:
+    """Mean of the non-NULL values by :func:`exact_sum`; NULL if there are none."""
+    return F.try_divide(exact_sum(value), F.count(value.try_cast("decimal(28,9)")))
+
+
 def null_if_nan(col: Column) -> Column:
     """NaN becomes NULL, so it neither wins a maximum nor poisons a sum."""
     return F.when(~F.isnan(col), col)

@@ -10,7 +10,7 @@ from tillroll.operators.baskets import basket_pairs
 QUANTILES = [0.5, 0.9, 0.99]
 
 
-def approx_item_reach(clean: DataFrame, log_buckets: int = 12) -> DataFrame:
+def approx_item_reach(clean: DataFrame, log_buckets: int = 14) -> DataFrame:
     """Distinct checks per item name by HyperLogLog sketches of 2**``log_buckets`` buckets.
 
     The standard error is about 0.8 / sqrt(buckets); rare items are counted nearly

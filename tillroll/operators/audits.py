@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.aggs import null_if_nan
+from tillroll.functions.aggs import exact_sum, null_if_nan
 from tillroll.functions.text import strip_ws
 from tillroll.functions.time import sale_timestamp
 from tillroll.operators.star import MARGIN_RATES
@@ -17,7 +17,7 @@ def items_without_category(items: DataFrame, lines: DataFrame) -> DataFrame:
     missing = items.where(F.col("category_id") == 0).select(
         "item_id", "item_name", "category", "sub_category", "item_cost_center")
     per_item = lines.join(missing.select("item_id"), "item_id", "left_semi").groupBy("item_id").agg(
-        F.count(F.lit(1)).alias("n_lines"), F.sum("gross_revenue").alias("revenue"))
+        F.count(F.lit(1)).alias("n_lines"), exact_sum(F.col("gross_revenue")).alias("revenue"))
     return missing.join(per_item, "item_id", "left").select(
         "item_id", "item_name", "category", "sub_category", "item_cost_center",
         F.coalesce("n_lines", F.lit(0)).alias("n_lines"),
@@ -34,7 +34,7 @@ def unmatched_lines_report(clean: DataFrame, item_keys: DataFrame, item_rows: in
         any_null = F.col(c).isNull() if any_null is None else any_null | F.col(c).isNull()
     agg = unmatched.groupBy(*ITEM_KEY).agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.coalesce(F.sum("gross_revenue"), F.lit(0.0)).alias("revenue"))
+        F.coalesce(exact_sum(F.col("gross_revenue")), F.lit(0.0)).alias("revenue"))
     reason = F.when(any_null, F.lit("null_attribute")).otherwise(F.lit("no_positive_sale"))
     return agg.select(*ITEM_KEY, reason.alias("reason"), "n_lines", "revenue")
 
@@ -63,8 +63,7 @@ def validate_category_sheet(categories: DataFrame) -> DataFrame:
     keys = ["cat_level1", "cat_level2", "cat_cost_center"]
     dup_keys = (categories.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
                 .where(F.col("_n") > 1).drop("_n"))
-    dup = categories.join(F.broadcast(dup_keys),
-                          [categories[k].eqNullSafe(dup_keys[k]) for k in keys], "left_semi")
+    dup = categories.join(dup_keys, [categories[k].eqNullSafe(dup_keys[k]) for k in keys], "left_semi")
     problems = [dup.select("category_id", F.lit("duplicate_key").alias("problem"))]
     no_margin = ~F.coalesce(F.col("margin_group").isin(*MARGIN_RATES), F.lit(False))
     problems.append(categories.where(no_margin).select("category_id",

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.aggs import exact_sum
 from tillroll.operators.ids import Numbered
 from tillroll.operators.joins import join_sized
 from tillroll.schemas import ITEM_KEY
@@ -36,7 +37,7 @@ def named_lines(clean: DataFrame, items: Numbered) -> DataFrame:
 def basket_items(named: DataFrame) -> DataFrame:
     """Per check and item name: revenue and line count (partially aggregated per map task)."""
     return named.groupBy("check_id", "item_name").agg(
-        F.sum("gross_revenue").alias("revenue"), F.count(F.lit(1)).alias("n_lines"))
+        exact_sum(F.col("gross_revenue")).alias("revenue"), F.count(F.lit(1)).alias("n_lines"))
 
 
 def baskets(items_per_basket: DataFrame) -> DataFrame:
@@ -79,7 +80,7 @@ def pair_aggregates(pairs: DataFrame) -> DataFrame:
     """Per pair: baskets holding it, summed pair revenue and the first check."""
     return pairs.groupBy("item_a", "item_b").agg(
         F.count(F.lit(1)).alias("frequency"),
-        F.sum("pair_revenue").alias("total_revenue"),
+        exact_sum(F.col("pair_revenue")).alias("total_revenue"),
         F.min("check_id").alias("first_check_id"))
 
 
@@ -165,7 +166,7 @@ def same_site_pairs(pair_aggs: DataFrame, sites: DataFrame, sites_rows: int | No
 def item_revenue_in_multi(bir: DataFrame, sites: DataFrame, sites_rows: int | None) -> DataFrame:
     """Per item: multi-line baskets holding it and its revenue there, with its site."""
     per_item = bir.groupBy(F.col("item_name").alias("item")).agg(
-        F.count(F.lit(1)).alias("frequency"), F.sum("revenue").alias("total_revenue"))
+        F.count(F.lit(1)).alias("frequency"), exact_sum(F.col("revenue")).alias("total_revenue"))
     site = sites.select(F.col("item_name").alias("item"), "cost_center")
     joined = join_sized(per_item.where(F.col("total_revenue") > 0), site, "item", "left", sites_rows)
     return (joined.select("item", "cost_center", "frequency", "total_revenue")

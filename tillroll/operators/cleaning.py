@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.aggs import modal, null_if_nan
+from tillroll.functions.aggs import exact_sum, modal, null_if_nan
 from tillroll.functions.text import fold_accents_udf, is_ascii, split_first, strip_ws
 from tillroll.functions.time import sale_timestamp
 from tillroll.operators.joins import collect_small, join_sized
@@ -56,8 +56,11 @@ def prepare_lines(raw: DataFrame) -> DataFrame:
     return with_category_key(lines)
 
 
-def derive_columns(deduped: DataFrame) -> DataFrame:
-    """Category levels, sale timestamp and beverage flag of deduplicated lines."""
+def derive_columns(deduped: DataFrame, *more: str) -> DataFrame:
+    """Category levels, sale timestamp and beverage flag of deduplicated lines.
+
+    The columns ``more`` of ``deduped`` follow unchanged.
+    """
     main, sub = split_first(F.col("category"), ">")
     flag = F.lower(strip_ws(F.col("beverage_flag_raw")))
     return deduped.select(
@@ -67,7 +70,8 @@ def derive_columns(deduped: DataFrame) -> DataFrame:
         strip_ws(sub).alias("sub_category"),
         sale_timestamp(F.col("date"), F.col("sale_time_exact")).alias("ts"),
         F.coalesce(flag == "yes", F.lit(False)).alias("has_beverage"),
-    ).select(*CLEAN_LINE_COLUMNS)
+        *more,
+    ).select(*CLEAN_LINE_COLUMNS, *more)
 
 
 def clean_pos_lines(raw: DataFrame) -> DataFrame:
@@ -98,8 +102,8 @@ def dedupe_audit(raw: DataFrame, clean: DataFrame) -> DataFrame:
     totals = before.unionByName(after).agg(
         F.count_if(F.col("_before")).alias("rows_before"),
         F.count_if(~F.col("_before")).alias("rows_after"),
-        F.coalesce(F.sum(F.when(F.col("_before"), F.col("_rev"))), F.lit(0.0)).alias("revenue_before"),
-        F.coalesce(F.sum(F.when(~F.col("_before"), F.col("_rev"))), F.lit(0.0)).alias("revenue_after"),
+        F.coalesce(exact_sum(F.when(F.col("_before"), F.col("_rev"))), F.lit(0.0)).alias("revenue_before"),
+        F.coalesce(exact_sum(F.when(~F.col("_before"), F.col("_rev"))), F.lit(0.0)).alias("revenue_after"),
     )
     rows_removed = F.col("rows_before") - F.col("rows_after")
     revenue_removed = F.col("revenue_before") - F.col("revenue_after")

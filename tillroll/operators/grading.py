@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.functions.aggs import exact_mean
 from tillroll.functions.text import strip_ws, words
 
 GRADES = ["A", "B", "C", "D", "E"]
@@ -88,8 +89,8 @@ def grade_label_conflicts(labels: DataFrame) -> DataFrame:
 
 def price_margin_by_grade(graded_items: DataFrame) -> DataFrame:
     return graded_items.groupBy("nutri_score").agg(
-        F.count(F.lit(1)).alias("n_items"), F.avg("price").alias("avg_price"),
-        F.avg("margin").alias("avg_margin"), F.avg("est_cost").alias("avg_est_cost"))
+        F.count(F.lit(1)).alias("n_items"), exact_mean(F.col("price")).alias("avg_price"),
+        exact_mean(F.col("margin")).alias("avg_margin"), exact_mean(F.col("est_cost")).alias("avg_est_cost"))
 
 
 def grade_price_gap_by_category(graded_items: DataFrame) -> DataFrame:
@@ -97,8 +98,8 @@ def grade_price_gap_by_category(graded_items: DataFrame) -> DataFrame:
     unhealthy = F.col("nutri_score").isin("D", "E")
     agg = graded_items.where(F.col("category").isNotNull()).groupBy("category").agg(
         F.count_if(healthy).alias("n_healthy"), F.count_if(unhealthy).alias("n_unhealthy"),
-        F.avg(F.when(healthy, F.col("price"))).alias("healthy_avg_price"),
-        F.avg(F.when(unhealthy, F.col("price"))).alias("unhealthy_avg_price"))
+        exact_mean(F.when(healthy, F.col("price"))).alias("healthy_avg_price"),
+        exact_mean(F.when(unhealthy, F.col("price"))).alias("unhealthy_avg_price"))
     return agg.withColumn("gap", F.col("healthy_avg_price") - F.col("unhealthy_avg_price"))
 
 

@@ -6,11 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.aggs import exact_sum, modal
 from tillroll.sources.scratch import materialize
 
 
 def _tx_measures(with_items: bool = True) -> list:
-    out = [F.count(F.lit(1)).alias("transactions"), F.sum("total_amount").alias("revenue")]
+    out = [F.count(F.lit(1)).alias("transactions"), exact_sum(F.col("total_amount")).alias("revenue")]
     if with_items:
         out.append(F.sum("num_items").alias("items"))
     return out
@@ -48,7 +49,7 @@ def sales_by_weekday(tx: DataFrame) -> DataFrame:
 
 def site_kpis(tx: DataFrame) -> DataFrame:
     agg = tx.groupBy(F.col("transaction_cost_center").alias("cost_center")).agg(
-        F.sum("total_amount").alias("revenue"), F.count(F.lit(1)).alias("transactions"),
+        exact_sum(F.col("total_amount")).alias("revenue"), F.count(F.lit(1)).alias("transactions"),
         F.sum("num_items").alias("_items"),
         F.min(F.to_date("timestamp")).alias("first_day"),
         F.max(F.to_date("timestamp")).alias("last_day"))
@@ -78,8 +79,8 @@ def product_mix_by_site(clean: DataFrame) -> DataFrame:
     """Lines and revenue per site and main category, with the share of the site's revenue."""
     per = clean.groupBy("cost_center", "category_main").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.coalesce(F.sum("gross_revenue"), F.lit(0.0)).alias("revenue"))
-    site = per.groupBy("cost_center").agg(F.sum("revenue").alias("_site_revenue"))
+        F.coalesce(exact_sum(F.col("gross_revenue")), F.lit(0.0)).alias("revenue"))
+    site = per.groupBy("cost_center").agg(exact_sum(F.col("revenue")).alias("_site_revenue"))
     joined = per.join(site, "cost_center")
     share = F.when(F.col("_site_revenue") != 0, F.col("revenue") / F.col("_site_revenue"))
     return joined.select("cost_center", "category_main", "lines", "revenue",
@@ -93,13 +94,13 @@ def menu_ranking(items: DataFrame, lines: DataFrame) -> DataFrame:
     the order lines are added in.
     """
     per_item = lines.groupBy("item_id").agg(
-        F.sum("quantity").alias("units"), F.sum("gross_revenue").alias("revenue"),
+        F.sum("quantity").alias("units"), exact_sum(F.col("gross_revenue")).alias("revenue"),
         F.sum(F.col("est_profit").cast("decimal(38,9)")).alias("profit"))
     joined = items.select("item_id", "item_name", "item_cost_center").join(per_item, "item_id", "left")
-    filled = joined.select("item_id", "item_name", "item_cost_center",
+    filled = materialize(joined.select("item_id", "item_name", "item_cost_center",
                            F.coalesce("units", F.lit(0)).cast("long").alias("units"),
                            F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
-                           F.coalesce("profit", F.lit(0).cast("decimal(38,9)")).alias("profit"))
+                           F.coalesce("profit", F.lit(0).cast("decimal(38,9)")).alias("profit")), "menu")
     ranked = rank_desc_within(filled, "item_cost_center", "units", "rank_units")
     ranked = rank_desc_within(ranked, "item_cost_center", "profit", "rank_profit")
     return ranked.select("item_id", "item_name", "item_cost_center", "units", "revenue",
@@ -131,7 +132,7 @@ def rank_desc_within(df: DataFrame, part: str, value: str, name: str) -> DataFra
 
 def refund_summary(clean: DataFrame) -> DataFrame:
     return clean.where(F.col("gross_revenue") < 0).groupBy("cost_center", "item_name").agg(
-        F.count(F.lit(1)).alias("refund_lines"), F.sum("gross_revenue").alias("refund_amount"))
+        F.count(F.lit(1)).alias("refund_lines"), exact_sum(F.col("gross_revenue")).alias("refund_amount"))
 
 
 def beverage_attach_rate(tx: DataFrame) -> DataFrame:
@@ -152,7 +153,6 @@ def basket_size_distribution(tx: DataFrame) -> DataFrame:
 
 def item_price_history(clean: DataFrame) -> DataFrame:
     """Modal selling price per item, group, site and month (ties to the lower price)."""
-    from tillroll.functions.aggs import modal
     sold = clean.where((F.col("gross_revenue") > 0) & F.col("ts").isNotNull()
                        & F.col("item_name").isNotNull())
     return sold.groupBy("item_name", "group", "cost_center",
@@ -170,9 +170,9 @@ def healthy_share_by_site(lines: DataFrame, graded_items: DataFrame, tx: DataFra
     matched = lines.where(F.col("item_id") != 0).select("item_id", "transaction_id", "gross_revenue")
     joined = matched.join(items, "item_id").join(months, "transaction_id")
     agg = joined.groupBy("cost_center", "month").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("gross_revenue").alias("revenue"),
+        F.count(F.lit(1)).alias("lines"), exact_sum(F.col("gross_revenue")).alias("revenue"),
         F.count_if(F.col("_healthy")).alias("healthy_lines"),
-        F.coalesce(F.sum(F.when(F.col("_healthy"), F.col("gross_revenue"))), F.lit(0.0))
+        F.coalesce(exact_sum(F.when(F.col("_healthy"), F.col("gross_revenue"))), F.lit(0.0))
          .alias("healthy_revenue"))
     share = F.when(F.col("revenue") != 0, F.col("healthy_revenue") / F.col("revenue"))
     return agg.select("cost_center", "month", "lines", "revenue", "healthy_lines", "healthy_revenue",
@@ -188,7 +188,7 @@ def item_mix_by_day_part(lines: DataFrame, items: DataFrame, tx: DataFrame) -> D
     matched = lines.where(F.col("item_id") != 0).select("item_id", "transaction_id", "gross_revenue")
     joined = matched.join(names, "item_id").join(periods, "transaction_id")
     per = joined.groupBy("cost_center", "day_part", "item_name").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("gross_revenue").alias("revenue"))
+        F.count(F.lit(1)).alias("lines"), exact_sum(F.col("gross_revenue")).alias("revenue"))
     totals = per.groupBy(F.col("cost_center").alias("_cc"), F.col("day_part").alias("_dp")).agg(
         F.sum("lines").alias("_period_lines"))
     keys = [F.col("cost_center").eqNullSafe(F.col("_cc")), F.col("day_part").eqNullSafe(F.col("_dp"))]

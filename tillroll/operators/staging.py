@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.aggs import first_non_null, modal, null_if_nan
+from tillroll.functions.aggs import exact_sum, first_non_null, modal, null_if_nan
 from tillroll.functions.text import split_first, strip_ws
 from tillroll.functions.time import strict_sale_timestamp
 from tillroll.operators.ids import Numbered, number_rows
@@ -43,7 +43,7 @@ def staging_transactions(lines: DataFrame) -> DataFrame:
     order = F.col("src_row")
     tx = lines.groupBy("check_id").agg(
         first_non_null(F.col("timestamp"), order).alias("timestamp"),
-        F.coalesce(F.sum("gross_revenue"), F.lit(0.0)).alias("total_amount"),
+        F.coalesce(exact_sum(F.col("gross_revenue")), F.lit(0.0)).alias("total_amount"),
         F.count("item_name").alias("num_items"),
         first_non_null(F.col("cost_center"), order).alias("cost_center"),
         first_non_null(F.col("day_part"), order).alias("day_part"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.aggs import first_non_null, modal
+from tillroll.functions.aggs import exact_sum, first_non_null, modal
 from tillroll.operators.ids import Numbered
 from tillroll.operators.joins import broadcast_limit, collect_small, join_sized
 from tillroll.schemas import (DIM_ITEMS_COLUMNS, FACT_LINE_ITEMS_COLUMNS,
@@ -86,7 +86,7 @@ def check_rollup(clean: DataFrame) -> DataFrame:
     order = [F.col(c) for c in CHECK_FIRST_ORDER]
     return clean.groupBy("check_id").agg(
         first_non_null(F.col("ts"), *order).alias("timestamp"),
-        F.coalesce(F.sum("gross_revenue"), F.lit(0.0)).alias("total_amount"),
+        F.coalesce(exact_sum(F.col("gross_revenue")), F.lit(0.0)).alias("total_amount"),
         F.count(F.lit(1)).alias("num_items"),
         first_non_null(F.col("cost_center"), *order).alias("transaction_cost_center"),
         modal(F.col("group")).alias("top_group"),

@@ -63,7 +63,7 @@ GROUP BY item_name
 BASKET_ITEM_REVENUE_SQL = f"""
 WITH n AS ({NAMED_LINES_SQL}),
 multi AS (SELECT transaction_id FROM n GROUP BY transaction_id HAVING count(*) > 1)
-SELECT transaction_id, item_name, sum(gross_revenue) AS revenue, count(*) AS n_lines
+SELECT transaction_id, item_name, sum(gross_revenue::DECIMAL(28, 9))::DOUBLE AS revenue, count(*) AS n_lines
 FROM n WHERE transaction_id IN (SELECT transaction_id FROM multi)
 GROUP BY ALL
 """
@@ -76,7 +76,7 @@ FROM r a JOIN r b ON a.transaction_id = b.transaction_id AND a.item_name < b.ite
 """
 
 PAIR_TOTALS_SQL = f"""
-SELECT item_a, item_b, count(*) AS frequency, sum(pair_revenue) AS total_revenue
+SELECT item_a, item_b, count(*) AS frequency, sum(pair_revenue::DECIMAL(28, 9))::DOUBLE AS total_revenue
 FROM ({BASKET_PAIR_REVENUE_SQL}) GROUP BY ALL
 """
 
@@ -102,7 +102,7 @@ ORDER BY p.total_revenue DESC, p.item_a, p.item_b
 
 ITEM_REVENUE_IN_MULTI_SQL = f"""
 WITH r AS (
-  SELECT item_name AS item, count(*) AS frequency, sum(revenue) AS total_revenue
+  SELECT item_name AS item, count(*) AS frequency, sum(revenue::DECIMAL(28, 9))::DOUBLE AS total_revenue
   FROM ({BASKET_ITEM_REVENUE_SQL}) GROUP BY item_name)
 SELECT r.item, s.cost_center, r.frequency, r.total_revenue
 FROM r LEFT JOIN ({ITEM_SITE_SQL}) s ON s.item_name = r.item
@@ -167,3 +167,14 @@ l AS ({LIFT_SCENARIOS_SQL})
 SELECT sc.scenario, coalesce(sum(l.total_lift), 0)::DOUBLE AS total_lift
 FROM sc LEFT JOIN l ON l.scenario = sc.scenario GROUP BY sc.scenario
 """
+
+COMBO_BREAK_EVEN_SQL = f"""
+WITH l AS ({LIFT_SCENARIOS_FULL_SCOPE_SQL}),
+p AS (SELECT item_name, avg(price) AS price FROM ({DIM_ITEMS_SQL}) GROUP BY item_name),
+x AS (
+  SELECT t.rank, t.item_a, t.item_b, t.frequency, l.solo_a, l.solo_b,
+    t.frequency * (pa.price + pb.price) * (1 - 0.85::DOUBLE) AS given_away, l.total_lift / l.rate AS full_gain
+  FROM ({TOP_50_PAIRS_SQL}) t JOIN l ON l.rank = t.rank AND l.scenario = 'Base'
+  JOIN p pa ON pa.item_name = t.item_a JOIN p pb ON pb.item_name = t.item_b)
+SELECT *, CASE WHEN full_gain <> 0 THEN given_away / full_gain END AS break_even_uptake FROM x
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.functions.aggs import null_if_nan
+from tillroll.functions.aggs import exact_sum, null_if_nan
 from tillroll.functions.time import clock_hour, sale_timestamp
 from tillroll.operators.cleaning import prepare_lines
 from tillroll.operators.ids import number_rows
@@ -82,7 +82,7 @@ def stream_site_hourly_revenue(spark: SparkSession, tables_dir: str,
                            null_if_nan(F.col("gross_revenue")).alias("rev"))
               .where(F.col("hour_start").isNotNull() & F.col("cost_center").isNotNull())
               .groupBy("cost_center", "hour_start")
-              .agg(F.count(F.lit(1)).alias("lines"), F.sum("rev").alias("revenue")))
+              .agg(F.count(F.lit(1)).alias("lines"), exact_sum(F.col("rev")).alias("revenue")))
 
     def replace(batch: DataFrame, batch_id: int) -> None:
         store.publish({"site_hourly": batch.select(
