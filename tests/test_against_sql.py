@@ -7,7 +7,7 @@ import pytest
 
 from compare import compare_frames, duckdb_for
 from tillroll.plans import (etl, etl_sql, grading, grading_sql, incremental, landing, landing_sql,
-                            market_basket, market_basket_sql, reports, reports_sql)
+                            market_basket, market_basket_sql, menus, menus_sql, reports, reports_sql)
 from tillroll.streaming import pos_streams, pos_streams_sql
 
 CASES = [
@@ -16,6 +16,7 @@ CASES = [
     (etl.build_dim_categories, etl_sql.DIM_CATEGORIES_SQL),
     (etl.build_dim_items, etl_sql.DIM_ITEMS_SQL),
     (etl.build_fact_transactions, etl_sql.FACT_TRANSACTIONS_SQL),
+    (etl.build_fact_visits, etl_sql.FACT_VISITS_SQL),
     (etl.build_fact_line_items, etl_sql.FACT_LINE_ITEMS_SQL),
     (etl.quantity_audit, etl_sql.QUANTITY_AUDIT_SQL),
     (market_basket.basket_lists, market_basket_sql.BASKET_LISTS_SQL),
@@ -37,6 +38,10 @@ CASES = [
     (market_basket.lift_scenarios, market_basket_sql.LIFT_SCENARIOS_SQL),
     (market_basket.scenario_totals, market_basket_sql.SCENARIO_TOTALS_SQL),
     (market_basket.lift_scenarios_full_scope, market_basket_sql.LIFT_SCENARIOS_FULL_SCOPE_SQL),
+    (market_basket.combo_break_even, market_basket_sql.COMBO_BREAK_EVEN_SQL),
+    (menus.harmonize_site_menus, menus_sql.HARMONIZE_SITE_MENUS_SQL),
+    (menus.price_change_response, menus_sql.PRICE_CHANGE_RESPONSE_SQL),
+    (menus.healthy_price_plan, menus_sql.HEALTHY_PRICE_PLAN_SQL),
     (grading.rule_grade_items, grading_sql.RULE_GRADE_ITEMS_SQL),
     (grading.validate_grade_replies, grading_sql.VALIDATE_GRADE_REPLIES_SQL),
     (grading.latest_item_grades, grading_sql.LATEST_ITEM_GRADES_SQL),

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from tillroll.__main__ import settings
+from tillroll.__main__ import preview, settings
 from tillroll.operators.reports import rank_desc_within
 from tillroll.plans import etl
 from tillroll.plans import market_basket as mb
@@ -44,3 +44,9 @@ def test_transactions_by_number_and_day(spark, data_root):
     assert 0 < pairs[0] < pairs[1]
     with pytest.raises(ValueError, match="check_id first"):
         mb.top_pairs(spark, tables, transaction_key="date")
+
+
+def test_preview_shows_the_same_rows_every_time(spark):
+    rows = spark.range(1000).selectExpr("id % 7 as a", "id", "map('k', id) as m")
+    assert preview(rows.repartition(3), 5).collect() == preview(rows.repartition(8, "id"), 5).collect()
+    assert [r["id"] for r in preview(rows, 3).collect()] == [0, 7, 14]

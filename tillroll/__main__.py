@@ -6,7 +6,7 @@ JOB is a job name such as ``top_pairs`` or ``load_star_schema`` (see
 ``python -m tillroll --list``); TABLES_DIR is the landing folder holding the
 input tables. ``--set`` gives a job's own parameters other values, such as
 ``--set pairs=20``. With ``--output`` the result is written to a new folder;
-otherwise its first rows are shown.
+otherwise its first rows are shown, sorted by its columns.
 """
 
 from __future__ import annotations
@@ -15,10 +15,10 @@ import argparse
 import inspect
 import sys
 
-from tillroll.plans import etl, grading, incremental, landing, market_basket, patterns, reports
+from tillroll.plans import etl, grading, incremental, landing, market_basket, menus, patterns, refresh, reports
 from tillroll.streaming import pos_streams
 
-_MODULES = [etl, landing, market_basket, grading, reports, patterns, incremental, pos_streams]
+_MODULES = [etl, landing, market_basket, menus, grading, reports, patterns, incremental, refresh, pos_streams]
 
 
 def jobs() -> dict:
@@ -45,6 +45,11 @@ def settings(job, given: list[str]) -> dict:
     return found
 
 
+def preview(result, rows: int = 50):
+    """The first rows by all columns in turn, so that every run shows the same ones."""
+    return result.orderBy(*[f.name for f in result.schema if f.dataType.typeName() not in ("map", "variant")]).limit(rows)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m tillroll", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", nargs="?")
@@ -80,7 +85,7 @@ def main(argv: list[str] | None = None) -> int:
         else:
             writer.parquet(args.output)
     else:
-        result.show(50, truncate=False)
+        preview(result).show(50, truncate=False)
     spark.stop()
     return 0
 

@@ -48,3 +48,18 @@ def clock_hour(ts: Column) -> Column:
     """The start of a timestamp's hour, whatever the session's time zone."""
     zero = F.lit(0)
     return F.try_make_timestamp_ntz(F.year(ts), F.month(ts), F.day(ts), F.hour(ts), zero, zero.cast("decimal(8,6)"))
+
+
+# 'yyyy-MM-dd', with or without midnight after it; or 'M/d/yyyy' with one or two digits for month and day.
+_DAY_ISO = r"^(\d{4})-(\d{2})-(\d{2})(?: 00:00:00)?\z"
+_DAY_US = r"^(\d{1,2})/(\d{1,2})/(\d{4})\z"
+
+
+def sale_day(text: Column) -> Column:
+    """The day that a till's date text names in any of the shapes the tills write; else NULL."""
+    def day(pattern: str, year: int, month: int, day_: int) -> Column:
+        parts = [F.regexp_extract(text, pattern, i).cast("int") for i in (year, month, day_)]
+        zero = F.lit(0)
+        return F.to_date(F.try_make_timestamp_ntz(*parts, zero, zero, zero.cast("decimal(8,6)")))
+
+    return F.when(text.rlike(_DAY_ISO), day(_DAY_ISO, 1, 2, 3)).when(text.rlike(_DAY_US), day(_DAY_US, 3, 1, 2))

@@ -42,6 +42,12 @@ def build_fact_transactions(spark: SparkSession, tables_dir: str, transaction_ke
     return PosWarehouse.for_input(spark, tables_dir, transaction_key).transactions_table
 
 
+def build_fact_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transaction fact by visit: a receipt number used on another day or at another site is another sale."""
+    visits = PosWarehouse.for_input(spark, tables_dir, "check_id,sale_day,site").fact_transactions.frame
+    return visits.select("check_id.*", "timestamp", "total_amount", "num_items", "top_group", "has_beverage", "day_part")
+
+
 def build_fact_line_items(spark: SparkSession, tables_dir: str, transaction_key: str = "check_id") -> DataFrame:
     """Line fact with transaction and item keys, cost, profit and quantity."""
     return PosWarehouse.for_input(spark, tables_dir, transaction_key).fact_line_items

@@ -164,6 +164,32 @@ SELECT row_number() OVER (ORDER BY tx.check_id) AS transaction_id, tx.check_id,
 FROM tx LEFT JOIN group_mode g USING (check_id)
 """
 
+# Receipts split by the day and site of their lines.
+FACT_VISITS_SQL = rf"""
+WITH clean AS (
+  SELECT *, regexp_replace(cost_center, '^\s+|\s+$', '', 'g') AS site,
+    CASE WHEN regexp_full_match(date, '\d{{4}}-\d{{2}}-\d{{2}}( 00:00:00)?') THEN try_cast(substr(date, 1, 10) AS DATE)
+         WHEN regexp_full_match(date, '\d{{1,2}}/\d{{1,2}}/\d{{4}}')
+         THEN try_cast(split_part(date, '/', 3) || '-' || lpad(split_part(date, '/', 1), 2, '0') || '-' || lpad(split_part(date, '/', 2), 2, '0') AS DATE)
+    END AS sale_day
+  FROM ({CLEAN_POS_LINES_SQL})),
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY check_id, sale_day, site ORDER BY item_name, date, sale_time_exact,
+                               beverage_flag_raw, cost_center, category_key) AS o
+  FROM clean),
+votes AS (SELECT check_id, sale_day, site, "group" AS v, count(*) AS n FROM clean GROUP BY ALL),
+top AS (SELECT check_id, sale_day, site, first(v ORDER BY n DESC, v) AS top_group FROM votes WHERE v IS NOT NULL GROUP BY ALL),
+visits AS (
+  SELECT check_id, sale_day, site, arg_min(ts, o) FILTER (WHERE ts IS NOT NULL) AS "timestamp",
+    coalesce(sum(gross_revenue), 0)::DOUBLE AS total_amount, count(*) AS num_items,
+    arg_min(has_beverage, o) FILTER (WHERE has_beverage IS NOT NULL) AS has_beverage,
+    arg_min(day_part, o) FILTER (WHERE day_part IS NOT NULL) AS day_part
+  FROM ordered GROUP BY ALL)
+SELECT v.check_id, v.sale_day, v.site, "timestamp", total_amount, num_items, top_group, has_beverage, day_part
+FROM visits v LEFT JOIN top t
+  ON t.check_id = v.check_id AND t.site = v.site AND t.sale_day IS NOT DISTINCT FROM v.sale_day
+"""
+
 FACT_LINE_ITEMS_SQL = f"""
 WITH clean AS ({CLEAN_POS_LINES_SQL}),
 items AS ({DIM_ITEMS_SQL}),

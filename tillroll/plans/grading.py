@@ -39,7 +39,7 @@ def grade_label_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return grading.grade_label_conflicts(Tables(spark, tables_dir).grade_labels)
 
 
-def _rule_graded_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rule_graded_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     items = PosWarehouse.for_input(spark, tables_dir).dim_items.frame
     return items.withColumn("nutri_score", grading.rule_grade(
         F.col("item_name"), F.col("category"), F.col("sub_category")))
@@ -47,12 +47,12 @@ def _rule_graded_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def price_margin_by_grade(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Average price, margin and unit cost per rule grade."""
-    return grading.price_margin_by_grade(_rule_graded_items(spark, tables_dir))
+    return grading.price_margin_by_grade(rule_graded_items(spark, tables_dir))
 
 
 def grade_price_gap_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per main category, healthy (A/B) against unhealthy (D/E) average price."""
-    return grading.grade_price_gap_by_category(_rule_graded_items(spark, tables_dir))
+    return grading.grade_price_gap_by_category(rule_graded_items(spark, tables_dir))
 
 
 def _grade_and_join(items: DataFrame, graded_distinct: DataFrame) -> DataFrame:

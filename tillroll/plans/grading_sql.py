@@ -48,14 +48,14 @@ FROM grade_labels GROUP BY ALL
 HAVING count(DISTINCT nutri_score) >= 2
 """
 
-_GRADED_ITEMS = f"""
+GRADED_ITEMS_SQL = f"""
 SELECT i.*, g.nutri_score FROM ({DIM_ITEMS_SQL}) i JOIN ({RULE_GRADE_ITEMS_SQL}) g USING (item_id)
 """
 
 PRICE_MARGIN_BY_GRADE_SQL = f"""
 SELECT nutri_score, count(*) AS n_items, avg(price) AS avg_price, avg(margin) AS avg_margin,
   avg(est_cost) AS avg_est_cost
-FROM ({_GRADED_ITEMS}) GROUP BY nutri_score
+FROM ({GRADED_ITEMS_SQL}) GROUP BY nutri_score
 """
 
 GRADE_PRICE_GAP_BY_CATEGORY_SQL = f"""
@@ -66,7 +66,7 @@ SELECT category,
   avg(price) FILTER (WHERE nutri_score IN ('D', 'E')) AS unhealthy_avg_price,
   avg(price) FILTER (WHERE nutri_score IN ('A', 'B'))
     - avg(price) FILTER (WHERE nutri_score IN ('D', 'E')) AS gap
-FROM ({_GRADED_ITEMS}) WHERE category IS NOT NULL GROUP BY category
+FROM ({GRADED_ITEMS_SQL}) WHERE category IS NOT NULL GROUP BY category
 """
 
-PUBLISH_GRADED_ITEMS_SQL = _GRADED_ITEMS
+PUBLISH_GRADED_ITEMS_SQL = GRADED_ITEMS_SQL

@@ -16,12 +16,13 @@ from pyspark.sql import types as T
 from tillroll.operators.cleaning import prepare_lines
 from tillroll.operators.line_state import (STATE_COLUMNS, cleaned_from_state, line_state,
                                            merge_states, state_part)
+from tillroll.sources.exports import ExportLines
 from tillroll.sources.scratch import materialize
 from tillroll.sources.store import TableStore, default_store_root
 from tillroll.sources.tables import Tables
 
 _PART_PREFIX = "lines_"
-_APPLIED = T.StructType([T.StructField("unit_id", T.StringType())])
+_UNIT_PREFIX = "unit/"
 
 
 class LineStateStore:
@@ -34,9 +35,7 @@ class LineStateStore:
 
     def applied(self, paths: dict[str, str] | None = None) -> set[str]:
         paths = self.store.current() if paths is None else paths
-        if "applied" not in paths:
-            return set()
-        return {r["unit_id"] for r in self.spark.read.parquet(paths["applied"]).collect()}
+        return {name.removeprefix(_UNIT_PREFIX) for name in paths if name.startswith(_UNIT_PREFIX)}
 
     def _read_parts(self, paths: list[str]) -> DataFrame:
         """State rows of the given part folders (the part is derived from the date)."""
@@ -58,17 +57,20 @@ class LineStateStore:
             state = self.spark.createDataFrame([], line_state_schema(self.spark))
         return cleaned_from_state(state)
 
-    def apply(self, unit_id: str, prepared_lines: DataFrame, derived=None) -> bool:
-        """Merge prepared lines as unit ``unit_id``; False when already applied.
+    def apply(self, unit_id: str, prepared_lines: DataFrame | None, derived=None) -> bool:
+        """Merge prepared lines (None: no lines) as unit ``unit_id``; False when already applied.
 
         ``derived(before, after, partial)`` may return further tables computed
         from the state before and after the merge (name -> folder maps) and the
         merged unit's own state; they are published in the same commit.
         """
         paths = self.store.current()
-        done = self.applied(paths)
-        if unit_id in done:
+        unit = {_UNIT_PREFIX + unit_id: ""}  # the commit itself records the unit
+        if unit.keys() <= paths.keys():
             return False
+        if prepared_lines is None:
+            self.store.publish({}, written=unit)
+            return True
         partial = materialize(line_state(prepared_lines), "unit")
         touched = [r["part"] for r in partial.select("part").distinct().collect()]
         existing = [paths[_PART_PREFIX + p] for p in touched if _PART_PREFIX + p in paths]
@@ -80,11 +82,8 @@ class LineStateStore:
         folder = self.store.new_folder("lines")
         merge_states(merged).write.mode("errorifexists").partitionBy("part").parquet(folder)
         written = {_PART_PREFIX + p: f"{folder}/part={p}" for p in touched}
-        applied = self.spark.createDataFrame([(u,) for u in sorted(done | {unit_id})], _APPLIED)
-        tables = {"applied": applied}
-        if derived is not None:
-            tables.update(derived(paths, {**paths, **written}, partial))
-        self.store.publish(tables, written=written)
+        tables = derived(paths, {**paths, **written}, partial) if derived is not None else {}
+        self.store.publish(tables, written=written | unit)
         return True
 
     def cleaned(self) -> DataFrame:
@@ -103,18 +102,16 @@ def incremental_pos_merge(spark: SparkSession, tables_dir: str,
     cleaned lines and return the resulting table."""
     tables = Tables(spark, tables_dir)
     root = store_root or default_store_root(spark, "incremental_lines", tables_dir)
-    manifest = (tables.export_files.select("file_id", "src_file", "exported_at")
-                .orderBy("exported_at", "file_id").collect())  # one row per export file
-    lines = tables.pos_lines
-    content = F.sum(F.xxhash64(*lines.columns).cast("decimal(38,0)")).cast("string")
-    now = {r[0]: f"{r[1]}:{r[2]}" for r in lines.groupBy("src_file").agg(F.count(F.lit(1)), content).collect()}
-    units = {f"file:{f['file_id']}:{now.get(f['src_file'], '0')}": f["src_file"] for f in manifest}
+    lines = ExportLines(tables.pos_lines, tables.export_files)
+    units = {f"file:{file_id}:{lines.content(name)}": (file_id, name) for file_id, name in lines.listed()}
     generation = 0
     while True:  # a state that holds a file with other lines than it has now is passed over
         state = LineStateStore(spark, f"{root}/g{generation}")
-        if state.applied() <= units.keys():
+        done = state.applied()
+        if done <= units.keys():
             break
         generation += 1
-    for unit, src_file in units.items():
-        state.apply(unit, prepare_lines(lines.where(F.col("src_file") == src_file)))
+    ids, names = {units[u][0] for u in done}, {units[u][1] for u in done}
+    for file_id, name, own in lines.after(ids, names):
+        state.apply(f"file:{file_id}:{lines.content(name)}", None if own is None else prepare_lines(own))
     return state.cleaned()

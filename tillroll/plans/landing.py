@@ -100,6 +100,10 @@ _COUNTS = T.StructType([T.StructField("table_name", T.StringType()),
                         T.StructField("row_count", T.LongType())])
 
 
+#: What the published star tables were built from, and where they lie.
+_STAR_SOURCE = "source string, table_name string, path string"
+
+
 def load_star_schema(spark: SparkSession, tables_dir: str,
                      store_root: str | None = None, transaction_key: str = "check_id") -> DataFrame:
     """Build the four star tables over the whole input, publish them together,
@@ -114,11 +118,33 @@ def load_star_schema(spark: SparkSession, tables_dir: str,
         "fact_line_items": wh.fact_line_items,
     }
     store = TableStore(spark, store_root or default_store_root(spark, "warehouse", tables_dir))
-    store.publish(tables)
+    paths = store.publish(tables)
+    source = [(f"{wh.source} by {transaction_key}", name, paths[name]) for name in tables]
+    store.publish({"star_source": spark.createDataFrame(source, _STAR_SOURCE)})
     counts = [(name, store.read(name).count()) for name in tables]
     return spark.createDataFrame(counts, _COUNTS)
 
 
+def published_star(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> dict[str, DataFrame]:
+    """The four star tables as published by :func:`load_star_schema`, by name.
+
+    They are published first if they are missing or were built from another state of the input.
+    """
+    source = f"{PosWarehouse.for_input(spark, tables_dir).source} by check_id"
+    store = TableStore(spark, store_root or default_store_root(spark, "warehouse", tables_dir))
+
+    def found() -> dict[str, str]:
+        if "star_source" not in store.current():
+            return {}
+        return {r["table_name"]: r["path"] for r in store.read("star_source").collect() if r["source"] == source}
+
+    paths = found()
+    if not paths:
+        load_star_schema(spark, tables_dir, store_root)
+        paths = found()
+    return {name: spark.read.parquet(path) for name, path in paths.items()}
+
+
 # Header text of the two BI report files.
 SAME_SITE_PAIRS_HEADERS = ["Cost Center", "Item1", "Item2", "Frequency", "Total Revenue"]
 ITEM_REVENUE_IN_MULTI_HEADERS = ["Item", "Cost Center", "Frequency", "Total Revenue"]

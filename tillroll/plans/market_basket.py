@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import baskets as bk
 from tillroll.operators import lift
+from tillroll.plans.landing import published_star
 from tillroll.plans.warehouse import PosWarehouse
+from tillroll.sources.scratch import materialize
 
 
 def basket_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,3 +121,17 @@ def lift_scenarios_full_scope(spark: SparkSession, tables_dir: str) -> DataFrame
     wh = PosWarehouse.for_input(spark, tables_dir)
     top = wh.top_pairs(50)
     return lift.lift_scenarios(top, wh.solo_counts(50), wh.unit_profit)
+
+
+def combo_break_even(spark: SparkSession, tables_dir: str, store_root: str | None = None, pairs: int = 50,
+                     price_factor: float = 0.85, uplift: float = 1.2) -> DataFrame:
+    """The uptake at which a combo price earns back what it gives away, for the ``pairs`` top pairs.
+
+    Starts from the published star tables, and publishes them if need be.
+    """
+    star = published_star(spark, tables_dir, store_root)
+    named = star["fact_line_items"].join(star["dim_items"].select("item_id", "item_name"), "item_id")
+    items = materialize(bk.basket_items(named.withColumnRenamed("transaction_id", "check_id")), "basket-items")
+    top = materialize(bk.top_pairs(bk.pair_aggregates(bk.basket_pairs(items)), pairs), "top-pairs")
+    solo = bk.solo_counts(bk.single_baskets(bk.baskets(items)), bk.pair_members(top))
+    return lift.break_even(top, solo, star["dim_items"], price_factor, uplift)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import audits, reports
+from tillroll.operators import audits, forecast, reports
 from tillroll.plans.warehouse import PosWarehouse
 from tillroll.sources.tables import Tables
 
@@ -29,6 +29,11 @@ def sales_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.sales_by_month(_tx(spark, tables_dir))
 
 
+def forecast_site_revenue(spark: SparkSession, tables_dir: str, days: int = 28) -> DataFrame:
+    """Each site's daily revenue forecast for the next ``days`` days, and for the last ones to prove it on."""
+    return forecast.forecast_revenue(forecast.daily_revenue(PosWarehouse.for_input(spark, tables_dir).clean_lines), days)
+
+
 def sales_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions and revenue per site and day of week (1 = Monday)."""
     return reports.sales_by_weekday(_tx(spark, tables_dir))

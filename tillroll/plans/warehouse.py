@@ -30,6 +30,9 @@ from tillroll.sources.tables import Tables, input_fingerprint
 #: Modules that decide what the published stages hold; stages of other code are not reused.
 _STAGE_CODE = [schemas, aggs, text, time, bk, cleaning, ids, joins, star]
 
+#: What a transaction key may name besides the raw columns of :data:`schemas.LINE_KEY`.
+KEY_EXPRESSIONS = {"sale_day": lambda: time.sale_day(F.col("date")), "site": lambda: text.strip_ws(F.col("cost_center"))}
+
 # Aim for partitions of about this many input bytes when numbering facts.
 TARGET_PARTITION_BYTES = 128 * 1024 * 1024
 
@@ -51,8 +54,10 @@ class PosWarehouse:
         cached = cls._shared.get(key)
         if cached is None or cached[0] != fingerprint:
             made_from = repr((fingerprint, [inspect.getsource(m) for m in _STAGE_CODE]))
-            root = f"{default_store_root(spark, 'stages', tables_dir)}/{hashlib.sha1(made_from.encode()).hexdigest()[:16]}"
-            cached = (fingerprint, cls(spark, tables_dir, TableStore(spark, root), transaction_key))
+            source = hashlib.sha1(made_from.encode()).hexdigest()[:16]
+            store = TableStore(spark, f"{default_store_root(spark, 'stages', tables_dir)}/{source}")
+            cached = (fingerprint, cls(spark, tables_dir, store, transaction_key))
+            cached[1].source = source
             cls._shared[key] = cached
         return cached[1]
 
@@ -61,16 +66,18 @@ class PosWarehouse:
         """``store`` keeps the stages for later sessions; without one they are scratch tables.
 
         ``transaction_key`` names the columns of the cleaned lines, comma-separated, that
-        tell transactions apart. Tills reuse receipt numbers, so "check_id,date" splits
-        what the number alone merges.
+        tell transactions apart. Tills reuse receipt numbers, so "check_id,sale_day,site"
+        splits what the number alone merges; ``sale_day`` is the day that the date text
+        means, whatever its shape, and ``site`` the cost center without padding.
         """
         self.transaction_key = [c.strip() for c in transaction_key.split(",")]
-        if self.transaction_key[0] != "check_id" or not set(self.transaction_key) <= set(schemas.LINE_KEY):
-            raise ValueError(f"transaction_key takes check_id first, then any of {', '.join(schemas.LINE_KEY[1:])}")
+        if self.transaction_key[0] != "check_id" or not set(self.transaction_key) <= {*schemas.LINE_KEY, *KEY_EXPRESSIONS}:
+            raise ValueError(f"transaction_key takes check_id first, then any of {', '.join([*schemas.LINE_KEY[1:], *KEY_EXPRESSIONS])}")
         self.spark = spark
         self.tables_dir = tables_dir
         self.tables = Tables(spark, tables_dir)
         self.store = store
+        self.source = ""  # names the input and the code that the stages are built from
 
     def _stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The written stage ``name``, built unless the store has it."""
@@ -126,7 +133,7 @@ class PosWarehouse:
         """``lines`` whose check_id holds the whole transaction key."""
         if self.transaction_key == ["check_id"]:
             return lines
-        return lines.withColumn("check_id", F.struct(*self.transaction_key))
+        return lines.withColumn("check_id", F.struct(*[KEY_EXPRESSIONS[c]().alias(c) if c in KEY_EXPRESSIONS else c for c in self.transaction_key]))
 
     def _keyed_stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         return self._stage("_".join([name, *self.transaction_key[1:]]), build)

@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 from tillroll.session import shared_dir
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+def materialize(df: DataFrame, label: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` to a new folder in the shared folder and return it read back."""
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/tillroll/scratch/{time.time_ns()}-{uuid.uuid4().hex[:8]}-{label}"
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    df.write.mode("errorifexists").parquet(path, partitionBy=partition_by)
+    return spark.read.schema(df.schema).parquet(path)

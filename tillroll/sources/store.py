@@ -16,7 +16,6 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.session import shared_dir
@@ -30,7 +29,7 @@ _COMMIT_SCHEMA = T.StructType([
 
 
 # Layout version of stored state; a new layout starts from fresh folders.
-STORE_FORMAT = "v2"
+STORE_FORMAT = "v3"
 
 
 def default_store_root(spark: SparkSession, name: str, input_dir: str) -> str:
@@ -65,22 +64,26 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-
-    def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/commits/*")
-        except Exception as exc:  # no commit yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
+        self._seen: set[str] = set()  # commits already read; they never change
+        self._newest: dict[str, tuple[int, str, str]] = {}
+
+    def _unread(self) -> list[str]:
+        """Folders of the commits not read so far."""
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/commits")
+        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(folder):
+            return []
+        return [f"{self.root}/commits/{s.getPath().getName()}" for s in fs.listStatus(folder)
+                if s.getPath().getName() not in self._seen]
 
     def current(self) -> dict[str, str]:
         """Table name -> folder of its current contents (empty before the first publish)."""
-        commits = self._commits()
-        if commits is None:
-            return {}
-        newest = F.max_by("path", F.struct("committed_at", "version"))
-        return dict(commits.groupBy("table_name").agg(newest).collect())
+        unread = self._unread()
+        if unread:
+            for version, committed_at, name, path in self.spark.read.schema(_COMMIT_SCHEMA).json(unread).collect():
+                self._seen.add(version)
+                self._newest[name] = max(self._newest.get(name, (0, "", "")), (committed_at, version, path))
+        return {name: path for name, (_, _, path) in self._newest.items()}
 
     def new_folder(self, name: str) -> str:
         """A fresh folder under this store for a table written outside
