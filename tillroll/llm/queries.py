@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import contamination as dc
-from tillroll.llm import language, mixing, neighbours, repeats, reputation, simhash, toxicity
+from tillroll.llm import centroids, language, mixing, neighbours, repeats, reputation, simhash, toxicity
 
 #: Sources take these weights in turn.
 SOURCE_WEIGHTS = [5, 2, 1]
@@ -73,6 +73,12 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     return neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"), k=10)
 
 
+def clustered_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cluster all embeddings around sixteen centroids."""
+    found = centroids.cluster(_table(spark, sf_dir, "embeddings"), count=16, rounds=3)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+
+
 def mixed_document_sizes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document a mix of one and a half times the corpus takes."""
     return mixing.mixed_sizes(_table(spark, sf_dir, "documents"), SOURCE_WEIGHTS)
