@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import contamination as dc
-from tillroll.llm import centroids, collocations, language, mixing, neighbours, repeats, reputation, simhash, toxicity
+from tillroll.llm import centroids, collocations, language, mixing, neighbours, pages, repeats, reputation, simhash, toxicity
 
 #: Sources take these weights in turn.
 SOURCE_WEIGHTS = [5, 2, 1]
@@ -73,6 +73,11 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     return neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"), k=10)
 
 
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return pages.extract_text(_table(spark, sf_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
 def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The phrases of each language whose words keep to each other most."""
     return collocations.collocations(_table(spark, sf_dir, "documents"), least=30, top=2000)
