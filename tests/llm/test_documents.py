@@ -7,6 +7,7 @@ from zlib import crc32
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tillroll.llm import contamination, language, mixing, queries, repeats, simhash, toxicity
 from tillroll.llm.components import connected_components
@@ -125,8 +126,8 @@ def test_texts_that_share_an_id_or_have_none_lose_only_their_own_repeats(spark,
 
 
 def test_an_overfull_sketch_loses_nothing(odd, monkeypatch):
-    monkeypatch.setattr(repeats, "MAX_SKETCH_BITS", 1 << 17)
-    monkeypatch.setattr(repeats, "WINDOWS_AT_ONCE", 1000)
+    for name, value in {"CELLS": 64, "CLASS_SIZE": 5000, "STRETCHES_AT_ONCE": 3000, "WINDOWS_AT_ONCE": 1000}.items():
+        monkeypatch.setattr(repeats, name, value)
     monkeypatch.setattr(repeats, "LISTED_COPIES", 0)
     found = repeats.remove_repeats(odd, 3)
     given = texts(odd)
@@ -136,6 +137,29 @@ def test_an_overfull_sketch_loses_nothing(odd, monkeypatch):
         assert r["text"] == (text if gone else given[r["doc_id"]])
 
 
+def test_few_unique_windows_pass_the_sketches_at_any_size(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "CELLS", 1 << 13)
+    monkeypatch.setattr(repeats, "CLASS_SIZE", 1 << 10)
+    for many in (50, 500):  # made-up texts of 2,000 words that occur nowhere else
+        words = F.transform(F.sequence(F.lit(0), F.lit(1999)), lambda i: F.concat_ws("x", "id", i))
+        docs = spark.range(many).select(F.col("id").alias("doc_id"), F.array_join(words, " ").alias("text"))
+        classes = many * 1966 * 2 // 17 // repeats.CLASS_SIZE + 1
+        found = repeats.suspected_windows(repeats._mark_copies(docs, "doc_id", "text"), 35, classes)
+        passed = found.select(F.explode("runs").alias("run")).agg(F.sum(F.col("run").bitwiseAND(F.lit(0xFFFFFFFF)))).first()[0] or 0
+        assert passed < 0.05 * many * 1966
+
+
+def test_equal_windows_pick_equal_stretches():
+    words = [str(i * i % 97).encode() for i in range(400)]
+    for size in (1, 2, 3, 35):
+        hashes, first, run = repeats.picked_stretches(words, size)
+        assert first.tolist() == [0, *run.cumsum()[:-1].tolist()] and run.sum() == 401 - size
+        of = dict(zip(range(401 - size), (h for h, n in zip(hashes.tolist(), run.tolist()) for _ in range(n))))
+        seen = {}
+        for i in range(401 - size):
+            assert seen.setdefault(tuple(words[i:i + size]), of[i]) == of[i]
+
+
 def item_words(text):
     return re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", ascii_lower(text))
 

@@ -1,11 +1,12 @@
 """Remove passages that occur more than once in a corpus.
 
-Two passes over the windows of a corpus. The first adds every window to a
-count-min sketch: each task sketches its own windows, the sketches are merged
-cell range by cell range, and only one bit a cell is kept: counted twice or more.
-A sketch never counts too low, so a window that it has seen once is unique. The
-second pass groups the other windows exactly, by 128-bit hashes, and so discards
-the few that the sketch overestimated.
+Most windows are unique, and a count-min sketch says so cheaply. Of each window only one
+stretch is counted, the one whose hash is smallest: equal windows pick equal stretches, and
+neighbouring windows mostly the same one, so there are eight times fewer of them. They are
+dealt by hash to classes, in number after the corpus, and each class adds the sketches of all
+partitions to one of its own. A sketch never counts too low, so a window whose stretch it has
+seen once is unique. A second pass groups the others exactly, by 128-bit hashes, and so
+discards the few that were overestimated.
 """
 
 from __future__ import annotations
@@ -18,13 +19,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.llm.streams import whole_groups
 from tillroll.sources.scratch import materialize
 
-#: Most bits of the merged sketch, 128 MB. A larger corpus overfills it: the exact pass then gets more windows.
-MAX_SKETCH_BITS = 1 << 30
-SKETCH_ROWS = 2
-WINDOWS_AT_ONCE = 1 << 21
-RANGES_AT_ONCE = 128
+WORD = r"[^\x20\x09-\x0D]+"
+WINDOWS_AT_ONCE = 1 << 20
+STRETCHES_AT_ONCE = 1 << 19
+#: Stretches counted by one sketch, about, and the cells in each of its two rows. So one unique window in seventy gets through, at any size of corpus.
+CLASS_SIZE = 1 << 19
+CELLS = 1 << 22
 #: Some 15 MB when broadcast.
 LISTED_COPIES = 200_000
 BYTES_PER_WORD = 6
@@ -53,38 +56,23 @@ def window_hashes(words: list[bytes], size: int) -> np.ndarray:
         length *= 2
 
 
-def _cells(hashes: np.ndarray, row_bits: int) -> np.ndarray:
-    """The sketch cell of each window in each of the sketch's rows."""
-    rows = np.arange(SKETCH_ROWS, dtype=np.uint64)[:, None] << np.uint64(row_bits)
-    return ((hashes >> np.uint64(64 - row_bits)) + rows).astype(np.uint32)
+def _span(size: int) -> int:
+    """How many stretches a window of ``size`` words has to pick from: the largest power of two up to half its words."""
+    return 1 << max(0, (size // 2).bit_length() - 1)
 
 
-def _doubled(cells: np.ndarray) -> np.ndarray:
-    """Sorted cells, each at most twice."""
-    cells = np.sort(cells)
-    return np.delete(cells, np.flatnonzero(cells[2:] == cells[:-2]) + 2)
-
-
-def _by_range(cells: np.ndarray, row_bits: int) -> pa.RecordBatch:
-    """Sorted cells as a row for each range of 2**20: its number, and the steps from cell to cell.
-
-    A step is a byte; 255 stands for that many cells and goes on in the next byte.
-    """
-    ranges = max(1, SKETCH_ROWS << row_bits >> 20)
-    first = np.searchsorted(cells, np.arange(ranges + 1, dtype=np.uint64) << np.uint64(20))
-    steps = np.diff(cells.astype(np.int64), prepend=0)
-    heads = first[:-1][first[:-1] < first[1:]]
-    steps[heads] = cells[heads] & 0xFFFFF
-    ends = np.append(0, np.cumsum(steps // 255 + 1))
-    data = np.full(ends[-1], 255, np.uint8)
-    data[ends[1:] - 1] = steps % 255
-    column = pa.BinaryArray.from_buffers(pa.binary(), ranges, [None, pa.py_buffer(ends[first].astype(np.int32)), pa.py_buffer(data)])
-    return pa.RecordBatch.from_arrays([pa.array(np.arange(ranges)), column], ["range", "steps"])
-
-
-def _cells_of(number: int, steps: bytes) -> np.ndarray:
-    data = np.frombuffer(steps, np.uint8)
-    return (np.cumsum(data, dtype=np.uint32) + np.uint32(number << 20))[data < 255]
+def picked_stretches(words: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The stretches that the windows of ``size`` words pick: each one's hash, and the first and number of its windows."""
+    if len(words) < size:
+        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+    hashes = window_hashes(words, size - _span(size) + 1)[0]
+    best, length = np.arange(len(hashes)), 1
+    while length < _span(size):
+        left, right = best[:-length], best[length:]
+        best = np.where(hashes[right] < hashes[left], right, left)
+        length *= 2
+    first = np.flatnonzero(np.append(True, best[1:] != best[:-1]))
+    return hashes[best[first]], first, np.diff(np.append(first, len(best)))
 
 
 def _print(text_col: str) -> Column:
@@ -107,55 +95,62 @@ def _mark_copies(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             .select("id", "text", "print", F.col("digest").isNotNull().alias("copies"), (F.col("digest").isNull() | F.col("id").eqNullSafe(F.col("least"))).alias("first")))
 
 
-def sketch_repeated(marked: DataFrame, size: int, row_bits: int) -> np.ndarray:
-    """A bit for every cell of the merged sketch: set if two or more windows fell on it."""
+def _estimated(stretches: np.ndarray, weights: np.ndarray, cells: int) -> np.ndarray:
+    """How often each stretch occurs at most, by the sum of all partitions' sketches."""
+    rows = [stretches & np.uint32(cells - 1), (stretches * np.uint32(2654435761)) >> np.uint32(33 - cells.bit_length())]
+    return np.minimum(*[np.bincount(row, weights, cells)[row] for row in rows])
+
 
-    def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def suspected_windows(marked: DataFrame, size: int, classes: int) -> DataFrame:
+    """``print`` and ``runs``: by text, the windows that may occur twice, packed as first start * 2**32 + number.
+
+    A partition asks once for each stretch. Where it has one several times, it knows the answer for the others.
+    """
+
+    def picked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, many = [], 0
         for batch in batches:
-            for text in batch.column(0):
-                held.append(_cells(window_hashes((text.as_py() or b"").split(), size), row_bits).ravel())
-                many += len(held[-1])
-                if many >= SKETCH_ROWS * WINDOWS_AT_ONCE:
-                    yield _by_range(_doubled(np.concatenate(held)), row_bits)
+            for mark, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                hashes, first, run = picked_stretches((text.as_py() or b"").split(), size)
+                held.append((hashes, (first << 32) + run, np.full(len(first), mark)))
+                many += len(first)
+                if many >= STRETCHES_AT_ONCE:
+                    yield from sent(held)
                     held, many = [], 0
         if many:
-            yield _by_range(_doubled(np.concatenate(held)), row_bits)
-
-    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        carried = np.empty(0, np.uint32)  # the cells of the last range, which may go on in the next rows
-        for batch in batches:
-            for rows in (batch.slice(at, RANGES_AT_ONCE) for at in range(0, batch.num_rows, RANGES_AT_ONCE)):
-                ranges = rows.column(0).to_pylist()
-                cells = _doubled(np.concatenate([carried, *map(_cells_of, ranges, rows.column(1).to_pylist())]))
-                cut = np.searchsorted(cells, np.uint32(ranges[-1] << 20))
-                yield bits(cells[:cut])
-                carried = cells[cut:]
-        yield bits(carried)
-
-    def bits(cells: np.ndarray) -> pa.RecordBatch:
-        again = cells[1:][cells[1:] == cells[:-1]]
-        ranges, at = np.unique(again >> 16, return_inverse=True)
-        field = np.zeros((len(ranges), 1 << 16), bool)
-        field[at, again & 0xFFFF] = True
-        packed = [row.tobytes() for row in np.packbits(field, axis=1, bitorder="little")]
-        return pa.RecordBatch.from_arrays([pa.array(ranges.astype(np.int64)), pa.array(packed, pa.binary())], ["range", "bits"])
-
-    parts = marked.where("first").select("text").mapInArrow(sketched, "range long, steps binary")
-    whole = np.zeros((max(1, SKETCH_ROWS << row_bits >> 16), 1 << 13), np.uint8)
-    for row in parts.repartition("range").sortWithinPartitions("range").mapInArrow(merged, "range long, bits binary").toLocalIterator():
-        whole[row["range"]] = np.frombuffer(row["bits"], np.uint8)
-    return whole.ravel()
-
-
-def _suspects(marked: DataFrame, size: int, row_bits: int, repeated: np.ndarray) -> DataFrame:
-    """The windows that the sketch has seen twice, and all windows of copied texts.
+            yield from sent(held)
+
+    def sent(held: list) -> Iterator[pa.RecordBatch]:
+        hashes, runs, marks = (np.concatenate(c) for c in zip(*held))
+        order = np.argsort(hashes, kind="stable")
+        new = np.append(True, hashes[order][1:] != hashes[order][:-1])
+        weight = np.where(new, np.minimum(2, np.diff(np.append(np.flatnonzero(new), len(order)))[np.cumsum(new) - 1]), 0)  # 0: known to repeat
+        own = np.where(new, hashes[order] >> np.uint64(32), marks[order].view(np.uint64) >> np.uint64(32)) % np.uint64(classes)
+        order, weight, own = order[(at := np.argsort(own, kind="stable"))], weight[at], own[at]
+        cuts = np.append(np.flatnonzero(np.append(True, own[1:] != own[:-1])), len(own))
+        for start, end in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+            part = order[start:end]
+            columns = [hashes[part].astype(np.uint32), weight[start:end].astype(np.uint8), runs[part], marks[part]]
+            yield pa.RecordBatch.from_arrays([pa.array([int(own[start])]), *(pa.array([c.tobytes()]) for c in columns)], ["class", "stretches", "weights", "runs", "prints"])
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, ["class"], 1):
+            stretches, weights, runs, marks = (np.frombuffer(b"".join(table.column(i + 1).to_pylist()), kind) for i, kind in enumerate((np.uint32, np.uint8, np.int64, np.int64)))
+            twice = (weights == 0) | (_estimated(stretches, weights, CELLS) > 1)
+            yield pa.RecordBatch.from_arrays([pa.array(marks[twice]), pa.array(runs[twice])], ["print", "run"])
+
+    parts = marked.where("first").select("print", "text").mapInArrow(picked, "class long, stretches binary, weights binary, runs binary, prints binary")
+    found = parts.repartition(classes, "class").sortWithinPartitions("class").mapInArrow(counted, "print long, run long")
+    return found.groupBy("print").agg(F.collect_set("run").alias("runs"))
+
+
+def _suspects(marked: DataFrame, size: int, classes: int) -> DataFrame:
+    """The windows that the sketches have seen twice, and all windows of copied texts.
 
     A task groups what it holds: of windows that it finds equal, one goes on to be
     compared with other tasks' and the rest are known to repeat, ``run`` consecutive
     starts a row. So a window shared by any number of documents stays one row a task.
     """
-    sketch = marked.sparkSession.sparkContext.broadcast(repeated)
     schema = pa.schema([("id", pa.int64()), ("print", pa.int64()), ("start", pa.int32()), ("run", pa.int32()), ("known", pa.bool_()), ("h0", pa.int64()), ("h1", pa.int64()), ("lone", pa.int32())])
 
     def grouped(held: list) -> pa.RecordBatch:
@@ -181,43 +176,38 @@ def _suspects(marked: DataFrame, size: int, row_bits: int, repeated: np.ndarray)
             pa.array(signed[0][take]), pa.array(signed[1][take]),
             pa.array(np.concatenate([np.zeros(len(first)), starts[lead] + 1]).astype(np.int32))], schema=schema)
 
-    def suspected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        field, held, many = sketch.value, [], 0
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, many = [], 0
         for batch in batches:
-            whole = {}
-            for doc_id, text, mark, copies, first in zip(batch.column(0).to_pylist(), batch.column(1), *(c.to_pylist() for c in batch.columns[2:])):
-                words = (text.as_py() or b"").split()
-                if copies and len(words) >= size:
-                    whole[doc_id, mark] = {"id": doc_id, "print": mark, "start": 0, "run": len(words) - size + 1, "known": True, "h0": doc_id or 0, "h1": mark, "lone": 1}
-                if not first or len(words) < size:
-                    continue
-                hashes = window_hashes(words, size)
-                cells = _cells(hashes, row_bits)
-                twice = ((field[cells >> 3] >> (cells & 7).astype(np.uint8)) & 1).all(axis=0)
-                if twice.any():
-                    starts = np.flatnonzero(twice)
-                    held.append((doc_id or 0, starts, hashes[:, starts], doc_id is None, mark))
-                    many += len(starts)
-                if many >= WINDOWS_AT_ONCE // 2:
+            for doc_id, mark, text, runs in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), batch.column(3)):
+                hashes = window_hashes(text.as_py().split(), size)
+                runs = np.sort(runs.values.to_numpy())
+                first, run = runs >> 32, runs & 0xFFFFFFFF
+                starts = np.repeat(first - np.cumsum(run) + run, run) + np.arange(run.sum())
+                starts = starts[starts < hashes.shape[1]]  # texts that happen to share a hash
+                held.append((doc_id or 0, starts, hashes[:, starts], doc_id is None, mark))
+                many += len(starts)
+                if many >= WINDOWS_AT_ONCE:
                     yield grouped(held)
                     held, many = [], 0
-            if whole:
-                yield pa.RecordBatch.from_pylist(list(whole.values()), schema)
-        if held:
+        if many:
             yield grouped(held)
 
-    return marked.mapInArrow(
-        suspected, "id long, print long, start int, run int, known boolean, h0 long, h1 long, lone int")
+    found = suspected_windows(marked, size, classes).hint("shuffle_hash")
+    windows = (marked.where("first and text is not null").join(found, "print").select("id", "print", "text", "runs")
+               .mapInArrow(hashed, "id long, print long, start int, run int, known boolean, h0 long, h1 long, lone int"))
+    count = F.regexp_count(F.col("text").cast("string"), F.lit(WORD)) - (size - 1)
+    copied = marked.where("copies").select("id", "print", F.lit(0).alias("start"), count.cast("int").alias("run"), F.lit(True).alias("known"),
+                                           F.coalesce("id", F.lit(0)).alias("h0"), F.col("print").alias("h1"), F.lit(1).alias("lone")).where("run > 0")
+    return windows.union(copied)
 
 
 def repeated_windows(docs: DataFrame, size: int = 35, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Return ``id``, ``print`` and ``starts``: for each id and text with repeated windows, stretches
     of window starts, each packed as first start * 2**32 + number of starts."""
     total = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    most = MAX_SKETCH_BITS.bit_length() - 1 - (SKETCH_ROWS - 1).bit_length()
-    row_bits = min(most, max(16, (4 * total // BYTES_PER_WORD).bit_length()))
-    marked = _mark_copies(docs, id_col, text_col)
-    suspects = _suspects(marked, size, row_bits, sketch_repeated(marked, size, row_bits))
+    classes = 1 + 2 * total // (BYTES_PER_WORD * (_span(size) + 1) * CLASS_SIZE)
+    suspects = _suspects(_mark_copies(docs, id_col, text_col), size, classes)
     same = Window.partitionBy("h0", "h1", "lone")
     found = suspects.withColumn("many", F.count("*").over(same)).where("known or many > 1")
     packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("run")
@@ -241,15 +231,15 @@ def remove_repeats(docs: DataFrame, size: int = 35, keep_layout: bool = True, id
     """Remove every word inside a window of ``size`` words that starts more than once in the corpus.
 
     Returns ``docs`` with ``text_col`` changed and with ``n_words`` and ``n_removed``, which
-    replace columns of those names. Kept words are joined by single spaces; with
-    ``keep_layout``, texts that lose nothing stay as they are. Words are runs of other
-    characters than ASCII white space and are compared as they are. All occurrences go, in
-    one document or several, and windows are judged on the input. Null, empty and short
-    texts have no window. Ids may be missing or shared by different texts.
+    replace columns of those names; all other columns stay, whatever their names. Kept words
+    are joined by single spaces; with ``keep_layout``, texts that lose nothing stay as they are.
+    Words are runs of other characters than ASCII white space and are compared as they are. All
+    occurrences go, in one document or several, and windows are judged on the input. Null, empty
+    and short texts have no window. Ids may be missing or shared by different texts.
     """
-    found = repeated_windows(docs, size, id_col, text_col).toDF("_id", "_print", "_starts").hint("shuffle_hash")
-    same = F.col(id_col).cast("long").eqNullSafe(F.col("_id")) & (_print(text_col) == F.col("_print"))
-    both = docs.drop("n_words", "n_removed").join(found, same, "left")
+    found = repeated_windows(docs, size, id_col, text_col).hint("shuffle_hash")
+    rows = docs.select(F.struct("*").alias("doc"), F.col(id_col).cast("long").alias("own"), _print(text_col).alias("mark"))
+    both = rows.join(found, F.col("own").eqNullSafe(F.col("id")) & (F.col("mark") == F.col("print")), "left")
 
     @F.arrow_udf("struct<text: binary, n_words: long, n_removed: long>")
     def cleaned(texts: pa.Array, starts: pa.Array) -> pa.Array:
@@ -257,6 +247,6 @@ def remove_repeats(docs: DataFrame, size: int = 35, keep_layout: bool = True, id
         kept = [None if keep_layout and not gone else text for text, _, gone in rows]
         return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array([r[1] for r in rows], pa.int64()), pa.array([r[2] for r in rows], pa.int64())], ["text", "n_words", "n_removed"])
 
-    text = F.coalesce(F.col("_kept.text").cast("string"), F.col(text_col))
-    return (both.withColumn("_kept", cleaned(F.col(text_col).cast("binary"), "_starts"))
-            .withColumns({text_col: text, "n_words": F.col("_kept.n_words"), "n_removed": F.col("_kept.n_removed")}).drop("_id", "_print", "_starts", "_kept"))
+    text = F.col("doc")[text_col]
+    columns = {c: F.col("doc")[c] for c in docs.columns} | {text_col: F.coalesce(F.col("kept.text").cast("string"), text), "n_words": F.col("kept.n_words"), "n_removed": F.col("kept.n_removed")}
+    return both.select("doc", cleaned(text.cast("binary"), "starts").alias("kept")).select(*[value.alias(name) for name, value in columns.items()])
