@@ -35,3 +35,25 @@ def test_only_texts_from_the_benchmark_go(spark, tmp_path):
     docs = spark.createDataFrame([(1, item), (1, "clean"), (None, f"so {item}"), (None, "clean too")], "doc_id long, text string")
     kept = corpus_pipeline.not_in_benchmark(spark, docs, str(tmp_path)).collect()
     assert {tuple(r) for r in kept} == {(1, "clean"), (None, "clean too")} and len(kept) == 2
+
+
+def test_stages_leave_other_columns_alone(spark, data_root):
+    # The extra columns have names that the operators use inside or for results.
+    names = ["_id", "_text", "_print", "_starts", "_key", "_found", "_digest", "id", "print", "own", "mark", "digest", "key", "doc", "score", "n_words", "n_removed", "accepted", "lang_pred"]
+    folder = f"{data_root}/sf0.001"
+    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumns({n: F.concat(F.lit(n), F.col("doc_id")) for n in names})
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, folder)
+        assert kept.columns == docs.columns, name
+        assert kept.count() > 0 and kept.where(" or ".join(f"{n} != concat('{n}', doc_id)" for n in names)).count() == 0, name
+
+
+def test_toxic_words_late_in_a_text_count():
+    import numpy as np
+
+    from tillroll.llm import toxicity
+    # Made-up texts whose only telling word comes after 30,000 characters.
+    texts = [f"{'plain words go on ' * 1700}{'vile' if i % 2 else 'kind'} end {i}" for i in range(60)]
+    model = toxicity.fit(texts, np.arange(60) % 2, None, epochs=4)
+    tables = model.tables()
+    assert [model.logit(t, tables) > model.threshold for t in texts] == [i % 2 == 1 for i in range(60)]

@@ -74,35 +74,37 @@ def train(docs: DataFrame, passages: int = 64, passage_chars: int = 2000, max_la
     return LanguageModel(tuple(samples), tuple(" ".join(s).encode() or b" " * 8 for s in samples.values()))
 
 
-def identify(docs: DataFrame, model: LanguageModel, min_margin: float = 0.002, text_col: str = "text") -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModel, min_margin: float = 0.002, min_lead: int = 2, text_col: str = "text") -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``accepted`` to ``docs``; columns of those names are replaced.
 
     ``score`` is the share by which the runner-up's encoding is larger, 0 to 1; ties
     go to the more common language. A text is accepted if its score is at least
-    ``min_margin``. Null texts, texts without a letter, and any text under a model
+    ``min_margin`` and the runner-up's encoding at least ``min_lead`` bytes larger: on short
+    texts, a lead of one byte was wrong more often than right. Null texts, texts without a letter, and any text under a model
     without languages are ``und`` with score 0, and rejected.
     """
     languages, has_letter = model.languages, F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, lead long")
     def predict(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoders = model.encoders()
         for series in texts:
             found = [best(text, languages, encoders) for text in series]
-            yield pd.DataFrame(found, columns=["lang", "score"])
+            yield pd.DataFrame(found, columns=["lang", "score", "lead"])
 
     # Only texts with a letter are encoded; the others are undetermined whatever the model says.
     asked = predict(F.when(has_letter, F.col(text_col)))
-    return (docs.drop("lang_pred", "score", "accepted").withColumn("_found", asked)
-            .withColumns({"lang_pred": F.col("_found.lang"), "score": F.col("_found.score")}).drop("_found")
-            .withColumn("accepted", (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_margin)))
+    clear = (F.col("found.lang") != UNDETERMINED) & (F.col("found.score") >= min_margin) & (F.col("found.lead") >= min_lead)
+    return docs.select(F.struct("*").alias("doc"), asked.alias("found")).select(
+        *[F.col("doc")[c].alias(c) for c in docs.columns if c not in ("lang_pred", "score", "accepted")],
+        F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"), clear.alias("accepted"))
 
 
-def best(text: str | None, languages: tuple[str, ...], encoders: list[zstandard.ZstdCompressor]) -> tuple[str, float]:
-    """The language whose dictionary encodes ``text`` smallest, and by what share the next is larger."""
+def best(text: str | None, languages: tuple[str, ...], encoders: list[zstandard.ZstdCompressor]) -> tuple[str, float, int]:
+    """The language whose dictionary encodes ``text`` smallest, and by what share and how many bytes the next is larger."""
     if not text or not languages:
-        return UNDETERMINED, 0.0
+        return UNDETERMINED, 0.0, 0
     sizes = encoded_sizes(text, encoders)
     first = int(sizes.argmin())
     second = np.delete(sizes, first).min(initial=2 * sizes[first])
-    return languages[first], float(min(1.0, second / sizes[first] - 1))
+    return languages[first], float(min(1.0, second / sizes[first] - 1)), int(second - sizes[first])

@@ -155,11 +155,11 @@ def with_copies(docs: DataFrame, mix: Mix) -> DataFrame:
 
 
 def mixed_sizes(docs: DataFrame, weights: list[float], total_share: float = 1.5, most: float = 2.0, seed: int = 0) -> DataFrame:
-    """What a mix takes of each document: ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``taken`` words."""
+    """What a mix takes of each document: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` words, and ``source``."""
     sizes = materialize(measure(docs, seed), "sizes")
     found = with_copies(sizes, plan_mix(sizes, weights, total_share, most, seed=seed))
     taken = F.aggregate("copies", F.lit(0).cast("long"), lambda n, c: n + c["words"])
-    return found.select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"))
+    return found.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source")
 
 
 def mix_documents(docs: DataFrame, weights: list[float], total_share: float = 1.5, most: float = 2.0, seed: int = 0) -> DataFrame:

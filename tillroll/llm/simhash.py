@@ -189,16 +189,16 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     one are told apart by their texts. Of rows equal in both, any one is kept.
     """
     digest = F.md5(F.col(text_col).cast("binary"))
-    prints = materialize(fingerprints(docs.withColumn("_digest", digest), shingle_words, id_col, text_col, ["_digest"]), "fingerprints")
+    prints = materialize(fingerprints(docs.select(id_col, text_col, digest.alias("_digest")), shingle_words, id_col, text_col, ["_digest"]), "fingerprints")
     rows = prints.groupBy("fingerprint", "doc_id", "_digest").agg(F.count("*").alias("many"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_digest", "many"))
     least = rows.groupBy(F.col("fingerprint").alias("bits")).agg(first.alias("row"))
     kept = (_groups(prints, max_distance).join(least, "bits").groupBy("group").agg(F.min("row").alias("row"))
-            .select(F.col("row.doc_id").alias("_id"), F.col("row._digest").alias("_text"), F.col("row.many").alias("_many")))
+            .select(F.col("row.doc_id").alias("id"), F.col("row._digest").alias("text"), F.col("row.many").alias("many")))
     kept = materialize(kept, "kept")
-    same = F.col(id_col).cast("long").eqNullSafe(F.col("_id")) & digest.eqNullSafe(F.col("_text"))
-    once = docs.join(kept.where("_many = 1"), same, "left_semi")
-    again = kept.where("_many > 1")
+    rows = docs.select(F.struct("*").alias("doc"), F.col(id_col).cast("long").alias("own"), digest.alias("digest"))
+    same = F.col("own").eqNullSafe(F.col("id")) & F.col("digest").eqNullSafe(F.col("text"))
+    once, again = rows.join(kept.where("many = 1"), same, "left_semi").select("doc.*"), kept.where("many > 1")
     if again.isEmpty():
         return once
-    return once.union(docs.join(again, same).dropDuplicates(["_id", "_text"]).select(docs.columns))
+    return once.union(rows.join(again, same).dropDuplicates(["own", "digest"]).select("doc.*"))
