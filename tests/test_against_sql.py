@@ -45,6 +45,7 @@ CASES = [
     (grading.rule_grade_items, grading_sql.RULE_GRADE_ITEMS_SQL),
     (grading.validate_grade_replies, grading_sql.VALIDATE_GRADE_REPLIES_SQL),
     (grading.latest_item_grades, grading_sql.LATEST_ITEM_GRADES_SQL),
+    (grading.model_grade_backlog, grading_sql.MODEL_GRADE_BACKLOG_SQL),
     (grading.grade_label_conflicts, grading_sql.GRADE_LABEL_CONFLICTS_SQL),
     (grading.price_margin_by_grade, grading_sql.PRICE_MARGIN_BY_GRADE_SQL),
     (grading.grade_price_gap_by_category, grading_sql.GRADE_PRICE_GAP_BY_CATEGORY_SQL),

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.functions.aggs import exact_mean
+from tillroll.functions.aggs import exact_mean, exact_sum
 from tillroll.functions.text import strip_ws, words
 
 GRADES = ["A", "B", "C", "D", "E"]
@@ -79,6 +79,17 @@ def latest_item_grades(replies: DataFrame) -> DataFrame:
                       F.col("_latest").isNull().alias("is_fallback"), "n_requests", "n_valid")
 
 
+def grade_backlog(items: DataFrame, lines: DataFrame, replies: DataFrame) -> DataFrame:
+    """Distinct items without a valid model grade, with what was asked so far and what they sell for."""
+    newest = F.max_by(F.struct("error"), F.struct("requested_at", "request_id"))["error"]
+    asked = replies.groupBy(*ITEM_TEXT).agg(F.count("*").alias("n_requests"), newest.alias("last_error"))
+    asked = asked.join(latest_item_grades(replies).select(*ITEM_TEXT, "is_fallback"), ITEM_TEXT)
+    sold = lines.groupBy("item_id").agg(exact_sum(F.col("gross_revenue")).alias("revenue"))
+    own = items.join(sold, "item_id", "left").groupBy(*ITEM_TEXT).agg(F.coalesce(exact_sum(F.col("revenue")), F.lit(0.0)).alias("revenue"))
+    return own.join(asked, ITEM_TEXT, "left").where(F.coalesce("is_fallback", F.lit(True))).select(
+        *ITEM_TEXT, F.coalesce("n_requests", F.lit(0)).alias("n_requests"), "last_error", "revenue")
+
+
 def grade_label_conflicts(labels: DataFrame) -> DataFrame:
     """Items whose hand labels disagree: their distinct grades and labelled rows."""
     agg = labels.groupBy(*ITEM_TEXT).agg(

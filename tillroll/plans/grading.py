@@ -34,6 +34,12 @@ def latest_item_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
     return grading.latest_item_grades(replies)
 
 
+def model_grade_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items the grading model must still score: never asked about, or never answered with a grade."""
+    wh = PosWarehouse.for_input(spark, tables_dir)
+    return grading.grade_backlog(wh.dim_items.frame, wh.priced_lines, wh.tables.grade_replies)
+
+
 def grade_label_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Items whose hand labels disagree."""
     return grading.grade_label_conflicts(Tables(spark, tables_dir).grade_labels)

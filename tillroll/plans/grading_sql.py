@@ -1,6 +1,6 @@
 """SQL statements of the grading jobs, written for DuckDB over the input tables."""
 
-from tillroll.plans.etl_sql import DIM_ITEMS_SQL
+from tillroll.plans.etl_sql import DIM_ITEMS_SQL, FACT_LINE_ITEMS_SQL
 
 # Words are maximal runs of letters and digits of the lower-cased item text.
 _RULE_GRADE = r"""
@@ -70,3 +70,16 @@ FROM ({GRADED_ITEMS_SQL}) WHERE category IS NOT NULL GROUP BY category
 """
 
 PUBLISH_GRADED_ITEMS_SQL = GRADED_ITEMS_SQL
+
+MODEL_GRADE_BACKLOG_SQL = f"""
+WITH i AS (
+  SELECT item_name, category, sub_category, coalesce(sum(l.gross_revenue), 0)::DOUBLE AS revenue
+  FROM ({DIM_ITEMS_SQL}) i LEFT JOIN ({FACT_LINE_ITEMS_SQL}) l USING (item_id) GROUP BY ALL),
+last AS (
+  SELECT item_name, category, sub_category, error AS last_error FROM grade_replies
+  QUALIFY row_number() OVER (PARTITION BY item_name, category, sub_category ORDER BY requested_at DESC, request_id DESC) = 1)
+SELECT item_name, category, sub_category, coalesce(g.n_requests, 0) AS n_requests, last_error, revenue
+FROM i LEFT JOIN ({LATEST_ITEM_GRADES_SQL}) g USING (item_name, category, sub_category)
+LEFT JOIN last USING (item_name, category, sub_category)
+WHERE coalesce(g.is_fallback, true)
+"""
