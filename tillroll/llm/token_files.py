@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.sources.scratch import materialize
+
 #: What Spark's text reader leaves out at the start of a file; here it can be tokens.
 BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
@@ -53,18 +55,20 @@ def count_tokens(spark: SparkSession, path: str, separator: int, token_bytes: in
                                                  ["file", "size", "block", "part", "bytes", "found"])
                 seen, last = seen + 1, place
 
-    parts = lines.mapInArrow(scanned, "file string, size long, block long, part long, bytes long, found array<long>")
-    file, order = Window.partitionBy("file"), Window.partitionBy("file").orderBy("block", "part")
+    parts = materialize(lines.mapInArrow(scanned, "file string, size long, block long, part long, bytes long, found array<long>"), "token-stretches")
+    stretch, file = ["file", "block", "part"], Window.partitionBy("file")
+    order = file.orderBy("block", "part")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
+    # The scans over a file see one short row a stretch; its separators stay where they are.
     mark = F.when(F.sum("bytes").over(file) < F.col("size"), len(BYTE_ORDER_MARK)).otherwise(0)
-    placed = parts.select("file", "size", "block", "part", "found", (mark + F.coalesce(F.sum("bytes").over(before), F.lit(0))).alias("at"), F.lead("part").over(order).isNull().alias("final"))
+    places = parts.select(*stretch, (mark + F.coalesce(F.sum("bytes").over(before), F.lit(0))).alias("at"), F.lead("part").over(order).isNull().alias("final"))
     aligned = F.filter(F.transform("found", lambda f: f + F.col("at")), lambda f: (f >= 0) & (f % token_bytes == 0))
-    ended = placed.withColumn("ends", F.transform(aligned, lambda f: F.floor(f / token_bytes)))
+    placed = materialize(parts.join(places, stretch).select(*stretch, "size", "final", F.transform(aligned, lambda f: F.floor(f / token_bytes)).alias("ends")), "separators")
     last = F.when(F.size("ends") > 0, F.element_at("ends", -1) + 1)
-    scan = ended.select("file", "size", "final", "ends", F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)).alias("ended"),
-                        F.coalesce(F.last(last, ignorenulls=True).over(before), F.lit(0)).alias("open"))
+    counts = placed.select(*stretch, F.size("ends").alias("n"), last.alias("next"))
+    so_far = counts.select(*stretch, F.coalesce(F.sum("n").over(before), F.lit(0)).alias("ended"), F.coalesce(F.last("next", ignorenulls=True).over(before), F.lit(0)).alias("open"))
     tokens = F.floor(F.col("size") / token_bytes)
     closed = F.when(F.col("final") & (F.coalesce(last, "open") < tokens), F.concat("ends", F.array(tokens))).otherwise(F.col("ends"))
     start = F.when(F.col("n") == 0, F.col("open")).otherwise(F.get("ends", F.col("n") - 1) + 1)
-    return (scan.withColumn("ends", closed).select("file", "ended", "open", "ends", F.posexplode("ends").alias("n", "end"))
+    return (placed.join(so_far, stretch).withColumn("ends", closed).select("file", "ended", "open", "ends", F.posexplode("ends").alias("n", "end"))
             .select("file", (F.col("ended") + F.col("n")).alias("document"), start.alias("start"), (F.col("end") - start).alias("n_tokens")))
