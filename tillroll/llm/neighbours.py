@@ -22,7 +22,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.streams import whole_groups
 from tillroll.sources.scratch import materialize
 
 #: Directions, an even number: the chi-square distribution then has a closed form.
@@ -130,14 +129,13 @@ def fit(points: DataFrame, width: int, rows: int, seed: int = 7) -> Projection:
     return Projection(directions, cuts, number[0])
 
 
-def _search(ask: np.ndarray, ask_ids: np.ndarray, limits: np.ndarray, own: np.ndarray, ids: np.ndarray,
+def _search(ask: np.ndarray, ask_ids: np.ndarray, limits: np.ndarray, own: np.ndarray, ids: np.ndarray, tree: KdTree,
             directions: np.ndarray, k: int, stop: float) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """The ``k`` nearest of ``own`` to each row of ``ask``: its number, ids and distances.
 
     Leaves come by growing projected distance. The search ends when the k-th distance
     found (or the limit known from another cell) fails the chi-square test.
     """
-    tree = KdTree.build(own @ directions, LEAF_ROWS)
     for i, (vector, point) in enumerate(zip(ask, ask @ directions)):
         away = tree.distances(point)
         near, far = np.empty(0, np.int64), np.empty(0)
@@ -196,18 +194,26 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, confidence: flo
                 .select("cell", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("slice"), F.lit(1).alias("asks"), "id", "vector", "limit"))
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for table in whole_groups(batches, ["cell", "slice"], 1):
-                cell, slice_, asking = (table.column(i).to_numpy() for i in range(3))
-                cuts = np.flatnonzero(np.append(True, (np.diff(cell) != 0) | (np.diff(slice_) != 0)))
-                for at, end in zip(cuts, np.append(cuts[1:], len(cell))):
-                    first = at + int((asking[at:end] == 0).sum())
-                    if first in (at, end):
+            # A slice's own vectors come first and are held; its queries then pass through, a batch at a time.
+            place = tree = None
+            held: list[pa.RecordBatch] = []
+            for batch in batches:
+                keys = np.stack([batch.column(i).to_numpy() for i in range(3)])
+                cuts = np.append(np.flatnonzero((np.diff(keys, axis=1, prepend=-1) != 0).any(axis=0)), batch.num_rows)
+                for at, end in zip(cuts, cuts[1:]):
+                    rows = batch.slice(at, end - at)
+                    if place != (*keys[:2, at],):
+                        place, tree, held = (*keys[:2, at],), None, []
+                    if not keys[2, at]:
+                        held.append(rows)
                         continue
-                    ids, vectors_ = table.column(3).to_numpy(), table.column(4)
-                    own, ask = _matrix(vectors_.slice(at, first - at)), _matrix(vectors_.slice(first, end - first))
-                    limits = table.column(5).to_numpy()[first:end]
-                    for i, near, far in _search(ask, ids[first:end], limits, own, ids[at:first], directions, k, stop):
-                        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(near), ids[first + i])), pa.array(near), pa.array(far)], ["query_id", "vec_id", "score"])
+                    if tree is None and held:
+                        ids, own = np.concatenate([r.column(3).to_numpy() for r in held]), np.concatenate([_matrix(r.column(4)) for r in held])
+                        tree = KdTree.build(own @ directions, LEAF_ROWS)
+                    if held:
+                        asking = rows.column(3).to_numpy()
+                        for i, near, far in _search(_matrix(rows.column(4)), asking, rows.column(5).to_numpy(), own, ids, tree, directions, k, stop):
+                            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(near), asking[i])), pa.array(near), pa.array(far)], ["query_id", "vec_id", "score"])
 
         return (members.union(each).repartition("cell", "slice").sortWithinPartitions("cell", "slice", "asks")
                 .mapInArrow(search, "query_id long, vec_id long, score double"))
