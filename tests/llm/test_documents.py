@@ -125,6 +125,15 @@ def test_texts_that_share_an_id_or_have_none_lose_only_their_own_repeats(spark,
     assert sorted(((r["doc_id"], r["n_words"], r["n_removed"], r["text"]) for r in found), key=str) == sorted(((rows[i][0], *w) for i, w in wanted.items()), key=str)
 
 
+@pytest.mark.parametrize("size", [5, 20, 35])
+def test_the_same_words_in_another_order_are_no_repeat(spark, size):
+    words = [f"w{i}" for i in range(size)]
+    texts = [" ".join(words)] + [" ".join([*words[:i], words[j], *words[i + 1:j], words[i], *words[j + 1:]]) for i in range(size) for j in range(i + 1, size)]
+    assert len({repeats.window_hashes(t.encode().split(), size)[0, 0] for t in texts}) == len(texts)
+    found = repeats.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), size)
+    assert found.where("n_removed > 0").count() == 0
+
+
 def test_an_overfull_sketch_loses_nothing(odd, monkeypatch):
     for name, value in {"CELLS": 64, "CLASS_SIZE": 5000, "STRETCHES_AT_ONCE": 3000, "WINDOWS_AT_ONCE": 1000}.items():
         monkeypatch.setattr(repeats, name, value)
