@@ -39,11 +39,14 @@ def dim_categories(categories: DataFrame) -> DataFrame:
 
 def item_variants(clean: DataFrame) -> DataFrame:
     """Distinct (name, group, category, sub-category, site) sold at a positive
-    revenue, priced at their most frequent revenue (ties to the lowest)."""
+    revenue, priced at their most frequent revenue (ties to the lowest).
+
+    Equal prices are counted first, which leaves few rows to choose from."""
     cond = F.col("gross_revenue") > 0
     for name in ITEM_KEY:
         cond = cond & F.col(name).isNotNull()
-    return clean.where(cond).groupBy(*ITEM_KEY).agg(modal(F.col("gross_revenue")).alias("price"))
+    sold = clean.where(cond).groupBy(*ITEM_KEY, F.col("gross_revenue").alias("price")).agg(F.count("*").alias("_sold"))
+    return sold.groupBy(*ITEM_KEY).agg(F.min_by("price", F.struct(-F.col("_sold"), "price")).alias("price"))
 
 
 def category_lookup(dim_cats: DataFrame) -> DataFrame:
