@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.aggs import exact_sum, modal, null_if_nan
 from tillroll.functions.text import fold_accents_udf, is_ascii, split_first, strip_ws
 from tillroll.functions.time import sale_timestamp
+from tillroll.operators.ids import ranges_needed
 from tillroll.operators.joins import collect_small, join_sized
 from tillroll.schemas import CLEAN_LINE_COLUMNS, LINE_KEY
 
@@ -77,10 +78,10 @@ def derive_columns(deduped: DataFrame, *more: str) -> DataFrame:
 def clean_pos_lines(raw: DataFrame) -> DataFrame:
     """One row per sale key with voted category and meal period and maximum revenue.
 
-    The aggregation is partial on each map task (max, vote counts, earliest
-    group), so a line duplicated many times collapses before the shuffle.
+    Lines are cut into ranges of the sale key first, and the result keeps these partitions.
+    Few lines repeat, so grouping each task's input before the shuffle would mostly spill.
     """
-    lines = prepare_lines(raw)
+    lines = prepare_lines(raw).repartitionByRange(ranges_needed(raw), *LINE_KEY)
     deduped = lines.groupBy(*LINE_KEY).agg(
         F.max("gross_revenue").alias("gross_revenue"),
         modal(F.col("category")).alias("category"),

@@ -10,6 +10,7 @@ the position column alone) then give each partition its offset.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,8 @@ from tillroll.sources.scratch import materialize
 
 _POSITION_BITS = 33  # monotonically_increasing_id puts the partition index above bit 33
 POSITION = "_pos"
+#: Most rows in a range, about: some 100 MB of till lines while they are sorted.
+ROWS_PER_RANGE = 250_000
 
 
 @dataclass
@@ -36,13 +39,28 @@ def _partition_count(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def ranges_needed(rows: DataFrame) -> int:
+    """Ranges to cut ``rows`` into: the shuffle setting, or more if they would hold over ``ROWS_PER_RANGE`` each.
+
+    Files' sizes don't tell, as repetitive rows take a few bytes each there.
+    """
+    return max(_partition_count(rows, None), math.ceil(rows.count() / ROWS_PER_RANGE))
+
+
 def in_order(df: DataFrame, order: list[str | Column], partitions: int | None = None) -> DataFrame:
     """``df`` cut into sorted ranges of ``order``, with each row's range and position in ``POSITION``.
 
     The positions hold only once written; :func:`numbered` then turns them into ids.
     """
-    return (df.repartitionByRange(_partition_count(df, partitions), *order)
-            .sortWithinPartitions(*order).withColumn(POSITION, F.monotonically_increasing_id()))
+    return positioned(df.repartitionByRange(_partition_count(df, partitions), *order), order)
+
+
+def positioned(ranges: DataFrame, order: list[str | Column]) -> DataFrame:
+    """:func:`in_order` for partitions that are ranges of ``order`` already.
+
+    Rows cut into ranges of a key before they are grouped by it stay so, and are shuffled once.
+    """
+    return ranges.sortWithinPartitions(*order).withColumn(POSITION, F.monotonically_increasing_id())
 
 
 def number_rows(df: DataFrame, order: list[str | Column], id_col: str,

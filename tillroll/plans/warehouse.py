@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import hashlib
 import inspect
-import math
 from collections.abc import Callable
 from functools import cached_property
 
@@ -21,7 +20,7 @@ from tillroll import schemas
 from tillroll.functions import aggs, text, time
 from tillroll.operators import baskets as bk
 from tillroll.operators import cleaning, ids, joins, lift, staging, star
-from tillroll.operators.ids import Numbered, in_order, numbered
+from tillroll.operators.ids import Numbered, in_order, numbered, positioned, ranges_needed
 from tillroll.session import shared_dir
 from tillroll.sources.scratch import materialize
 from tillroll.sources.store import TableStore, default_store_root
@@ -33,9 +32,6 @@ _STAGE_CODE = [schemas, aggs, text, time, bk, cleaning, ids, joins, star]
 #: What a transaction key may name besides the raw columns of :data:`schemas.LINE_KEY`.
 KEY_EXPRESSIONS = {"sale_day": lambda: time.sale_day(F.col("date")), "site": lambda: text.strip_ws(F.col("cost_center"))}
 
-# Aim for partitions of about this many input bytes when numbering facts.
-TARGET_PARTITION_BYTES = 128 * 1024 * 1024
-
 
 class PosWarehouse:
     """Lazily built stages over the input tables in ``tables_dir``.
@@ -89,12 +85,8 @@ class PosWarehouse:
 
     @cached_property
     def fact_partitions(self) -> int:
-        """Range partitions for numbering facts: the shuffle setting, or more
-        when the raw lines would make them larger than ``TARGET_PARTITION_BYTES``."""
-        base = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        size = sum(e[2] for e in input_fingerprint(self.spark, self.tables_dir)
-                   if e[0] == "pos_lines" and len(e) == 4)
-        return max(base, math.ceil(size / TARGET_PARTITION_BYTES))
+        """Range partitions for grouping and numbering facts."""
+        return ranges_needed(self.tables.pos_lines)
 
     # -- cleaning -------------------------------------------------------------
     @cached_property
@@ -110,8 +102,8 @@ class PosWarehouse:
 
     @cached_property
     def _ordered_lines(self) -> DataFrame:
-        return self._stage("clean_lines", lambda: in_order(
-            cleaning.clean_pos_lines(self.raw_lines), schemas.LINE_KEY, self.fact_partitions))
+        return self._stage("clean_lines", lambda: positioned(
+            cleaning.clean_pos_lines(self.tables.pos_lines), schemas.LINE_KEY))
 
     @cached_property
     def clean_lines(self) -> DataFrame:
