@@ -52,3 +52,18 @@ def test_pairs_stay_distributed(warehouse):
 def test_top_k_uses_take_ordered(warehouse):
     text = plan_text(warehouse.top_pairs(10))
     assert "TakeOrderedAndProject" in text
+
+
+def test_lines_and_checks_are_shuffled_once_in_bounded_ranges(spark, data_root, monkeypatch):
+    from tillroll.operators import ids, star
+    from tillroll.operators.cleaning import clean_pos_lines
+    monkeypatch.setattr(ids, "ROWS_PER_RANGE", 100)
+    wh = PosWarehouse(spark, os.path.join(data_root, "sf0.001"))
+    raw = wh.tables.pos_lines
+    clean = clean_pos_lines(raw)
+    assert clean.rdd.getNumPartitions() == wh.fact_partitions >= raw.count() / 100
+    checks = star.check_rollup(wh.clean_lines.repartitionByRange(wh.fact_partitions, "check_id"))
+    for table in (ids.positioned(clean, ["check_id"]), ids.positioned(checks, ["check_id"])):
+        assert plan_text(table).split("\n\n")[0].count(" Exchange") == 1
+    found = wh.fact_transactions.frame.orderBy("transaction_id").select("check_id").collect()
+    assert found == sorted(found)

@@ -142,7 +142,8 @@ class PosWarehouse:
 
     @cached_property
     def fact_transactions(self) -> Numbered:
-        checks = self._keyed_stage("checks", lambda: in_order(star.check_rollup(self._keyed(self.clean_lines)), ["check_id"], self.fact_partitions))
+        checks = self._keyed_stage("checks", lambda: positioned(
+            star.check_rollup(self._keyed(self.clean_lines).repartitionByRange(self.fact_partitions, "check_id")), ["check_id"]))
         return star.fact_transactions(numbered(checks, "transaction_id"))
 
     @property
