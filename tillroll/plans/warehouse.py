@@ -103,7 +103,7 @@ class PosWarehouse:
     @cached_property
     def _ordered_lines(self) -> DataFrame:
         return self._stage("clean_lines", lambda: positioned(
-            cleaning.clean_pos_lines(self.tables.pos_lines), schemas.LINE_KEY))
+            cleaning.clean_pos_lines(self.raw_lines), schemas.LINE_KEY))
 
     @cached_property
     def clean_lines(self) -> DataFrame:
