@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.llm import collocations
 
@@ -44,6 +45,12 @@ def test_phrases_match_counting_all(spark, data_root, monkeypatch, dataset, leas
     assert found == wanted and len(found) > 30
 
 
+def test_a_task_counts_one_bucket(spark):
+    rows = spark.range(200).select((F.col("id") % 20).alias("bucket"))
+    placed = collocations.in_buckets(rows, 20).groupBy(F.spark_partition_id()).agg(F.count_distinct("bucket").alias("buckets"), F.count("*").alias("rows"))
+    assert [tuple(r)[1:] for r in placed.collect()] == [(1, 10)] * 20
+
+
 def test_odd_texts(spark):
     # Made-up rows: overlaps, marks that end pieces, other white space inside words, and names that clash.
     rows = [(None, "a a a a\tA", 1), ("und", "a a a\x1ca. a", 2), ("x", None, 3), ("x", "", 4), ("x", " .,; ", 5), ("É", "Éa éa Éa éa\x00 \U0001f600 \U0001f600 \U0001f600", 6)] * 2
