@@ -124,6 +124,23 @@ def test_incremental_merge_resumes_and_ignores_reapplied_files(spark, data_root,
     compare_frames(incremental.incremental_pos_merge(spark, tables, store_root=root), expected)
 
 
+def test_added_files_are_read_merged_and_rewrite_the_parts_once(spark, data_root, tmp_path):
+    tables = os.path.join(data_root, "sf0.001")
+    files = spark.read.parquet(f"{tables}/export_files.parquet").orderBy("exported_at", "file_id").collect()
+    lines = spark.read.schema(schemas.POS_LINES).parquet(f"{tables}/pos_lines.parquet")
+    state = LineStateStore(spark, str(tmp_path / "two"))
+    place = F.when(F.col("src_file") == files[0].src_file, 1).when(F.col("src_file") == files[1].src_file, 2)
+    state.add({1: "first", 2: "second", 3: "without lines"}, lines.withColumn("file_place", place).where("file_place > 0"))
+    expected = _clean_sql_over(tables, f"src_file IN ('{files[0].src_file}', '{files[1].src_file}')")
+    compare_frames(state.cleaned(), expected)
+    state.merge_added()
+    compare_frames(LineStateStore(spark, str(tmp_path / "two")).cleaned(), expected)
+    assert state.applied() == {"first", "second", "without lines"}
+    incremental.incremental_pos_merge(spark, tables, store_root=str(tmp_path / "all"))
+    paths = LineStateStore(spark, str(tmp_path / "all/g0")).store.current()
+    assert len({os.path.dirname(p) for n, p in paths.items() if n.startswith("lines_")}) == 1 < len(files)
+
+
 def test_stream_restart_counts_each_line_once(spark, data_root, scratch):
     source = os.path.join(data_root, "sf0.001")
     landing = os.path.join(scratch, "stream-landing")

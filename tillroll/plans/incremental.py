@@ -1,10 +1,12 @@
 """Keep the cleaned-lines table current one export file at a time.
 
 The table is stored as line state (see :mod:`tillroll.operators.line_state`)
-split into monthly parts in a :class:`TableStore`. Applying a file merges its
-lines into the parts it touches and, in the same commit, records the file as
-applied; a stopped run resumes at the first unapplied file and a file already
-applied is skipped, so reapplying changes nothing.
+split into monthly parts in a :class:`TableStore`. Applying a file adds its lines'
+state and, in the same commit, records the file as applied; a stopped run resumes at
+the first unapplied file and a file already applied is skipped, so reapplying changes
+nothing. Readers merge what was added into the parts by the deduplication key, and
+after the last file of a run it is merged for good: parts are rewritten once a run,
+not once a file.
 """
 
 from __future__ import annotations
@@ -14,15 +16,28 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.operators.cleaning import prepare_lines
+from tillroll.operators.ids import ranges_needed
 from tillroll.operators.line_state import (STATE_COLUMNS, cleaned_from_state, line_state,
                                            merge_states, state_part)
-from tillroll.sources.exports import ExportLines
+from tillroll.schemas import LINE_KEY
+from tillroll.sources.exports import FILE_PLACE, ExportLines
 from tillroll.sources.scratch import materialize
 from tillroll.sources.store import TableStore, default_store_root
 from tillroll.sources.tables import Tables
 
 _PART_PREFIX = "lines_"
 _UNIT_PREFIX = "unit/"
+_ADDED_PREFIX = "added/"
+
+
+def _added(paths: dict[str, str]) -> dict[str, str]:
+    """Names and folders of added state that is not in the monthly parts yet."""
+    return {name: path for name, path in paths.items() if name.startswith(_ADDED_PREFIX) and path}
+
+
+def _merged(states: DataFrame) -> DataFrame:
+    """One row per line, cut into ranges first so that they are shuffled once and each part is written by few tasks."""
+    return merge_states(states.repartitionByRange(ranges_needed(states), "part", *LINE_KEY))
 
 
 class LineStateStore:
@@ -38,7 +53,7 @@ class LineStateStore:
         return {name.removeprefix(_UNIT_PREFIX) for name in paths if name.startswith(_UNIT_PREFIX)}
 
     def _read_parts(self, paths: list[str]) -> DataFrame:
-        """State rows of the given part folders (the part is derived from the date)."""
+        """State rows of the given folders (the part is derived from the date)."""
         rows = self.spark.read.parquet(*paths).select(*[c for c in STATE_COLUMNS if c != "part"])
         return rows.withColumn("part", state_part(F.col("date")))
 
@@ -46,9 +61,11 @@ class LineStateStore:
         """State rows of the current commit, or of the given name -> folder map."""
         paths = self.store.current() if paths is None else paths
         parts = [p for n, p in paths.items() if n.startswith(_PART_PREFIX)]
-        if not parts:
+        added = _added(paths)
+        if not parts and not added:
             return None
-        return self._read_parts(parts)
+        rows = self._read_parts([*parts, *added.values()])
+        return _merged(rows) if added else rows
 
     def cleaned_at(self, paths: dict[str, str]) -> DataFrame:
         """The cleaned-lines table as of a name -> folder map (an empty table before any)."""
@@ -71,21 +88,44 @@ class LineStateStore:
         if prepared_lines is None:
             self.store.publish({}, written=unit)
             return True
-        partial = materialize(line_state(prepared_lines), "unit")
-        touched = [r["part"] for r in partial.select("part").distinct().collect()]
-        existing = [paths[_PART_PREFIX + p] for p in touched if _PART_PREFIX + p in paths]
-        merged = partial
-        if existing:
-            merged = self._read_parts(existing).unionByName(partial)
-        # One partitioned write holds every touched part; the commit below
-        # names each part folder and records the unit as applied, atomically.
-        folder = self.store.new_folder("lines")
-        merge_states(merged).write.mode("errorifexists").partitionBy("part").parquet(folder)
-        written = {_PART_PREFIX + p: f"{folder}/part={p}" for p in touched}
+        partial = materialize(line_state(prepared_lines.repartition(ranges_needed(prepared_lines), *LINE_KEY)), "unit")
+        written = self._merge(partial, paths)
         tables = derived(paths, {**paths, **written}, partial) if derived is not None else {}
         self.store.publish(tables, written=written | unit)
         return True
 
+    def _merge(self, new: DataFrame, paths: dict[str, str]) -> dict[str, str]:
+        """Write the parts that ``new`` touches with its rows merged in; return their names and folders."""
+        touched = [r["part"] for r in new.select("part").distinct().collect()]
+        existing = [paths[_PART_PREFIX + p] for p in touched if _PART_PREFIX + p in paths]
+        rows = self._read_parts(existing).unionByName(new) if existing else new
+        folder = self.store.new_folder("lines")
+        _merged(rows).write.mode("errorifexists").partitionBy("part").parquet(folder)
+        return {_PART_PREFIX + p: f"{folder}/part={p}" for p in touched}
+
+    def add(self, units: dict[int, str], lines: DataFrame) -> None:
+        """Apply units one after another, a commit each.
+
+        ``units`` has the id of the unit at each place, ``lines`` all their raw lines with
+        their place in ``FILE_PLACE``. The state of all is written in one go.
+        """
+        folder = self.store.new_folder("added")
+        cut = prepare_lines(lines, FILE_PLACE).repartitionByRange(ranges_needed(lines), FILE_PLACE, *LINE_KEY)
+        line_state(cut, FILE_PLACE).write.partitionBy(FILE_PLACE).parquet(folder)
+        schema = f"{FILE_PLACE} int"
+        filled = {r[0] for r in self.spark.read.schema(schema).parquet(folder).distinct().collect()}
+        for place, unit_id in units.items():
+            own = {_ADDED_PREFIX + unit_id: f"{folder}/{FILE_PLACE}={place}"} if place in filled else {}
+            self.store.publish({}, written={_UNIT_PREFIX + unit_id: ""} | own)
+
+    def merge_added(self) -> None:
+        """Merge what :meth:`add` has added into the monthly parts. The table stays the same."""
+        paths = self.store.current()
+        added = _added(paths)
+        if added:
+            written = self._merge(self._read_parts(list(added.values())), paths)
+            self.store.publish({}, written=written | dict.fromkeys(added, ""))
+
     def cleaned(self) -> DataFrame:
         return self.cleaned_at(self.store.current())
 
@@ -112,6 +152,8 @@ def incremental_pos_merge(spark: SparkSession, tables_dir: str,
             break
         generation += 1
     ids, names = {units[u][0] for u in done}, {units[u][1] for u in done}
-    for file_id, name, own in lines.after(ids, names):
-        state.apply(f"file:{file_id}:{lines.content(name)}", None if own is None else prepare_lines(own))
+    todo, own = lines.placed(ids, names)
+    if todo:
+        state.add({place: f"file:{file_id}:{lines.content(name)}" for place, file_id, name in todo}, own)
+    state.merge_added()
     return state.cleaned()
