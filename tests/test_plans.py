@@ -67,3 +67,21 @@ def test_lines_and_checks_are_shuffled_once_in_bounded_ranges(spark, data_root,
         assert plan_text(table).split("\n\n")[0].count(" Exchange") == 1
     found = wh.fact_transactions.frame.orderBy("transaction_id").select("check_id").collect()
     assert found == sorted(found)
+
+
+def read_columns(df):
+    """The columns read by each table scan."""
+    return [line for line in plan_text(df).splitlines() if line.startswith("ReadSchema")]
+
+
+def test_kept_receipts_are_grouped_without_their_keys(warehouse):
+    from pyspark.sql import functions as F
+    from tillroll.operators import star, star_upkeep
+    from tillroll.sources.scratch import materialize
+    clean = warehouse.clean_lines.withColumn(star_upkeep.BATCH, F.lit(1))
+    kept = materialize(star_upkeep.with_line_ids(clean, None, 1), "lines")
+    tx = star_upkeep.transactions(kept)
+    assert "sale_time_exact" not in "".join(read_columns(tx))
+    expected = star.check_rollup(clean)
+    found = tx.select(*expected.columns)
+    assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
