@@ -74,6 +74,19 @@ def read_columns(df):
     return [line for line in plan_text(df).splitlines() if line.startswith("ReadSchema")]
 
 
+def test_both_sides_of_pairs_share_a_shuffle(spark, warehouse):
+    from tillroll.operators import baskets as bk
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        assert "ReusedExchange" in plan_text(bk.basket_pairs(warehouse.basket_items))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_kept_receipts_are_grouped_without_their_keys(warehouse):
     from pyspark.sql import functions as F
     from tillroll.operators import star, star_upkeep

@@ -68,7 +68,8 @@ def basket_pairs(items_per_basket: DataFrame, key: str = "check_id") -> DataFram
     with the combined revenue of the two items in that basket.
 
     A self-join on the basket, so a basket of any size is spread like any other
-    skewed join key instead of being held in one row.
+    skewed join key instead of being held in one row. Both sides have the same columns,
+    so that they are shuffled once.
     """
     a = items_per_basket.select(key, F.col("item_name").alias("item_a"), F.col("revenue").alias("rev_a"))
     b = items_per_basket.select(F.col(key).alias("_key"), F.col("item_name").alias("item_b"), F.col("revenue").alias("rev_b"))
