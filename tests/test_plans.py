@@ -87,6 +87,15 @@ def test_both_sides_of_pairs_share_a_shuffle(spark, warehouse):
             spark.conf.set(name, value)
 
 
+def test_checks_by_place_equal_those_by_key_and_read_less(warehouse):
+    from tillroll.operators import ids, star
+    lines = warehouse._ordered_lines
+    by_place = star.check_rollup(lines, place=ids.POSITION)
+    assert "sale_time_exact" not in "".join(read_columns(by_place))
+    by_key = star.check_rollup(lines)
+    assert by_place.exceptAll(by_key).isEmpty() and by_key.exceptAll(by_place).isEmpty()
+
+
 def test_kept_receipts_are_grouped_without_their_keys(warehouse):
     from pyspark.sql import functions as F
     from tillroll.operators import star, star_upkeep

@@ -20,7 +20,7 @@ from tillroll import schemas
 from tillroll.functions import aggs, text, time
 from tillroll.operators import baskets as bk
 from tillroll.operators import cleaning, ids, joins, lift, staging, star
-from tillroll.operators.ids import Numbered, in_order, numbered, positioned, ranges_needed
+from tillroll.operators.ids import POSITION, Numbered, in_order, numbered, positioned, ranges_needed
 from tillroll.session import shared_dir
 from tillroll.sources.scratch import materialize
 from tillroll.sources.store import TableStore, default_store_root
@@ -142,8 +142,8 @@ class PosWarehouse:
 
     @cached_property
     def fact_transactions(self) -> Numbered:
-        checks = self._keyed_stage("checks", lambda: positioned(
-            star.check_rollup(self._keyed(self.clean_lines).repartitionByRange(self.fact_partitions, "check_id")), ["check_id"]))
+        checks = self._keyed_stage("checks", lambda: positioned(star.check_rollup(
+            self._keyed(self._ordered_lines).repartitionByRange(self.fact_partitions, "check_id"), place=POSITION), ["check_id"]))
         return star.fact_transactions(numbered(checks, "transaction_id"))
 
     @property
