@@ -107,3 +107,9 @@ def test_kept_receipts_are_grouped_without_their_keys(warehouse):
     expected = star.check_rollup(clean)
     found = tx.select(*expected.columns)
     assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
+
+
+def test_item_mix_reads_the_lines_once(warehouse):
+    from tillroll.operators import reports
+    mix = reports.item_mix_by_day_part(warehouse.priced_lines, warehouse.dim_items.frame, warehouse.fact_transactions.frame)
+    assert sum("gross_revenue" in columns for columns in read_columns(mix)) == 1

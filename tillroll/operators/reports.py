@@ -182,16 +182,14 @@ def healthy_share_by_site(lines: DataFrame, graded_items: DataFrame, tx: DataFra
 def item_mix_by_day_part(lines: DataFrame, items: DataFrame, tx: DataFrame) -> DataFrame:
     """Per site, meal period and item name: matched lines and revenue, and the
     item's share of the lines of that site and meal period (NULL meal periods
-    form their own group). Shares within a site and meal period sum to 1."""
+    form their own group). Shares within a site and meal period sum to 1.
+
+    ``lines`` and ``tx`` meet on their check_id."""
     names = items.select("item_id", "item_name", F.col("item_cost_center").alias("cost_center"))
-    periods = tx.select("transaction_id", "day_part")
-    matched = lines.where(F.col("item_id") != 0).select("item_id", "transaction_id", "gross_revenue")
-    joined = matched.join(names, "item_id").join(periods, "transaction_id")
+    periods = tx.select("check_id", "day_part")
+    matched = lines.where(F.col("item_id") != 0).select("item_id", "check_id", "gross_revenue")
+    joined = matched.join(names, "item_id").join(periods, "check_id")
     per = joined.groupBy("cost_center", "day_part", "item_name").agg(
         F.count(F.lit(1)).alias("lines"), exact_sum(F.col("gross_revenue")).alias("revenue"))
-    totals = per.groupBy(F.col("cost_center").alias("_cc"), F.col("day_part").alias("_dp")).agg(
-        F.sum("lines").alias("_period_lines"))
-    keys = [F.col("cost_center").eqNullSafe(F.col("_cc")), F.col("day_part").eqNullSafe(F.col("_dp"))]
-    return per.join(totals, keys).select(
-        "cost_center", "day_part", "item_name", "lines", "revenue",
-        (F.col("lines") / F.col("_period_lines")).alias("line_share"))
+    period_lines = F.sum("lines").over(Window.partitionBy("cost_center", "day_part"))
+    return per.select("cost_center", "day_part", "item_name", "lines", "revenue", (F.col("lines") / period_lines).alias("line_share"))

@@ -126,5 +126,5 @@ def item_mix_by_day_part(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each item's share of the lines sold in each site's meal periods, for
     planning the menu by time of day."""
     wh = PosWarehouse.for_input(spark, tables_dir)
-    return reports.item_mix_by_day_part(wh.fact_line_items, wh.dim_items.frame,
+    return reports.item_mix_by_day_part(wh.priced_lines, wh.dim_items.frame,
                                         wh.fact_transactions.frame)
