@@ -113,3 +113,11 @@ def test_item_mix_reads_the_lines_once(warehouse):
     from tillroll.operators import reports
     mix = reports.item_mix_by_day_part(warehouse.priced_lines, warehouse.dim_items.frame, warehouse.fact_transactions.frame)
     assert sum("gross_revenue" in columns for columns in read_columns(mix)) == 1
+
+
+def test_baskets_for_item_sets_are_dealt_out_by_their_number(spark, monkeypatch):
+    from tillroll.operators import itemsets
+    monkeypatch.setattr(itemsets, "ROWS_PER_RANGE", 10)
+    monkeypatch.setattr(itemsets.FPGrowth, "fit", lambda self, baskets: baskets)
+    baskets = spark.range(200).selectExpr("array(concat('item ', id % 7)) AS names").coalesce(1)
+    assert itemsets.fit_fp_growth(baskets).rdd.getNumPartitions() == 20
