@@ -109,6 +109,14 @@ def test_kept_receipts_are_grouped_without_their_keys(warehouse):
     assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
 
 
+def test_single_baskets_need_no_lists_of_items(spark, data_root):
+    wh = PosWarehouse(spark, os.path.join(data_root, "sf0.001"))
+    assert wh.single_baskets.count() == wh.baskets.where("n_lines = 1").count() > 0
+    other = PosWarehouse(spark, os.path.join(data_root, "sf0.001"))
+    other.single_baskets.count()
+    assert "baskets" not in vars(other)
+
+
 def test_item_mix_reads_the_lines_once(warehouse):
     from tillroll.operators import reports
     mix = reports.item_mix_by_day_part(warehouse.priced_lines, warehouse.dim_items.frame, warehouse.fact_transactions.frame)

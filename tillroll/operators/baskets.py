@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.aggs import exact_sum
-from tillroll.operators.ids import Numbered
+from tillroll.operators.ids import Numbered, ranges_needed
 from tillroll.operators.joins import join_sized
 from tillroll.schemas import ITEM_KEY
 
@@ -71,10 +71,11 @@ def basket_pairs(items_per_basket: DataFrame, key: str = "check_id") -> DataFram
     skewed join key instead of being held in one row. Both sides have the same columns,
     so that they are shuffled once.
     """
-    a = items_per_basket.select(key, F.col("item_name").alias("item_a"), F.col("revenue").alias("rev_a"))
-    b = items_per_basket.select(F.col(key).alias("_key"), F.col("item_name").alias("item_b"), F.col("revenue").alias("rev_b"))
-    return a.join(b, (F.col(key) == F.col("_key")) & (F.col("item_a") < F.col("item_b"))).select(
-        key, "item_a", "item_b", (F.col("rev_a") + F.col("rev_b")).alias("pair_revenue"))
+    items = items_per_basket.select(key, "item_name", "revenue")
+    a, b = items.alias("a"), items.alias("b")
+    return a.join(b, key).where(F.col("a.item_name") < F.col("b.item_name")).select(
+        key, F.col("a.item_name").alias("item_a"), F.col("b.item_name").alias("item_b"),
+        (F.col("a.revenue") + F.col("b.revenue")).alias("pair_revenue"))
 
 
 def pair_aggregates(pairs: DataFrame) -> DataFrame:
@@ -111,10 +112,14 @@ def top_items_in_multi(bask: DataFrame, k: int = 10) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "item", "frequency")
 
 
-def single_baskets(bask: DataFrame) -> DataFrame:
-    """Baskets of exactly one matched line: (check_id, item_name)."""
-    return bask.where(F.col("n_lines") == 1).select(
-        "check_id", F.col("entries")[0]["item_name"].alias("item_name"))
+def single_baskets(items_per_basket: DataFrame) -> DataFrame:
+    """Baskets of exactly one matched line: (check_id, item_name).
+
+    Rows are cut by basket before they are grouped, so that only few are sorted at once.
+    """
+    items = items_per_basket.select("check_id", "item_name", "n_lines").repartition(ranges_needed(items_per_basket), "check_id")
+    whole = items.groupBy("check_id").agg(F.sum("n_lines").alias("n_lines"), F.min("item_name").alias("item_name"))
+    return whole.where(F.col("n_lines") == 1).select("check_id", "item_name")
 
 
 def pair_members(top: DataFrame) -> DataFrame:

@@ -133,5 +133,5 @@ def combo_break_even(spark: SparkSession, tables_dir: str, store_root: str | Non
     named = star["fact_line_items"].join(star["dim_items"].select("item_id", "item_name"), "item_id")
     items = materialize(bk.basket_items(named.withColumnRenamed("transaction_id", "check_id")), "basket-items")
     top = materialize(bk.top_pairs(bk.pair_aggregates(bk.basket_pairs(items)), pairs), "top-pairs")
-    solo = bk.solo_counts(bk.single_baskets(bk.baskets(items)), bk.pair_members(top))
+    solo = bk.solo_counts(bk.single_baskets(items), bk.pair_members(top))
     return lift.break_even(top, solo, star["dim_items"], price_factor, uplift)

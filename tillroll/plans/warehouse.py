@@ -191,7 +191,7 @@ class PosWarehouse:
 
     @cached_property
     def single_baskets(self) -> DataFrame:
-        return bk.single_baskets(self.baskets)
+        return bk.single_baskets(self.basket_items)
 
     def solo_counts(self, scope_k: int = 10) -> DataFrame:
         return bk.solo_counts(self.single_baskets, bk.pair_members(self.top_pairs(scope_k)))
