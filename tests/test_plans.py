@@ -123,6 +123,12 @@ def test_item_mix_reads_the_lines_once(warehouse):
     assert sum("gross_revenue" in columns for columns in read_columns(mix)) == 1
 
 
+def test_receipt_reuse_takes_one_shuffle(warehouse):
+    from tillroll.operators import audits
+    text = plan_text(audits.check_id_reuse_audit(warehouse.clean_lines)).split("\n\n")[0]
+    assert text.count(" Exchange") == 1 and "Expand" not in text
+
+
 def test_baskets_for_item_sets_are_dealt_out_by_their_number(spark, monkeypatch):
     from tillroll.operators import itemsets
     monkeypatch.setattr(itemsets, "ROWS_PER_RANGE", 10)

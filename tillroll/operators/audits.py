@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.aggs import exact_sum, null_if_nan
 from tillroll.functions.text import strip_ws
 from tillroll.functions.time import sale_timestamp
+from tillroll.operators.ids import ranges_needed
 from tillroll.operators.star import MARGIN_RATES
 from tillroll.schemas import ITEM_KEY
 
@@ -40,10 +41,16 @@ def unmatched_lines_report(clean: DataFrame, item_keys: DataFrame, item_rows: in
 
 
 def check_id_reuse_audit(clean: DataFrame) -> DataFrame:
-    """Receipt numbers seen on more than one date or site."""
-    agg = clean.groupBy("check_id").agg(
-        F.count_distinct("date").alias("n_dates"), F.count_distinct("cost_center").alias("n_sites"),
-        F.count(F.lit(1)).alias("n_lines"))
+    """Receipt numbers seen on more than one date or site.
+
+    Lines are cut by receipt first, so that they are shuffled once and a task never counts more
+    than its share of them. Equal lines are counted together before dates and sites are told apart.
+    """
+    lines = clean.select("check_id", "date", "cost_center").repartition(ranges_needed(clean), "check_id")
+    equal = lines.groupBy("check_id", "date", "cost_center").agg(F.count(F.lit(1)).alias("_n"))
+    agg = equal.groupBy("check_id").agg(
+        F.size(F.collect_set("date")).cast("long").alias("n_dates"), F.size(F.collect_set("cost_center")).cast("long").alias("n_sites"),
+        F.sum("_n").alias("n_lines"))
     return agg.where((F.col("n_dates") > 1) | (F.col("n_sites") > 1))
 
 
